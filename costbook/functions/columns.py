@@ -96,7 +96,8 @@ def parse_month_first_time(c) -> Column:
         return F.regexp_extract(s, MONTH_FIRST_TIME, i).cast("int")
 
     ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), part(6))
-    return F.when(F.coalesce(s.rlike(MONTH_FIRST_TIME), F.lit(False)), ts)
+    clock_ok = (part(4) < 24) & (part(5) < 60) & (part(6) < 60)
+    return F.when(F.coalesce(s.rlike(MONTH_FIRST_TIME), F.lit(False)) & clock_ok, ts)
 
 
 def round_money(c, digits: int = 2) -> Column:

@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costbook.config import AVERAGE, FIFO, LIFO
 from costbook.operators import cost_basis as cb
+from costbook.operators import ledger_checks as lc
+from costbook.operators import ledger_sync as ls
+from costbook.operators import market_data as md
 from costbook.operators import fx as fxo
+from costbook.operators.prices import daily_returns as _daily_returns
 from costbook.operators.prices import latest_prices as _latest_prices
+from costbook.operators.prices import rolling_volatility as _rolling_volatility
 from costbook.plans.valuation import Valuation
 from costbook.sources.tables import load_tables
 
@@ -101,3 +106,164 @@ def fx_gap_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 def bars_in_base_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every security bar's close converted to SGD at its own day's rate."""
     return fxo.bars_in_base_currency(load_tables(spark, tables_dir).bars)
+
+
+
+def ledger_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid export line typed into ledger columns."""
+    return ls.ledger_normalize(load_tables(spark, tables_dir).exports)
+
+
+def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export line that cannot be loaded, with the reason."""
+    return ls.export_quarantine(load_tables(spark, tables_dir).exports)
+
+
+def ledger_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file on its own, the valid lines whose key is not in the stored ledger."""
+    t = load_tables(spark, tables_dir)
+    return ls.ledger_delta(t.exports, t.ledger)
+
+
+def sync_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trades a sync of every export file adds to the stored ledger, with their seq."""
+    t = load_tables(spark, tables_dir)
+    return ls.sync_ledger(t.exports, t.ledger)
+
+
+def ledger_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: lines read, rejected, added and already known."""
+    t = load_tables(spark, tables_dir)
+    return ls.ledger_load_audit(t.exports, t.ledger)
+
+
+def ledger_edit_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that match a loaded trade by key but differ in values."""
+    t = load_tables(spark, tables_dir)
+    return ls.ledger_edit_drift(t.exports, t.ledger)
+
+
+def repeated_trade_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger keys held by more than one row."""
+    return lc.repeated_trade_keys(load_tables(spark, tables_dir).ledger)
+
+
+def backdated_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows entered after later-dated rows of the same ticker."""
+    return lc.backdated_trades(load_tables(spark, tables_dir).ledger)
+
+
+def oversell_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers that sell more than they hold in ledger order."""
+    return lc.oversell_check(load_tables(spark, tables_dir).ledger)
+
+
+def dividend_quantity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dividend's units against the holding just before it."""
+    return lc.dividend_quantity_check(load_tables(spark, tables_dir).ledger)
+
+
+def daily_holdings(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """End-of-day holding per ticker and currency on every day it traded."""
+    return lc.daily_holdings(load_tables(spark, tables_dir).ledger, as_of)
+
+
+def ticker_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers recorded under more than one security name."""
+    return lc.ticker_name_variants(load_tables(spark, tables_dir).ledger)
+
+
+def ticker_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers whose ledger currency cannot be matched to a bar currency."""
+    t = load_tables(spark, tables_dir)
+    return lc.ticker_currency_mismatch(t.ledger, t.bars)
+
+
+def symbol_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols the market-data feed must fetch."""
+    return lc.symbol_universe(load_tables(spark, tables_dir).ledger)
+
+
+def distinct_tickers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct tickers traded per month."""
+    return lc.distinct_tickers_by_month(load_tables(spark, tables_dir).ledger)
+
+
+# Market data ---------------------------------------------------------------------------
+
+
+def chart_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed payload classified as usable or rejected."""
+    return md.chart_decode(load_tables(spark, tables_dir).payloads)
+
+
+def chart_to_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable payload unnested into daily bars."""
+    return md.chart_to_bars(load_tables(spark, tables_dir).payloads)
+
+
+def refresh_bars_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar table after upserting the landed 5-day payloads."""
+    t = load_tables(spark, tables_dir)
+    return md.refresh_bars_incremental(t.bars, t.payloads, t.ledger)
+
+
+def refresh_bars_full(spark: SparkSession, tables_dir: str, symbols=()) -> DataFrame:
+    """The bar table after replacing chosen symbols' history with their latest 30-year payload."""
+    t = load_tables(spark, tables_dir)
+    return md.refresh_bars_full(t.bars, t.payloads, t.securities, symbols)
+
+
+def refresh_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rebuilt securities snapshot."""
+    t = load_tables(spark, tables_dir)
+    return md.refresh_securities(t.ledger, t.payloads, t.securities)
+
+
+def bar_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, bar counts before and after the incremental refresh."""
+    t = load_tables(spark, tables_dir)
+    return md.bar_load_audit(t.bars, t.payloads, t.ledger)
+
+
+def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored symbol, data-quality figures of its bars."""
+    return md.bar_quality_report(load_tables(spark, tables_dir).bars)
+
+
+def bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose close changed between overlapping payloads."""
+    return md.bar_corrections(load_tables(spark, tables_dir).payloads)
+
+
+def bar_metadata_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols whose bars carry more than one currency, exchange or instrument type."""
+    return md.bar_metadata_conflicts(load_tables(spark, tables_dir).bars)
+
+
+def security_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per traded ticker, whether it can be priced."""
+    t = load_tables(spark, tables_dir)
+    return md.security_coverage(t.ledger, t.securities, t.bars, t.payloads)
+
+
+def securities_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored securities rows whose attributes differ from the latest payload metadata."""
+    t = load_tables(spark, tables_dir)
+    return md.securities_drift(t.securities, t.payloads)
+
+
+def feed_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per universe symbol and feed day, payloads landed and usable."""
+    t = load_tables(spark, tables_dir)
+    return md.feed_run_coverage(t.ledger, t.payloads)
+
+
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-to-close daily returns of every symbol."""
+    return _daily_returns(load_tables(spark, tables_dir).bars)
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualised 60-day rolling volatility of daily returns."""
+    return _rolling_volatility(_daily_returns(load_tables(spark, tables_dir).bars))
