@@ -190,8 +190,9 @@ def _check_rate(ticker, seq, x):
         raise CostError(f"no SGD rate for Buy seq={seq} of ticker {ticker!r}")
 
 
-def _row_scan(methods, names):
-    """Per-row output: the input columns, running and lagged quantity, cost per method."""
+def _row_scan(methods, names, with_prev=False):
+    """Per-row output: the input columns, running and lagged quantity, cost per method
+    (and, with `with_prev`, each method's cost just before the row)."""
 
     def scan(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ticker = key[0].as_py()
@@ -201,7 +202,13 @@ def _row_scan(methods, names):
         for batch, rows in _ticker_rows(batches):
             cums, lags = [], []
             costs = [([], []) for _ in methods]
+            prevs = [([], []) for _ in methods]
             for date, seq, typ, q, p, f, x in rows:
+                if with_prev:
+                    for (pq_list, pg_list), b in zip(prevs, books):
+                        pq, pg = b.cost()
+                        pq_list.append(pq)
+                        pg_list.append(pg)
                 if typ == BUY:
                     _check_quantity(ticker, seq, typ, q)
                     _check_rate(ticker, seq, x)
@@ -224,6 +231,9 @@ def _row_scan(methods, names):
             arrays = list(batch.columns) + [pa.array(cums, pa.float64()), pa.array(lags, pa.float64())]
             for cq_list, cg_list in costs:
                 arrays += [pa.array(cq_list, pa.float64()), pa.array(cg_list, pa.float64())]
+            if with_prev:
+                for pq_list, pg_list in prevs:
+                    arrays += [pa.array(pq_list, pa.float64()), pa.array(pg_list, pa.float64())]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return scan
@@ -236,11 +246,12 @@ def _ordered_by_ticker(rated: DataFrame, columns=None) -> DataFrame:
     return rated.select(*cols).repartition("ticker").sortWithinPartitions("ticker", "date", "seq")
 
 
-def cost_scan(rated: DataFrame, methods=(AVERAGE,)) -> DataFrame:
+def cost_scan(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False) -> DataFrame:
     """Every input row with `cum_quantity`, `lagged_cum_quantity` and, per method M,
     `cost_qc_M, cost_gc_M` (M in avg, fifo, lifo) appended.
 
-    `rated` needs the ledger columns and `to_sgd` (trade_fx_asof); any further columns
+    With `with_prev`, `prev_cost_qc_M, prev_cost_gc_M` hold the cost before the row (0 on
+    a ticker's first row). `rated` needs the ledger columns and `to_sgd`; any further columns
     pass through untouched as Arrow buffers. A Buy without a rate, a negative quantity,
     an oversold lot book (FIFO, LIFO) or a Sell on an empty average book fails the job
     with a CostError naming the row.
@@ -253,9 +264,13 @@ def cost_scan(rated: DataFrame, methods=(AVERAGE,)) -> DataFrame:
     extra = [StructField("cum_quantity", DoubleType()), StructField("lagged_cum_quantity", DoubleType())]
     for m in methods:
         extra += [StructField(f"cost_qc_{_SUFFIX[m]}", DoubleType()), StructField(f"cost_gc_{_SUFFIX[m]}", DoubleType())]
+    if with_prev:
+        for m in methods:
+            extra += [StructField(f"prev_cost_qc_{_SUFFIX[m]}", DoubleType()),
+                      StructField(f"prev_cost_gc_{_SUFFIX[m]}", DoubleType())]
     schema = StructType(base.schema.fields + extra)
     return _ordered_by_ticker(base, passthrough).groupBy("ticker").applyInArrow(
-        _row_scan(methods, schema.fieldNames()), schema
+        _row_scan(methods, schema.fieldNames(), with_prev), schema
     )
 
 
@@ -318,7 +333,7 @@ def _matches_scan(method):
     def scan(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ticker = key[0].as_py()
         book = _book(method, ticker)
-        out = {"seq": [], "mean_holding_days": [], "min_buy_date": [], "max_buy_date": []}
+        out = {"seq": [], "date": [], "quantity": [], "mean_holding_days": [], "min_buy_date": [], "max_buy_date": []}
         for _, rows in _ticker_rows(batches):
             for date, seq, typ, q, p, f, x in rows:
                 if typ == BUY:
@@ -332,12 +347,17 @@ def _matches_scan(method):
                         units = sum(t for t, _ in taken)
                         held = sum(t * (date - d) / 86_400_000_000 for t, d in taken)
                         out["seq"].append(seq)
+                        out["date"].append(date)
+                        out["quantity"].append(q)
                         out["mean_holding_days"].append(held / units if units > 0 else None)
                         out["min_buy_date"].append(min((d for _, d in taken), default=None))
                         out["max_buy_date"].append(max((d for _, d in taken), default=None))
         yield pa.RecordBatch.from_pydict(
             {
                 "seq": pa.array(out["seq"], pa.int64()),
+                "ticker": pa.array([ticker] * len(out["seq"]), pa.string()),
+                "date": pa.array(out["date"], pa.int64()).cast(pa.timestamp("us")),
+                "quantity": pa.array(out["quantity"], pa.float64()),
                 "mean_holding_days": pa.array(out["mean_holding_days"], pa.float64()),
                 "min_buy_date": pa.array(out["min_buy_date"], pa.int64()).cast(pa.timestamp("us")),
                 "max_buy_date": pa.array(out["max_buy_date"], pa.int64()).cast(pa.timestamp("us")),
@@ -352,5 +372,6 @@ def sale_matches(rated: DataFrame, method: str = FIFO) -> DataFrame:
     and the earliest and latest buy dates among them."""
     return _ordered_by_ticker(rated).groupBy("ticker").applyInArrow(
         _matches_scan(method),
-        "seq bigint, mean_holding_days double, min_buy_date timestamp_ntz, max_buy_date timestamp_ntz",
+        "seq bigint, ticker string, date timestamp_ntz, quantity double, mean_holding_days double, "
+        "min_buy_date timestamp_ntz, max_buy_date timestamp_ntz",
     )

@@ -51,13 +51,13 @@ def trade_values(df: DataFrame) -> DataFrame:
     return out
 
 
-def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,)) -> DataFrame:
+def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False) -> DataFrame:
     """Rated ledger rows with trade values, running quantities and the cost of each method.
 
     The main method's cost is `cum_cost_qc/gc`; further methods keep their
     `cost_qc_M/cost_gc_M` columns (M in avg, fifo, lifo).
     """
-    scanned = cost_scan(rated, methods)
+    scanned = cost_scan(rated, methods, with_prev)
     main = _SUFFIX[methods[0]]
     scanned = scanned.withColumn("cum_cost_qc", F.col(f"cost_qc_{main}")).withColumn(
         "cum_cost_gc", F.col(f"cost_gc_{main}")

@@ -13,6 +13,8 @@ from costbook.operators import cost_basis as cb
 from costbook.operators import ledger_checks as lc
 from costbook.operators import ledger_sync as ls
 from costbook.operators import market_data as md
+from costbook.operators import performance as pf
+from costbook.operators import reports as rp
 from costbook.operators import fx as fxo
 from costbook.operators.prices import daily_returns as _daily_returns
 from costbook.operators.prices import latest_prices as _latest_prices
@@ -267,3 +269,132 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annualised 60-day rolling volatility of daily returns."""
     return _rolling_volatility(_daily_returns(load_tables(spark, tables_dir).bars))
+
+
+# Valuation reports -------------------------------------------------------------------
+
+
+def currency_exposure(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """SGD market value, cost and unrealised profit per trade currency."""
+    return rp.currency_exposure(_valuation(spark, tables_dir, as_of).report())
+
+
+def position_concentration(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Concentration summary of the open positions."""
+    v = _valuation(spark, tables_dir, as_of)
+    return rp.position_concentration(v.report(), v.day)
+
+
+def top_positions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The twenty largest open positions by SGD market value."""
+    return rp.top_positions(_valuation(spark, tables_dir, as_of).report())
+
+
+def stale_price_positions(spark: SparkSession, tables_dir: str, as_of=None, stale_days: int = 7) -> DataFrame:
+    """Open positions valued on an old price or on none."""
+    v = _valuation(spark, tables_dir, as_of)
+    return rp.stale_price_positions(v.report(), v.day, stale_days)
+
+
+def unrealised_fx_effect(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Unrealised SGD profit split into price and exchange-rate parts."""
+    return rp.unrealised_fx_effect(_valuation(spark, tables_dir, as_of).report())
+
+
+def break_even_prices(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Average-cost break-even price of every open position."""
+    return rp.break_even_prices(_valuation(spark, tables_dir, as_of).report())
+
+
+def trailing_dividend_yield(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Trailing twelve-month dividend income over market value."""
+    v = _valuation(spark, tables_dir, as_of)
+    return rp.trailing_dividend_yield(v.report(), v.enriched(), v.day)
+
+
+def income_by_month(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Dividend income per month and currency."""
+    return rp.income_by_month(_valuation(spark, tables_dir, as_of).enriched())
+
+
+def fees_by_year(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Fees per calendar year and trade currency."""
+    return rp.fees_by_year(_valuation(spark, tables_dir, as_of).enriched())
+
+
+def cash_flow_calendar(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Monthly money in and out of the portfolio in SGD."""
+    return rp.cash_flow_calendar(_valuation(spark, tables_dir, as_of).enriched())
+
+
+def trade_value_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Approximate trade-size quantiles in SGD per trade currency."""
+    return rp.trade_value_quantiles(_valuation(spark, tables_dir, as_of).enriched())
+
+
+def realised_pnl_by_year(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Realised profit per ticker and calendar year under average cost."""
+    return rp.realised_pnl_by_year(_valuation(spark, tables_dir, as_of).enriched())
+
+
+def cost_method_comparison(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per ticker, final cost and realised profit under all three methods."""
+    return rp.cost_method_comparison(_valuation(spark, tables_dir, as_of).enriched_multi((AVERAGE, FIFO, LIFO)))
+
+
+def realised_pnl_by_sale(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Realised profit of every sale under average cost."""
+    enriched = _valuation(spark, tables_dir, as_of).enriched_multi((AVERAGE,), with_prev=True)
+    return rp.realised_pnl_by_sale(enriched, "avg")
+
+
+def realised_pnl_by_sale_fifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Realised profit of every sale with first-in-first-out lot matching."""
+    enriched = _valuation(spark, tables_dir, as_of).enriched_multi((FIFO,), with_prev=True)
+    return rp.realised_pnl_by_sale(enriched, "fifo")
+
+
+def holding_period_fifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How long the units of every sale were held, first-in-first-out."""
+    return cb.sale_matches(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
+
+
+def open_lots_fifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Purchase lots still open under first-in-first-out matching."""
+    return cb.open_lots(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
+
+
+def open_lots_lifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Purchase lots still open under last-in-first-out matching."""
+    return cb.open_lots(_valuation(spark, tables_dir, as_of).rated(strict=False), LIFO)
+
+
+def daily_portfolio_value(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Portfolio market value in SGD at the end of every day."""
+    v = _valuation(spark, tables_dir, as_of)
+    return pf.daily_portfolio_value(v.ledger, v.bars, v.fx().drop("source_bar_date"), v.day)
+
+
+def monthly_time_weighted_return(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Monthly time-weighted return of the portfolio in SGD."""
+    v = _valuation(spark, tables_dir, as_of)
+    values = pf.daily_portfolio_value(v.ledger, v.bars, v.fx().drop("source_bar_date"), v.day)
+    return pf.monthly_time_weighted_return(values, v.enriched())
+
+
+def money_weighted_return(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Annualised internal rate of return of each position in SGD."""
+    v = _valuation(spark, tables_dir, as_of)
+    return pf.money_weighted_return(v.positions(), v.enriched(), v.day)
+
+
+def month_end_positions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Open positions revalued at every month end of the history."""
+    v = _valuation(spark, tables_dir, as_of)
+    return pf.month_end_positions(v.enriched(), v.bars, v.fx().drop("source_bar_date"), v.day)
+
+
+def historical_var(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """One-day historical value at risk of the open portfolio in SGD."""
+    v = _valuation(spark, tables_dir, as_of)
+    return pf.historical_var(v.report(), v.bars, v.fx().drop("source_bar_date"), v.day)

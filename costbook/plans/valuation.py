@@ -40,8 +40,8 @@ class Valuation:
     def enriched(self, method: str = AVERAGE) -> DataFrame:
         return enrich_ledger(self.rated(), method)
 
-    def enriched_multi(self, methods) -> DataFrame:
-        return enrich_with_costs(self.rated(), tuple(methods))
+    def enriched_multi(self, methods, with_prev: bool = False) -> DataFrame:
+        return enrich_with_costs(self.rated(), tuple(methods), with_prev)
 
     def prices(self) -> DataFrame:
         return latest_prices(self.bars, self.day)
