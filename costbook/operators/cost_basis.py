@@ -65,10 +65,14 @@ class _Sum:
 
 
 class AverageBook:
-    """Weighted-average cost: a Sell scales both principals by Q'/Q; fees stay whole."""
+    """Weighted-average cost: a Sell scales both principals by Q'/Q; fees stay whole.
 
-    def __init__(self, ticker):
+    A Sell on an empty book fails, or with `empty_sell="skip"` changes nothing.
+    """
+
+    def __init__(self, ticker, empty_sell: str = "fail"):
         self.ticker = ticker
+        self.empty_sell = empty_sell
         self.q = 0.0
         self.p_qc = self.p_gc = self.f_qc = self.f_gc = 0.0
 
@@ -81,6 +85,8 @@ class AverageBook:
 
     def sell(self, seq, date, q):
         if abs(self.q) <= EPS:
+            if self.empty_sell == "skip":
+                return None
             raise CostError(f"average cost: Sell seq={seq} of ticker {self.ticker!r} on an empty book")
         after = self.q - q
         ratio = after / self.q
@@ -152,9 +158,9 @@ class LotBook:
         return [lot for lot in self.lots if lot[0] > EPS]
 
 
-def _book(method: str, ticker):
+def _book(method: str, ticker, empty_sell: str = "fail"):
     if method == AVERAGE:
-        return AverageBook(ticker)
+        return AverageBook(ticker, empty_sell)
     if method == FIFO:
         return LotBook(ticker, newest_first=False)
     if method == LIFO:
@@ -190,13 +196,13 @@ def _check_rate(ticker, seq, x):
         raise CostError(f"no SGD rate for Buy seq={seq} of ticker {ticker!r}")
 
 
-def _row_scan(methods, names, with_prev=False):
+def _row_scan(methods, names, with_prev=False, empty_sell="fail"):
     """Per-row output: the input columns, running and lagged quantity, cost per method
     (and, with `with_prev`, each method's cost just before the row)."""
 
     def scan(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ticker = key[0].as_py()
-        books = [_book(m, ticker) for m in methods]
+        books = [_book(m, ticker, empty_sell) for m in methods]
         cum = 0.0
         lagged = None
         for batch, rows in _ticker_rows(batches):
@@ -246,11 +252,12 @@ def _ordered_by_ticker(rated: DataFrame, columns=None) -> DataFrame:
     return rated.select(*cols).repartition("ticker").sortWithinPartitions("ticker", "date", "seq")
 
 
-def cost_scan(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False) -> DataFrame:
+def cost_scan(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False, empty_sell: str = "fail") -> DataFrame:
     """Every input row with `cum_quantity`, `lagged_cum_quantity` and, per method M,
     `cost_qc_M, cost_gc_M` (M in avg, fifo, lifo) appended.
 
-    With `with_prev`, `prev_cost_qc_M, prev_cost_gc_M` hold the cost before the row (0 on
+    `empty_sell="skip"` lets an average-cost Sell on an empty book change nothing instead
+    of failing. With `with_prev`, `prev_cost_qc_M, prev_cost_gc_M` hold the cost before the row (0 on
     a ticker's first row). `rated` needs the ledger columns and `to_sgd`; any further columns
     pass through untouched as Arrow buffers. A Buy without a rate, a negative quantity,
     an oversold lot book (FIFO, LIFO) or a Sell on an empty average book fails the job
@@ -270,7 +277,7 @@ def cost_scan(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False) ->
                       StructField(f"prev_cost_gc_{_SUFFIX[m]}", DoubleType())]
     schema = StructType(base.schema.fields + extra)
     return _ordered_by_ticker(base, passthrough).groupBy("ticker").applyInArrow(
-        _row_scan(methods, schema.fieldNames(), with_prev), schema
+        _row_scan(methods, schema.fieldNames(), with_prev, empty_sell), schema
     )
 
 

@@ -51,13 +51,14 @@ def trade_values(df: DataFrame) -> DataFrame:
     return out
 
 
-def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False) -> DataFrame:
+def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False,
+                      empty_sell: str = "fail") -> DataFrame:
     """Rated ledger rows with trade values, running quantities and the cost of each method.
 
     The main method's cost is `cum_cost_qc/gc`; further methods keep their
     `cost_qc_M/cost_gc_M` columns (M in avg, fifo, lifo).
     """
-    scanned = cost_scan(rated, methods, with_prev)
+    scanned = cost_scan(rated, methods, with_prev, empty_sell)
     main = _SUFFIX[methods[0]]
     scanned = scanned.withColumn("cum_cost_qc", F.col(f"cost_qc_{main}")).withColumn(
         "cum_cost_gc", F.col(f"cost_gc_{main}")
@@ -65,6 +66,6 @@ def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = Fa
     return trade_values(scanned)
 
 
-def enrich_ledger(rated: DataFrame, method: str = AVERAGE) -> DataFrame:
+def enrich_ledger(rated: DataFrame, method: str = AVERAGE, empty_sell: str = "fail") -> DataFrame:
     """The enriched ledger (one row per rated ledger row) with cost under `method`."""
-    return enrich_with_costs(rated, (method,)).select(*ENRICHED_COLUMNS)
+    return enrich_with_costs(rated, (method,), empty_sell=empty_sell).select(*ENRICHED_COLUMNS)

@@ -25,6 +25,9 @@ class Valuation:
     ledger: DataFrame
     bars: DataFrame
     as_of: object = None
+    # "fail": an average-cost Sell on an empty book stops the job; "skip": it changes
+    # nothing, so one dirty line cannot stop a scheduled run.
+    empty_sell: str = "fail"
 
     @property
     def day(self):
@@ -38,10 +41,10 @@ class Valuation:
         return require_rates(rated) if strict else rated
 
     def enriched(self, method: str = AVERAGE) -> DataFrame:
-        return enrich_ledger(self.rated(), method)
+        return enrich_ledger(self.rated(), method, self.empty_sell)
 
     def enriched_multi(self, methods, with_prev: bool = False) -> DataFrame:
-        return enrich_with_costs(self.rated(), tuple(methods), with_prev)
+        return enrich_with_costs(self.rated(), tuple(methods), with_prev, self.empty_sell)
 
     def prices(self) -> DataFrame:
         return latest_prices(self.bars, self.day)
