@@ -8,7 +8,7 @@ grouping's required ordering, so Spark adds no second sort). The scan keeps only
 state of one ticker (book quantity, principal and fee pools, and the open-lot queue for
 FIFO and LIFO), so memory is bounded by open lots, not by the ticker's history.
 
-Conventions, shared with the reference accounting model:
+Accounting conventions:
 
 * A Buy opens a lot (quantity q, price p, fee f, trade-day rate x).
 * `cum_cost_qc` = sum over open lots of remaining*p + f; `cum_cost_gc` uses x*(...).
@@ -382,3 +382,71 @@ def sale_matches(rated: DataFrame, method: str = FIFO) -> DataFrame:
         "seq bigint, ticker string, date timestamp_ntz, quantity double, mean_holding_days double, "
         "min_buy_date timestamp_ntz, max_buy_date timestamp_ntz",
     )
+
+
+# Reference SQL (DuckDB, as_of 2026-12-31) for the cost methods, built on the trade rates.
+
+_RATED_ROWS = """
+  SELECT l.seq, l.date, l.type, l.ticker, l.quantity, l.price, l.fees,
+         CASE WHEN l.currency = 'SGD' THEN 1.0 ELSE fx.to_sgd END AS x
+  FROM trade_ledger l
+  LEFT JOIN fx ON fx.date = CAST(l.date AS DATE) AND fx.price_currency = l.currency
+  WHERE CAST(l.date AS DATE) <= DATE '2026-12-31'
+"""
+
+
+def _with_fx(body: str, recursive: bool = False) -> str:
+    from costbook.operators.fx import DAILY_FX_SQL
+
+    head = "WITH RECURSIVE" if recursive else "WITH"
+    return f"{head} fx AS ({DAILY_FX_SQL}), rated AS ({_RATED_ROWS}), {body}"
+
+
+# FIFO in closed form: lot j's remaining after row t is clamp(B_j - S_t, 0, q_j), where B
+# is cumulative bought through the lot and S cumulative sold through the row.
+COST_BASIS_FIFO_SQL = _with_fx("""
+run AS (
+  SELECT *, sum(CASE WHEN type = 'Buy' THEN quantity ELSE 0 END) OVER w AS b,
+            sum(CASE WHEN type = 'Sell' THEN quantity ELSE 0 END) OVER w AS s
+  FROM rated WINDOW w AS (PARTITION BY ticker ORDER BY date, seq ROWS UNBOUNDED PRECEDING)),
+ord AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date, seq) AS k FROM run),
+pairs AS (
+  SELECT t.seq, t.ticker, j.price, j.fees, j.x,
+         greatest(least(j.b - t.s, j.quantity), 0) AS rem
+  FROM ord t JOIN ord j ON j.ticker = t.ticker AND j.k <= t.k AND j.type = 'Buy')
+SELECT o.seq, o.ticker,
+       coalesce(sum(p.rem * p.price + p.fees) FILTER (WHERE p.rem > 1e-9), 0) AS cum_cost_qc,
+       coalesce(sum(p.x * (p.rem * p.price + p.fees)) FILTER (WHERE p.rem > 1e-9), 0) AS cum_cost_gc
+FROM ord o LEFT JOIN pairs p ON p.seq = o.seq
+GROUP BY o.seq, o.ticker
+""")
+
+# Weighted average as a recursion over each ticker's rows in ledger order.
+COST_BASIS_AVERAGE_SQL = _with_fx("""
+ord AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date, seq) AS k FROM rated),
+rec AS (
+  SELECT ticker, k, seq,
+         CASE WHEN type = 'Buy' THEN quantity ELSE 0 END AS q,
+         CASE WHEN type = 'Buy' THEN quantity * price ELSE 0 END AS p_qc,
+         CASE WHEN type = 'Buy' THEN quantity * price * x ELSE 0 END AS p_gc,
+         CASE WHEN type = 'Buy' THEN fees ELSE 0 END AS f_qc,
+         CASE WHEN type = 'Buy' THEN fees * x ELSE 0 END AS f_gc
+  FROM ord WHERE k = 1
+  UNION ALL
+  SELECT o.ticker, o.k, o.seq,
+         CASE WHEN o.type = 'Buy' THEN r.q + o.quantity
+              WHEN o.type = 'Sell' AND o.quantity > 0 AND abs(r.q - o.quantity) <= 1e-9 THEN 0
+              WHEN o.type = 'Sell' AND o.quantity > 0 THEN r.q - o.quantity ELSE r.q END,
+         CASE WHEN o.type = 'Buy' THEN r.p_qc + o.quantity * o.price
+              WHEN o.type = 'Sell' AND o.quantity > 0 AND abs(r.q - o.quantity) <= 1e-9 THEN 0
+              WHEN o.type = 'Sell' AND o.quantity > 0 THEN r.p_qc * ((r.q - o.quantity) / r.q) ELSE r.p_qc END,
+         CASE WHEN o.type = 'Buy' THEN r.p_gc + o.quantity * o.price * o.x
+              WHEN o.type = 'Sell' AND o.quantity > 0 AND abs(r.q - o.quantity) <= 1e-9 THEN 0
+              WHEN o.type = 'Sell' AND o.quantity > 0 THEN r.p_gc * ((r.q - o.quantity) / r.q) ELSE r.p_gc END,
+         CASE WHEN o.type = 'Buy' THEN r.f_qc + o.fees
+              WHEN o.type = 'Sell' AND o.quantity > 0 AND abs(r.q - o.quantity) <= 1e-9 THEN 0 ELSE r.f_qc END,
+         CASE WHEN o.type = 'Buy' THEN r.f_gc + o.fees * o.x
+              WHEN o.type = 'Sell' AND o.quantity > 0 AND abs(r.q - o.quantity) <= 1e-9 THEN 0 ELSE r.f_gc END
+  FROM rec r JOIN ord o ON o.ticker = r.ticker AND o.k = r.k + 1)
+SELECT seq, ticker, p_qc + f_qc AS cum_cost_qc, p_gc + f_gc AS cum_cost_gc FROM rec
+""", recursive=True)

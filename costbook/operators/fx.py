@@ -187,3 +187,54 @@ def bars_in_base_currency(bars: DataFrame, pairs=FX_PAIRS) -> DataFrame:
         "symbol", "currency", "exchange_name", "bar_date", "close",
         rate.alias("rate"), (F.col("close") * rate).alias("close_sgd"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, as_of 2026-12-31).
+
+# Gap-filled daily rates: an as-of join of the day-by-pair spine onto the pair closes.
+DAILY_FX_SQL = """
+WITH lo AS (SELECT CAST(min(date) AS DATE) AS d FROM trade_ledger),
+days AS (
+  SELECT CAST(unnest(generate_series(CAST((SELECT d FROM lo) AS TIMESTAMP), TIMESTAMP '2026-12-31',
+                                      INTERVAL 1 DAY)) AS DATE) AS date),
+pairs(pair, ccy) AS (VALUES ('USD/SGD', 'USD'), ('HKD/SGD', 'HKD')),
+closes AS (
+  SELECT metadata.symbol AS pair, bar_date, max(close) AS close FROM daily_bars
+  WHERE close IS NOT NULL AND bar_date <= DATE '2026-12-31' AND metadata.symbol IN ('USD/SGD', 'HKD/SGD')
+  GROUP BY ALL),
+spine AS (SELECT d.date, p.pair, p.ccy FROM days d CROSS JOIN pairs p)
+SELECT s.date, s.ccy AS price_currency, c.close AS to_sgd
+FROM spine s ASOF LEFT JOIN closes c ON s.pair = c.pair AND s.date >= c.bar_date
+"""
+
+# Each trade's rate of its own calendar day; 1.0 for SGD.
+TRADE_FX_ASOF_SQL = f"""
+WITH fx AS ({DAILY_FX_SQL})
+SELECT l.seq, l.date, l.currency,
+       CASE WHEN l.currency = 'SGD' THEN 1.0 ELSE fx.to_sgd END AS to_sgd
+FROM trade_ledger l
+LEFT JOIN fx ON fx.date = CAST(l.date AS DATE) AND fx.price_currency = l.currency
+WHERE CAST(l.date AS DATE) <= DATE '2026-12-31'
+"""
+
+# Trades without a rate, with the reason.
+UNRATED_TRADES_SQL = f"""
+WITH r AS ({TRADE_FX_ASOF_SQL})
+SELECT r.seq, r.date, l.ticker, r.currency,
+       CASE WHEN r.currency IN ('USD', 'HKD') THEN 'no_bar_yet' ELSE 'no_pair' END AS reason
+FROM r JOIN trade_ledger l USING (seq)
+WHERE r.to_sgd IS NULL
+"""
+
+# The rate on the valuation date and the bar day it comes from.
+LATEST_FX_SQL = f"""
+WITH fx AS ({DAILY_FX_SQL}),
+src AS (
+  SELECT split_part(metadata.symbol, '/', 1) AS price_currency, max(bar_date) AS source_bar_date
+  FROM daily_bars
+  WHERE close IS NOT NULL AND bar_date <= DATE '2026-12-31' AND metadata.symbol IN ('USD/SGD', 'HKD/SGD')
+  GROUP BY 1)
+SELECT fx.price_currency, fx.to_sgd, src.source_bar_date
+FROM fx LEFT JOIN src USING (price_currency)
+WHERE fx.date = DATE '2026-12-31'
+"""

@@ -119,3 +119,75 @@ def distinct_tickers_by_month(ledger: DataFrame, rsd: float = 0.01) -> DataFrame
     return ledger.groupBy(F.trunc("date", "month").cast("date").alias("month")).agg(
         F.count("*").alias("n_rows"), F.approx_count_distinct("ticker", rsd).alias("approx_tickers")
     )
+
+
+# Reference SQL (DuckDB) for the ledger audits.
+
+# Keys held by two or more rows.
+REPEATED_TRADE_KEYS_SQL = """
+SELECT date, ticker, type, security_name, count(*) AS n_rows,
+       count(DISTINCT (quantity, price, fees)) AS n_variants, min(seq) AS min_seq, max(seq) AS max_seq
+FROM trade_ledger GROUP BY date, ticker, type, security_name HAVING count(*) >= 2
+"""
+
+# Rows dated before a same-ticker row that arrived earlier.
+BACKDATED_TRADES_SQL = """
+SELECT seq, ticker, date, prior_max_date,
+       CAST(date_diff('second', date, prior_max_date) AS BIGINT) AS lag_seconds
+FROM (SELECT seq, ticker, date,
+             max(date) OVER (PARTITION BY ticker ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS prior_max_date
+      FROM trade_ledger) t
+WHERE date < prior_max_date
+"""
+
+# First breach and breach count per ticker whose holding goes below zero.
+OVERSELL_CHECK_SQL = """
+WITH h AS (
+  SELECT seq, ticker, date,
+         sum(CASE WHEN type = 'Buy' THEN quantity WHEN type = 'Sell' THEN -quantity ELSE 0 END)
+           OVER (PARTITION BY ticker ORDER BY date, seq ROWS UNBOUNDED PRECEDING) AS holding
+  FROM trade_ledger),
+b AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date, seq) AS rn,
+             count(*) OVER (PARTITION BY ticker) AS n FROM h WHERE holding < -1e-9)
+SELECT ticker, seq AS first_seq, date AS first_date, holding AS holding_after, n AS n_breaches FROM b WHERE rn = 1
+"""
+
+# Each dividend's units against the holding just before it.
+DIVIDEND_QUANTITY_CHECK_SQL = """
+WITH h AS (
+  SELECT seq, ticker, date, type, quantity,
+         coalesce(sum(CASE WHEN type = 'Buy' THEN quantity WHEN type = 'Sell' THEN -quantity ELSE 0 END)
+           OVER (PARTITION BY ticker ORDER BY date, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS holding_before
+  FROM trade_ledger)
+SELECT seq, ticker, date, quantity, holding_before, quantity - holding_before AS diff,
+       abs(quantity - holding_before) > 1e-6 AS mismatch
+FROM h WHERE type = 'Div'
+"""
+
+# End-of-day holding per (ticker, currency) on each trading day.
+DAILY_HOLDINGS_SQL = """
+WITH d AS (
+  SELECT ticker, currency, CAST(date AS DATE) AS day, count(*) AS rows_that_day,
+         sum(CASE WHEN type = 'Buy' THEN quantity WHEN type = 'Sell' THEN -quantity ELSE 0 END) AS change
+  FROM trade_ledger WHERE CAST(date AS DATE) <= DATE '2026-12-31' GROUP BY ALL)
+SELECT ticker, currency, day, rows_that_day, change,
+       sum(change) OVER (PARTITION BY ticker, currency ORDER BY day ROWS UNBOUNDED PRECEDING) AS holding
+FROM d
+"""
+
+# Tickers under two or more exact names, one row per name.
+TICKER_NAME_VARIANTS_SQL = """
+SELECT ticker, security_name, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
+       sum(CASE WHEN type = 'Buy' THEN quantity WHEN type = 'Sell' THEN -quantity ELSE 0 END) AS quantity_signed
+FROM trade_ledger
+WHERE ticker IN (SELECT ticker FROM trade_ledger GROUP BY ticker HAVING count(DISTINCT security_name) >= 2)
+GROUP BY ticker, security_name
+"""
+
+# Traded tickers plus the FX pair symbols.
+SYMBOL_UNIVERSE_SQL = """
+SELECT DISTINCT ticker AS symbol FROM trade_ledger
+UNION SELECT 'SGD=X' UNION SELECT 'HKDSGD=X'
+"""

@@ -148,3 +148,87 @@ def ledger_edit_drift(exports: DataFrame, ledger: DataFrame) -> DataFrame:
             "ledger_matches", "ledger_seq",
         )
     )
+
+
+# Reference SQL (DuckDB) for export validation and sync.
+
+# Every export line with its rejection reason (null when valid) and typed values.
+CLASSIFIED_EXPORTS_SQL = r"""
+SELECT export_file, exported_at, line_no,
+  CASE
+    WHEN coalesce(date, '') = '' AND coalesce(type, '') = '' AND coalesce(security_name, '') = ''
+         AND coalesce(ticker, '') = '' AND coalesce(currency, '') = '' AND coalesce(quantity, '') = ''
+         AND coalesce(price, '') = '' AND coalesce(fees, '') = '' THEN 'blank'
+    WHEN coalesce(type, '') = '' OR coalesce(security_name, '') = '' OR coalesce(ticker, '') = ''
+         OR coalesce(currency, '') = '' THEN 'missing_field'
+    WHEN NOT coalesce(regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}'), false)
+         OR try_strptime(date, '%m/%d/%Y %H:%M:%S') IS NULL THEN 'bad_date'
+    WHEN NOT (coalesce(regexp_full_match(quantity, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), false)
+              AND coalesce(regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), false)
+              AND coalesce(regexp_full_match(fees, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), false))
+         THEN 'bad_number'
+  END AS reason,
+  date AS raw_date, quantity AS raw_quantity, price AS raw_price, fees AS raw_fees,
+  try_strptime(date, '%m/%d/%Y %H:%M:%S') AS date_ts, type, security_name, ticker, currency,
+  TRY_CAST(quantity AS DOUBLE) AS q, TRY_CAST(price AS DOUBLE) AS p, TRY_CAST(fees AS DOUBLE) AS f
+FROM trade_exports
+"""
+
+# Lines that cannot be loaded.
+EXPORT_QUARANTINE_SQL = f"""
+SELECT export_file, line_no, reason, raw_date, raw_quantity, raw_price, raw_fees
+FROM ({CLASSIFIED_EXPORTS_SQL}) c WHERE reason IS NOT NULL
+"""
+
+# Valid lines typed into ledger columns.
+LEDGER_NORMALIZE_SQL = f"""
+SELECT export_file, line_no, exported_at, date_ts AS date, type, security_name, ticker, currency,
+       q AS quantity, p AS price, f AS fees
+FROM ({CLASSIFIED_EXPORTS_SQL}) c WHERE reason IS NULL
+"""
+
+# Per file, valid lines whose key is not in the stored ledger.
+LEDGER_DELTA_SQL = f"""
+SELECT export_file, line_no, date, type, security_name, ticker, currency, quantity, price, fees
+FROM ({LEDGER_NORMALIZE_SQL}) n
+WHERE NOT EXISTS (SELECT 1 FROM trade_ledger l WHERE l.date = n.date AND l.ticker = n.ticker
+                  AND l.type = n.type AND l.security_name = n.security_name)
+"""
+
+# The rows a sync adds, with seq continuing the ledger in (exported_at, export_file, line_no) order.
+SYNC_LEDGER_SQL = f"""
+WITH fresh AS (
+  SELECT *, rank() OVER (PARTITION BY date, ticker, type, security_name ORDER BY exported_at, export_file) AS fr
+  FROM ({LEDGER_NORMALIZE_SQL}) n
+  WHERE NOT EXISTS (SELECT 1 FROM trade_ledger l WHERE l.date = n.date AND l.ticker = n.ticker
+                    AND l.type = n.type AND l.security_name = n.security_name))
+SELECT CAST((SELECT coalesce(max(seq), 0) FROM trade_ledger)
+            + row_number() OVER (ORDER BY exported_at, export_file, line_no) AS BIGINT) AS seq,
+       date, type, security_name, ticker, currency, quantity, price, fees, export_file, line_no
+FROM fresh WHERE fr = 1
+"""
+
+# Per file: lines, blank, invalid, valid, added and known.
+LEDGER_LOAD_AUDIT_SQL = f"""
+WITH c AS ({CLASSIFIED_EXPORTS_SQL}),
+added AS (SELECT export_file, count(*) AS added_lines FROM ({SYNC_LEDGER_SQL}) s GROUP BY 1)
+SELECT c.export_file, min(c.exported_at) AS exported_at, count(*) AS lines,
+       count(*) FILTER (WHERE reason = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE reason IS NOT NULL AND reason <> 'blank') AS invalid_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       coalesce(max(a.added_lines), 0) AS added_lines,
+       count(*) FILTER (WHERE reason IS NULL) - coalesce(max(a.added_lines), 0) AS known_lines
+FROM c LEFT JOIN added a USING (export_file)
+GROUP BY c.export_file
+"""
+
+# Lines matching a loaded trade by key with no exact value match.
+LEDGER_EDIT_DRIFT_SQL = f"""
+WITH n AS ({LEDGER_NORMALIZE_SQL})
+SELECT n.export_file, n.line_no, n.date, n.ticker, n.type, n.security_name, n.quantity, n.price, n.fees,
+       count(*) AS ledger_matches, min(l.seq) AS ledger_seq
+FROM n JOIN trade_ledger l
+  ON l.date = n.date AND l.ticker = n.ticker AND l.type = n.type AND l.security_name = n.security_name
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE l.quantity = n.quantity AND l.price = n.price AND l.fees = n.fees) = 0
+"""

@@ -61,3 +61,29 @@ def rolling_volatility(returns: DataFrame, window: int = 60, periods_per_year: i
     n = F.count("ret").over(w)
     vol = F.when(n >= window, F.stddev_samp("ret").over(w) * F.sqrt(F.lit(float(periods_per_year))))
     return r.select("symbol", "currency", "bar_date", n.cast("int").alias("n_returns"), vol.alias("vol_60"))
+
+
+# Reference SQL (DuckDB, as_of 2026-12-31): newest bar per (symbol, currency) and its close.
+LATEST_PRICES_SQL = """
+SELECT symbol, currency, latest_px_date, latest_px FROM (
+  SELECT metadata.symbol AS symbol, metadata.currency AS currency, bar_date AS latest_px_date, close AS latest_px,
+         row_number() OVER (PARTITION BY metadata.symbol, metadata.currency
+                            ORDER BY bar_date DESC, metadata.exchangeName ASC NULLS FIRST,
+                                     metadata.instrumentType ASC NULLS FIRST, (close IS NULL) ASC, close DESC) AS rn
+  FROM daily_bars WHERE bar_date <= DATE '2026-12-31') t
+WHERE rn = 1
+"""
+
+# Close-to-close returns per (symbol, currency) over days with a non-null close.
+DAILY_RETURNS_SQL = """
+WITH c AS (
+  SELECT symbol, currency, bar_date, close FROM (
+    SELECT metadata.symbol AS symbol, metadata.currency AS currency, bar_date, close,
+           row_number() OVER (PARTITION BY metadata.symbol, metadata.currency, bar_date
+                              ORDER BY metadata.exchangeName ASC NULLS FIRST,
+                                       metadata.instrumentType ASC NULLS FIRST, close DESC) AS rn
+    FROM daily_bars WHERE close IS NOT NULL) t WHERE rn = 1)
+SELECT symbol, currency, bar_date, close,
+       lag(bar_date) OVER w AS prev_date, close / lag(close) OVER w - 1 AS ret
+FROM c WINDOW w AS (PARTITION BY symbol, currency ORDER BY bar_date)
+"""
