@@ -387,7 +387,7 @@ def sale_matches(rated: DataFrame, method: str = FIFO) -> DataFrame:
 # Reference SQL (DuckDB, as_of 2026-12-31) for the cost methods, built on the trade rates.
 
 _RATED_ROWS = """
-  SELECT l.seq, l.date, l.type, l.ticker, l.quantity, l.price, l.fees,
+  SELECT l.seq, l.date, l.type, l.security_name, l.ticker, l.currency, l.quantity, l.price, l.fees,
          CASE WHEN l.currency = 'SGD' THEN 1.0 ELSE fx.to_sgd END AS x
   FROM trade_ledger l
   LEFT JOIN fx ON fx.date = CAST(l.date AS DATE) AND fx.price_currency = l.currency
@@ -421,8 +421,9 @@ FROM ord o LEFT JOIN pairs p ON p.seq = o.seq
 GROUP BY o.seq, o.ticker
 """)
 
-# Weighted average as a recursion over each ticker's rows in ledger order.
-COST_BASIS_AVERAGE_SQL = _with_fx("""
+# Weighted average as a recursion over each ticker's rows in ledger order; the CTE
+# `avg_cost(seq, ticker, cum_cost_qc, cum_cost_gc)` is reused by the valuation SQL.
+AVERAGE_COST_CTES = """
 ord AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date, seq) AS k FROM rated),
 rec AS (
   SELECT ticker, k, seq,
@@ -447,6 +448,8 @@ rec AS (
               WHEN o.type = 'Sell' AND o.quantity > 0 AND abs(r.q - o.quantity) <= 1e-9 THEN 0 ELSE r.f_qc END,
          CASE WHEN o.type = 'Buy' THEN r.f_gc + o.fees * o.x
               WHEN o.type = 'Sell' AND o.quantity > 0 AND abs(r.q - o.quantity) <= 1e-9 THEN 0 ELSE r.f_gc END
-  FROM rec r JOIN ord o ON o.ticker = r.ticker AND o.k = r.k + 1)
-SELECT seq, ticker, p_qc + f_qc AS cum_cost_qc, p_gc + f_gc AS cum_cost_gc FROM rec
-""", recursive=True)
+  FROM rec r JOIN ord o ON o.ticker = r.ticker AND o.k = r.k + 1),
+avg_cost AS (SELECT seq, ticker, p_qc + f_qc AS cum_cost_qc, p_gc + f_gc AS cum_cost_gc FROM rec)
+"""
+
+COST_BASIS_AVERAGE_SQL = _with_fx(AVERAGE_COST_CTES + "SELECT * FROM avg_cost", recursive=True)

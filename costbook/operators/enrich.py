@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costbook.config import AVERAGE, BUY, DIV, SELL
 from costbook.functions.columns import sign
-from costbook.operators.cost_basis import _SUFFIX, cost_scan
+from costbook.operators.cost_basis import _SUFFIX, AVERAGE_COST_CTES, _with_fx, cost_scan
 
 ENRICHED_COLUMNS = [
     "seq", "date", "type", "security_name", "ticker", "currency", "quantity", "price", "fees",
@@ -69,3 +69,33 @@ def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = Fa
 def enrich_ledger(rated: DataFrame, method: str = AVERAGE, empty_sell: str = "fail") -> DataFrame:
     """The enriched ledger (one row per rated ledger row) with cost under `method`."""
     return enrich_with_costs(rated, (method,), empty_sell=empty_sell).select(*ENRICHED_COLUMNS)
+
+
+# Reference SQL (DuckDB, as_of 2026-12-31): the enriched ledger with average cost.
+ENRICH_LEDGER_SQL = _with_fx(AVERAGE_COST_CTES + """,
+v AS (
+  SELECT r.seq, r.date, r.type, r.security_name, r.ticker, r.currency, r.quantity, r.price, r.fees,
+         r.x AS to_sgd, c.cum_cost_qc, c.cum_cost_gc,
+         CAST(CASE WHEN r.type = 'Buy' THEN 1 WHEN r.type = 'Sell' THEN -1 ELSE 0 END AS INTEGER) AS sign
+  FROM rated r JOIN avg_cost c USING (seq)),
+w AS (
+  SELECT *, fees * to_sgd AS fees_gc, quantity * sign AS quantity_signed,
+         sum(quantity * sign) OVER (PARTITION BY ticker ORDER BY date, seq ROWS UNBOUNDED PRECEDING) AS cum_quantity,
+         quantity * price AS clean_value_qc, quantity * price * to_sgd AS clean_value_gc
+  FROM v)
+SELECT seq, date, type, security_name, ticker, currency, quantity, price, fees, to_sgd, cum_cost_qc, cum_cost_gc,
+       sign, fees_gc, quantity_signed, cum_quantity, clean_value_qc, clean_value_gc,
+       clean_value_qc + fees AS dirty_value_qc, clean_value_gc + fees_gc AS dirty_value_gc,
+       lag(cum_quantity) OVER (PARTITION BY ticker ORDER BY date, seq) AS lagged_cum_quantity,
+       CASE WHEN type = 'Buy' THEN clean_value_qc + fees ELSE 0 END AS investment_qc,
+       CASE WHEN type = 'Buy' THEN clean_value_gc + fees_gc ELSE 0 END AS investment_gc,
+       CASE WHEN type = 'Sell' THEN clean_value_qc + fees ELSE 0 END AS divestment_qc,
+       CASE WHEN type = 'Sell' THEN clean_value_gc + fees_gc ELSE 0 END AS divestment_gc,
+       CASE WHEN type = 'Div' THEN clean_value_qc + fees ELSE 0 END AS income_qc,
+       CASE WHEN type = 'Div' THEN clean_value_gc + fees_gc ELSE 0 END AS income_gc,
+       CASE WHEN type = 'Buy' THEN -(clean_value_qc + fees) WHEN type = 'Sell' THEN clean_value_qc - fees
+            ELSE clean_value_qc + fees END AS cashflow_qc,
+       CASE WHEN type = 'Buy' THEN -(clean_value_gc + fees_gc) WHEN type = 'Sell' THEN clean_value_gc - fees_gc
+            ELSE clean_value_gc + fees_gc END AS cashflow_gc
+FROM w
+""", recursive=True)

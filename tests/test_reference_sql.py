@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from costbook.operators import cost_basis, fx, ledger_checks, ledger_sync, prices
-from costbook.plans import jobs
+from costbook.operators import cost_basis, enrich, fx, ledger_checks, ledger_sync, prices
+from costbook.plans import jobs, valuation
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -32,6 +32,9 @@ CASES = {
     "ledger_edit_drift": (jobs.ledger_edit_drift, ledger_sync.LEDGER_EDIT_DRIFT_SQL, ["export_file", "line_no"]),
     "cost_basis_fifo": (jobs.cost_basis_fifo, cost_basis.COST_BASIS_FIFO_SQL, ["seq"]),
     "cost_basis_average": (jobs.cost_basis_average, cost_basis.COST_BASIS_AVERAGE_SQL, ["seq"]),
+    "enrich_ledger": (jobs.enrich_ledger, enrich.ENRICH_LEDGER_SQL, ["seq"]),
+    "positions": (jobs.positions, valuation.POSITIONS_SQL, ["security_name", "ticker", "currency"]),
+    "valuation_report": (jobs.valuation_report, valuation.VALUATION_REPORT_SQL, ["security_name", "ticker", "currency"]),
 }
 
 
