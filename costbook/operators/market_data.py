@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from costbook import schemas
 from costbook.config import FX_SYMBOL_ALIASES, MARKET_TZ
@@ -20,6 +21,7 @@ PAYLOAD_KEY = ["requested_symbol", "fetch_range", "fetched_at", "body"]
 QUOTE_FIELDS = ["open", "high", "low", "close", "volume"]
 UPSERT_KEY = ["bar_date", "symbol", "currency", "exchangeName", "instrumentType"]
 META_FIELDS = [f.name for f in schemas.BAR_METADATA.fields]
+_BODY_WITH_CORRUPT = StructType(schemas.CHART_BODY.fields + [StructField("_bad", StringType(), True)])
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -28,14 +30,18 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     status is the first failing check: not_json, no_result, no_timestamp, unequal_arrays;
     otherwise ok.
     """
-    parsed = payloads.withColumn("_j", F.from_json("body", schemas.CHART_BODY))
+    # A malformed body (truncated, HTML) fills the corrupt-record field; from_json would
+    # otherwise hand back whatever prefix it parsed.
+    parsed = payloads.withColumn(
+        "_j", F.from_json("body", _BODY_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"})
+    )
     r = F.get(F.col("_j.chart.result"), 0)
     staged = parsed.withColumn("_r", r).withColumn("_q", F.get(F.col("_r.indicators.quote"), 0))
     ts_len = F.size(F.col("_r.timestamp"))
     lacks = F.greatest(*[F.col(f"_q.{c}").isNull() for c in QUOTE_FIELDS])
     unequal = F.greatest(*[F.size(F.col(f"_q.{c}")) != ts_len for c in QUOTE_FIELDS])
     status = (
-        F.when(F.col("_j").isNull(), F.lit("not_json"))
+        F.when(F.col("_j").isNull() | F.col("_j._bad").isNotNull(), F.lit("not_json"))
         .when(F.coalesce(F.size(F.col("_j.chart.result")), F.lit(-1)) <= 0, F.lit("no_result"))
         .when(F.col("_r.timestamp").isNull() | (ts_len == 0), F.lit("no_timestamp"))
         .when(F.col("_q").isNull() | lacks | unequal, F.lit("unequal_arrays"))
@@ -392,3 +398,113 @@ def bar_symbol(sec_id_col) -> F.Column:
 
 
 FX_RAW_SYMBOLS = list(FX_SYMBOL_ALIASES)
+
+
+# Reference SQL (DuckDB) for payload decoding and bar loads.
+
+# Every payload of {source} with its first result, first quote and decode status.
+_DECODED_TEMPLATE = """
+WITH p AS (
+  SELECT requested_symbol, fetch_range, fetched_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_json
+  FROM {source}),
+p2 AS (SELECT *, CASE WHEN is_json THEN json_extract(body, '$.chart.result') END AS res FROM p),
+r AS (
+  SELECT *, CASE WHEN json_type(res) = 'ARRAY' THEN json_array_length(res) ELSE 0 END AS n_res,
+         CASE WHEN json_type(res) = 'ARRAY' THEN json_extract(res, '$[0]') END AS r0
+  FROM p2),
+t AS (
+  SELECT *, json_extract(r0, '$.timestamp') AS ts, json_extract(r0, '$.indicators.quote[0]') AS q0 FROM r),
+s AS (
+  SELECT *,
+    CASE WHEN NOT is_json THEN 'not_json'
+         WHEN n_res = 0 THEN 'no_result'
+         WHEN ts IS NULL OR json_type(ts) <> 'ARRAY' OR json_array_length(ts) = 0 THEN 'no_timestamp'
+         WHEN q0 IS NULL OR json_type(q0) <> 'OBJECT'
+              OR coalesce(json_type(q0, '$.open'), 'NULL') <> 'ARRAY'
+              OR coalesce(json_type(q0, '$.high'), 'NULL') <> 'ARRAY'
+              OR coalesce(json_type(q0, '$.low'), 'NULL') <> 'ARRAY'
+              OR coalesce(json_type(q0, '$.close'), 'NULL') <> 'ARRAY'
+              OR coalesce(json_type(q0, '$.volume'), 'NULL') <> 'ARRAY'
+              OR json_array_length(q0, '$.open') <> json_array_length(ts)
+              OR json_array_length(q0, '$.high') <> json_array_length(ts)
+              OR json_array_length(q0, '$.low') <> json_array_length(ts)
+              OR json_array_length(q0, '$.close') <> json_array_length(ts)
+              OR json_array_length(q0, '$.volume') <> json_array_length(ts) THEN 'unequal_arrays'
+         ELSE 'ok' END AS status
+  FROM t)
+SELECT * FROM s
+"""
+
+DECODED_PAYLOADS_SQL = _DECODED_TEMPLATE.format(source="chart_payloads")
+
+# Every payload classified.
+CHART_DECODE_SQL = f"""
+SELECT requested_symbol, fetch_range, fetched_at, status,
+       CASE WHEN status = 'ok' THEN json_extract_string(r0, '$.meta.symbol') END AS returned_symbol,
+       CASE WHEN status = 'ok' THEN CAST(json_array_length(ts) AS INTEGER) END AS n_bars
+FROM ({DECODED_PAYLOADS_SQL}) d
+"""
+
+# One row per array position of each usable payload (exact repeats once).
+_PAYLOAD_BARS = f"""
+WITH du AS (
+  SELECT * FROM ({_DECODED_TEMPLATE.format(
+      source="(SELECT DISTINCT requested_symbol, fetch_range, fetched_at, body FROM chart_payloads)")}) d
+  WHERE status = 'ok'),
+x AS (
+  SELECT requested_symbol, fetch_range, fetched_at, r0,
+         CAST(ts AS BIGINT[]) AS t_, CAST(json_extract(q0, '$.open') AS DOUBLE[]) AS o_,
+         CAST(json_extract(q0, '$.high') AS DOUBLE[]) AS h_, CAST(json_extract(q0, '$.low') AS DOUBLE[]) AS l_,
+         CAST(json_extract(q0, '$.close') AS DOUBLE[]) AS c_, CAST(json_extract(q0, '$.volume') AS BIGINT[]) AS v_
+  FROM du),
+b AS (
+  SELECT requested_symbol, fetch_range, fetched_at, r0, t_, o_, h_, l_, c_, v_,
+         CAST(unnest(range(len(t_))) AS INTEGER) AS pos
+  FROM x)
+SELECT requested_symbol, fetch_range, fetched_at, pos,
+       CASE json_extract_string(r0, '$.meta.symbol') WHEN 'SGD=X' THEN 'USD/SGD' WHEN 'HKDSGD=X' THEN 'HKD/SGD'
+            ELSE json_extract_string(r0, '$.meta.symbol') END AS symbol,
+       CAST(timezone('Asia/Singapore', to_timestamp(t_[pos + 1])) AS DATE) AS bar_date,
+       o_[pos + 1] AS open, h_[pos + 1] AS high, l_[pos + 1] AS low, c_[pos + 1] AS close, v_[pos + 1] AS volume,
+       json_extract_string(r0, '$.meta.currency') AS currency,
+       json_extract_string(r0, '$.meta.exchangeName') AS exchange_name,
+       json_extract_string(r0, '$.meta.instrumentType') AS instrument_type,
+       CAST(json_extract(r0, '$.meta.firstTradeDate') AS BIGINT) AS first_trade_date,
+       CAST(json_extract(r0, '$.meta.gmtoffset') AS INTEGER) AS gmtoffset,
+       json_extract_string(r0, '$.meta.timezone') AS tz_short,
+       json_extract_string(r0, '$.meta.exchangeTimezoneName') AS tz_name
+FROM b
+"""
+
+CHART_TO_BARS_SQL = f"""
+SELECT requested_symbol, fetch_range, fetched_at, pos, symbol, bar_date, open, high, low, close, volume,
+       currency, exchange_name, instrument_type
+FROM ({_PAYLOAD_BARS}) pb
+"""
+
+# The bar table after upserting the applied 5-day payloads (latest fetch, then position, wins).
+REFRESH_BARS_INCREMENTAL_SQL = f"""
+WITH pb AS ({_PAYLOAD_BARS}),
+universe AS (SELECT DISTINCT ticker AS s FROM trade_ledger UNION SELECT 'SGD=X' UNION SELECT 'HKDSGD=X'),
+applied AS (SELECT * FROM pb WHERE fetch_range = '5d' AND requested_symbol IN (SELECT s FROM universe)),
+w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY bar_date, symbol, currency, exchange_name, instrument_type
+                                 ORDER BY fetched_at DESC, pos DESC) AS rn
+    FROM applied) z WHERE rn = 1),
+keep AS (
+  SELECT b.* FROM daily_bars b
+  WHERE NOT EXISTS (
+    SELECT 1 FROM w WHERE w.bar_date IS NOT DISTINCT FROM b.bar_date
+      AND w.symbol IS NOT DISTINCT FROM b.metadata.symbol AND w.currency IS NOT DISTINCT FROM b.metadata.currency
+      AND w.exchange_name IS NOT DISTINCT FROM b.metadata.exchangeName
+      AND w.instrument_type IS NOT DISTINCT FROM b.metadata.instrumentType))
+SELECT bar_date, open, high, low, close, volume, metadata FROM keep
+UNION ALL
+SELECT bar_date, open, high, low, close, volume,
+       {{'symbol': symbol, 'currency': currency, 'instrumentType': instrument_type, 'exchangeName': exchange_name,
+        'firstTradeDate': first_trade_date, 'gmtoffset': gmtoffset, 'timezone': tz_short,
+        'exchangeTimezoneName': tz_name}} AS metadata
+FROM w
+"""

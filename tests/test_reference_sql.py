@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from costbook.operators import cost_basis, enrich, fx, ledger_checks, ledger_sync, prices
+from costbook.operators import cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, prices
 from costbook.plans import jobs, valuation
 from tests.compare import assert_same, duck
 
@@ -53,3 +53,31 @@ def test_matches_reference_sql(spark, data_dir, name):
         got = job(spark, folder).toPandas()
         want = duck(folder, sql)
         assert_same(got, want, key)
+
+
+def _flat_bars(df):
+    meta = df["metadata"].map(lambda m: m if isinstance(m, dict) else (m.asDict() if m is not None else {}))
+    for f in ("symbol", "currency", "instrumentType", "exchangeName", "firstTradeDate", "gmtoffset", "timezone",
+              "exchangeTimezoneName"):
+        df["m_" + f] = meta.map(lambda m, f=f: m.get(f))
+    return df.drop(columns=["metadata"])
+
+
+def test_chart_decode_matches(spark, data_dir):
+    for folder in _folders(data_dir):
+        assert_same(jobs.chart_decode(spark, folder).toPandas(), duck(folder, market_data.CHART_DECODE_SQL),
+                    ["requested_symbol", "fetch_range", "fetched_at", "status", "n_bars"])
+
+
+def test_chart_to_bars_matches(spark, data_dir):
+    for folder in _folders(data_dir):
+        assert_same(jobs.chart_to_bars(spark, folder).toPandas(), duck(folder, market_data.CHART_TO_BARS_SQL),
+                    ["requested_symbol", "fetch_range", "fetched_at", "pos"])
+
+
+def test_refresh_bars_incremental_matches(spark, data_dir):
+    key = ["bar_date", "m_symbol", "m_currency", "m_exchangeName", "m_instrumentType", "close", "open", "volume"]
+    for folder in _folders(data_dir):
+        got = _flat_bars(jobs.refresh_bars_incremental(spark, folder).toPandas())
+        want = _flat_bars(duck(folder, market_data.REFRESH_BARS_INCREMENTAL_SQL))
+        assert_same(got, want, key)
