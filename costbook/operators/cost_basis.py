@@ -281,9 +281,17 @@ def cost_scan(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False, emp
     )
 
 
-def cost_basis(rated: DataFrame, method: str = AVERAGE) -> DataFrame:
-    """`seq, ticker, cum_cost_qc, cum_cost_gc` after every row under one method."""
+def cost_basis(rated: DataFrame, method: str = AVERAGE, split_tickers: bool = True) -> DataFrame:
+    """`seq, ticker, cum_cost_qc, cum_cost_gc` after every row under one method.
+
+    Average cost runs as month-sized scans per ticker (average_cost.average_cost);
+    FIFO and LIFO scan each ticker in one ordered stream.
+    """
     _book(method, None)
+    if method == AVERAGE and split_tickers:
+        from costbook.operators.average_cost import average_cost
+
+        return average_cost(rated.select(*SCAN_INPUT)).select("seq", "ticker", "cum_cost_qc", "cum_cost_gc")
     s = _SUFFIX[method]
     return cost_scan(rated.select(*SCAN_INPUT), (method,)).select(
         "seq", "ticker", F.col(f"cost_qc_{s}").alias("cum_cost_qc"), F.col(f"cost_gc_{s}").alias("cum_cost_gc")

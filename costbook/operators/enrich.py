@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costbook.config import AVERAGE, BUY, DIV, SELL
 from costbook.functions.columns import sign
+from costbook.operators.average_cost import average_cost
 from costbook.operators.cost_basis import _SUFFIX, AVERAGE_COST_CTES, _with_fx, cost_scan
 
 ENRICHED_COLUMNS = [
@@ -52,12 +53,15 @@ def trade_values(df: DataFrame) -> DataFrame:
 
 
 def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False,
-                      empty_sell: str = "fail") -> DataFrame:
+                      empty_sell: str = "fail", split_tickers: bool = True) -> DataFrame:
     """Rated ledger rows with trade values, running quantities and the cost of each method.
 
     The main method's cost is `cum_cost_qc/gc`; further methods keep their
-    `cost_qc_M/cost_gc_M` columns (M in avg, fifo, lifo).
+    `cost_qc_M/cost_gc_M` columns (M in avg, fifo, lifo). Average cost alone runs as
+    month-sized scans per ticker (see average_cost); lot methods scan each ticker whole.
     """
+    if tuple(methods) == (AVERAGE,) and not with_prev and split_tickers:
+        return trade_values(average_cost(rated, empty_sell))
     scanned = cost_scan(rated, methods, with_prev, empty_sell)
     main = _SUFFIX[methods[0]]
     scanned = scanned.withColumn("cum_cost_qc", F.col(f"cost_qc_{main}")).withColumn(
@@ -66,9 +70,12 @@ def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = Fa
     return trade_values(scanned)
 
 
-def enrich_ledger(rated: DataFrame, method: str = AVERAGE, empty_sell: str = "fail") -> DataFrame:
+def enrich_ledger(rated: DataFrame, method: str = AVERAGE, empty_sell: str = "fail",
+                  split_tickers: bool = True) -> DataFrame:
     """The enriched ledger (one row per rated ledger row) with cost under `method`."""
-    return enrich_with_costs(rated, (method,), empty_sell=empty_sell).select(*ENRICHED_COLUMNS)
+    return enrich_with_costs(rated, (method,), empty_sell=empty_sell, split_tickers=split_tickers).select(
+        *ENRICHED_COLUMNS
+    )
 
 
 # Reference SQL (DuckDB, as_of 2026-12-31): the enriched ledger with average cost.

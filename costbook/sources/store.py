@@ -57,22 +57,46 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def versions(self, name: str) -> list[str]:
+        """Committed versions of a snapshot table (folders with a _SUCCESS marker), oldest first."""
+        fs, root = self._fs(self.path(name))
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            folder = status.getPath()
+            label = folder.getName()
+            if status.isDirectory() and label.startswith("version=") and fs.exists(
+                folder.suffix("/_SUCCESS")
+            ):
+                out.append(label[len("version="):])
+        return sorted(out)
+
     def has(self, name: str) -> bool:
-        try:
-            self.spark.read.option("basePath", self.path(name)).parquet(self.path(name)).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return bool(self.versions(name))
 
     def latest_version(self, name: str) -> str | None:
-        versions = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-        # Partition values come from the folder listing; this reads no data files.
-        return versions.select(F.max("version")).first()[0]
+        found = self.versions(name)
+        return found[-1] if found else None
 
     def read_snapshot(self, name: str, schema: StructType) -> DataFrame:
         version = self.latest_version(name)
+        if version is None:
+            raise FileNotFoundError(f"no committed snapshot of {name!r} under {self.root}")
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={version}")
 
+    def read_latest(self, name: str) -> DataFrame:
+        """The newest committed snapshot with the schema it was written with."""
+        version = self.latest_version(name)
+        if version is None:
+            raise FileNotFoundError(f"no committed snapshot of {name!r} under {self.root}")
+        return self.spark.read.parquet(f"{self.path(name)}/version={version}")
+
     def securities(self) -> DataFrame:
         return self.read_snapshot("securities", schemas.SECURITIES)
 

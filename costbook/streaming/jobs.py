@@ -120,7 +120,8 @@ def _bars_batch(store: TableStore, batch: DataFrame, tz: str, after=None) -> Non
         store.write_snapshot("daily_bars", upsert_versioned(versioned_bars(store), incoming))
         # The dimension is a snapshot of the latest usable payload of every symbol landed
         # so far, not only of this batch's symbols.
-        all_payloads = store.spark.read.schema(schemas.PAYLOADS).parquet(f"{store.path('payload_log')}/version=*")
+        logged = [f"{store.path('payload_log')}/version={v}" for v in store.versions("payload_log")]
+        all_payloads = store.spark.read.schema(schemas.PAYLOADS).parquet(*logged)
         store.write_snapshot("securities", md.refresh_securities(ledger, all_payloads, store.securities(), tz))
         if after is not None:
             after(store)
