@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from costbook.functions.columns import is_blank, is_plain_number, parse_month_first_time
 from costbook.schemas import EXPORT_TRADE_FIELDS
+from costbook.session import checkpoint_dir
 
 TRADE_KEY = ["date", "ticker", "type", "security_name"]
 TEXT_FIELDS = ["type", "security_name", "ticker", "currency"]
@@ -33,21 +34,30 @@ def classify_exports(exports: DataFrame) -> DataFrame:
     """Every export line with `reason` (null when valid) and its typed trade values.
 
     The first failing check names the reason: blank, missing_field, bad_date, bad_number.
+    The parse and the checks are computed once as columns, then the reason is read off
+    them, so no expression is evaluated twice per line.
     """
-    parsed_date = parse_month_first_time("date")
+    checked = exports.select(
+        "export_file", "exported_at", "line_no",
+        *[F.col(c).alias(f"raw_{c}") for c in ("date", *NUMBER_FIELDS)],
+        *TEXT_FIELDS,
+        parse_month_first_time("date").alias("date"),
+        F.least(*[is_blank(c) for c in EXPORT_TRADE_FIELDS]).alias("_blank"),
+        F.greatest(*[is_blank(c) for c in TEXT_FIELDS]).alias("_missing"),
+        F.least(*[is_plain_number(c) for c in NUMBER_FIELDS]).alias("_numbers_ok"),
+    )
     reason = (
-        F.when(F.least(*[is_blank(c) for c in EXPORT_TRADE_FIELDS]), F.lit("blank"))
-        .when(F.greatest(*[is_blank(c) for c in TEXT_FIELDS]), F.lit("missing_field"))
-        .when(parsed_date.isNull(), F.lit("bad_date"))
-        .when(~F.least(*[is_plain_number(c) for c in NUMBER_FIELDS]), F.lit("bad_number"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.col("_missing"), F.lit("missing_field"))
+        .when(F.col("date").isNull(), F.lit("bad_date"))
+        .when(~F.col("_numbers_ok"), F.lit("bad_number"))
     )
-    return exports.select(
+    return checked.select(
         "export_file", "exported_at", "line_no",
         reason.alias("reason"),
-        *[F.col(c).alias(f"raw_{c}") for c in ("date", *NUMBER_FIELDS)],
-        parsed_date.alias("date"),
-        *TEXT_FIELDS,
-        *[F.col(c).try_cast("double").alias(c) for c in NUMBER_FIELDS],
+        "raw_date", "raw_quantity", "raw_price", "raw_fees",
+        "date", *TEXT_FIELDS,
+        *[F.col(f"raw_{c}").try_cast("double").alias(c) for c in NUMBER_FIELDS],
     )
 
 
@@ -76,13 +86,31 @@ def ledger_delta(exports: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def file_ranks(exports: DataFrame) -> DataFrame:
+    """Each export file's position in apply order (exported_at, export_file), from 1.
+
+    One row per file, so the ranking window is bounded by the number of files.
+    """
+    files = exports.select(*FILE_ORDER).distinct()
+    return files.withColumn("_file_rank", F.dense_rank().over(Window.orderBy(*FILE_ORDER)).cast("long"))
+
+
 def _added_lines(exports: DataFrame, ledger: DataFrame) -> DataFrame:
     """Valid lines that sync adds: key not stored, and the line is in the key's first file."""
-    fresh = ledger_normalize(exports).join(ledger.select(*TRADE_KEY), TRADE_KEY, "left_anti")
+    checkpoint_dir(exports.sparkSession)
+    # Lines whose key is not stored yet, checkpointed to the shared folder: the first-file
+    # aggregate, the join back and the numbering all read them, and classifying every
+    # export line once is the expensive part of a sync.
+    fresh = (
+        ledger_normalize(exports)
+        .join(ledger.select(*TRADE_KEY), TRADE_KEY, "left_anti")
+        .join(file_ranks(exports), FILE_ORDER)
+        .checkpoint(eager=True)
+    )
     # The first file of each new key, pre-aggregated map-side; a join (which adaptive
     # execution can split for a skewed key) brings it back to the lines.
-    first = fresh.groupBy(*TRADE_KEY).agg(F.min(F.struct(*FILE_ORDER)).alias("_first"))
-    return fresh.join(first, TRADE_KEY).where(F.col("_first") == F.struct(*FILE_ORDER)).drop("_first")
+    first = fresh.groupBy(*TRADE_KEY).agg(F.min("_file_rank").alias("_first"))
+    return fresh.join(first, TRADE_KEY).where(F.col("_first") == F.col("_file_rank")).drop("_first", "_file_rank")
 
 
 def number_lines(lines: DataFrame, start: F.Column) -> DataFrame:

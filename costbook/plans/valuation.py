@@ -7,7 +7,7 @@ cost scan, positions are pre-aggregated map-side, and prices join on a key-uniqu
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +28,9 @@ class Valuation:
     # "fail": an average-cost Sell on an empty book stops the job; "skip": it changes
     # nothing, so one dirty line cannot stop a scheduled run.
     empty_sell: str = "fail"
+    # Enriched ledgers already built, per method: the average-cost scan is checkpointed
+    # when built, so reports that need it twice reuse one scan.
+    _built: dict = field(default_factory=dict, compare=False, repr=False)
 
     @property
     def day(self):
@@ -41,7 +44,9 @@ class Valuation:
         return require_rates(rated) if strict else rated
 
     def enriched(self, method: str = AVERAGE) -> DataFrame:
-        return enrich_ledger(self.rated(), method, self.empty_sell)
+        if method not in self._built:
+            self._built[method] = enrich_ledger(self.rated(), method, self.empty_sell)
+        return self._built[method]
 
     def enriched_multi(self, methods, with_prev: bool = False) -> DataFrame:
         return enrich_with_costs(self.rated(), tuple(methods), with_prev, self.empty_sell)
