@@ -202,3 +202,93 @@ def realised_pnl_by_sale(enriched_prev: DataFrame, method_suffix: str = "avg") -
     out = sells.select(*cols, *exprs)
     order = ["proceeds_qc", "proceeds_gc", "cost_released_qc", "cost_released_gc", "realised_qc", "realised_gc"]
     return out.select(*cols, *order)
+
+
+# Reference SQL (DuckDB, as_of 2026-12-31) for the reports, over the valuation SQL.
+
+def _over_enriched(body: str) -> str:
+    from costbook.operators.enrich import ENRICH_LEDGER_SQL
+
+    return f"SELECT * FROM (WITH e AS ({ENRICH_LEDGER_SQL}) {body}) q"
+
+
+def _over_report(body: str) -> str:
+    from costbook.plans.valuation import VALUATION_REPORT_SQL
+
+    return f"SELECT * FROM (WITH r AS ({VALUATION_REPORT_SQL}) {body}) q"
+
+
+# Dividend income per month and currency.
+INCOME_BY_MONTH_SQL = _over_enriched("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, currency, count(*) AS dividends,
+       sum(income_qc) AS income_qc, sum(income_gc) AS income_gc
+FROM e WHERE type = 'Div' GROUP BY 1, 2
+""")
+
+# Fees per year and currency.
+FEES_BY_YEAR_SQL = _over_enriched("""
+SELECT CAST(year(date) AS INTEGER) AS year, currency, count(*) AS rows, sum(fees) AS fees, sum(fees_gc) AS fees_gc
+FROM e GROUP BY 1, 2
+""")
+
+# Monthly SGD flows.
+CASH_FLOW_CALENDAR_SQL = _over_enriched("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows, sum(investment_gc) AS investment_gc,
+       sum(divestment_gc) AS divestment_gc, sum(income_gc) AS income_gc, sum(cashflow_gc) AS cashflow_gc
+FROM e GROUP BY 1
+""")
+
+# Realised profit per ticker and year.
+REALISED_PNL_BY_YEAR_SQL = _over_enriched("""
+, y AS (
+  SELECT ticker, year(date) AS year, sum(cashflow_qc - income_qc) AS net_qc, sum(cashflow_gc - income_gc) AS net_gc,
+         arg_max(cum_cost_qc, (date, seq)) AS c_qc, arg_max(cum_cost_gc, (date, seq)) AS c_gc
+  FROM e GROUP BY 1, 2)
+, r AS (
+  SELECT ticker, year,
+         sum(net_qc) OVER w + c_qc AS r_qc, sum(net_gc) OVER w + c_gc AS r_gc
+  FROM y WINDOW w AS (PARTITION BY ticker ORDER BY year ROWS UNBOUNDED PRECEDING))
+SELECT ticker, CAST(year AS INTEGER) AS year,
+       r_qc - coalesce(lag(r_qc) OVER (PARTITION BY ticker ORDER BY year), 0) AS realised_qc,
+       r_gc - coalesce(lag(r_gc) OVER (PARTITION BY ticker ORDER BY year), 0) AS realised_gc
+FROM r
+""")
+
+# SGD exposure per trade currency.
+CURRENCY_EXPOSURE_SQL = _over_report("""
+SELECT currency, count(*) AS positions, sum(market_value_gc) AS market_value_gc, sum(cum_cost_gc) AS cum_cost_gc,
+       sum(unrealised_pnl_gc) AS unrealised_pnl_gc,
+       CASE WHEN (SELECT sum(market_value_gc) FROM r) <> 0
+            THEN sum(market_value_gc) / (SELECT sum(market_value_gc) FROM r) END AS share
+FROM r GROUP BY currency
+""")
+
+# Positions valued on an old price or none.
+STALE_PRICE_POSITIONS_SQL = _over_report("""
+SELECT security_name, ticker, currency, latest_px_date, latest_px,
+       CAST(DATE '2026-12-31' - latest_px_date AS INTEGER) AS days_stale, quantity_signed, market_value_gc
+FROM r WHERE latest_px_date IS NULL OR latest_px_date < DATE '2026-12-24'
+""")
+
+# Unrealised SGD profit split into price and FX parts.
+UNREALISED_FX_EFFECT_SQL = _over_report("""
+SELECT security_name, ticker, currency, unrealised_pnl_gc, unrealised_pnl_qc * to_sgd AS price_effect_gc,
+       unrealised_pnl_gc - unrealised_pnl_qc * to_sgd AS fx_effect_gc
+FROM r
+""")
+
+# Average-cost break-even price.
+BREAK_EVEN_PRICES_SQL = _over_report("""
+SELECT security_name, ticker, currency, quantity_signed, latest_px, cum_cost_qc / quantity_signed AS break_even_qc,
+       CASE WHEN latest_px <> 0 THEN cum_cost_qc / quantity_signed / latest_px - 1 END AS move_to_break_even
+FROM r
+""")
+
+# The twenty largest open positions.
+TOP_POSITIONS_SQL = _over_report("""
+SELECT CAST(row_number() OVER (ORDER BY market_value_gc DESC, ticker, security_name, currency) AS INTEGER) AS rank,
+       security_name, ticker, currency, quantity_signed, market_value_gc, unrealised_pnl_gc,
+       CASE WHEN (SELECT sum(market_value_gc) FROM r) <> 0
+            THEN market_value_gc / (SELECT sum(market_value_gc) FROM r) END AS weight
+FROM r ORDER BY rank LIMIT 20
+""")

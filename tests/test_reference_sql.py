@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from costbook.operators import cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, prices
+from costbook.operators import cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, prices, reports
 from costbook.plans import jobs, valuation
 from tests.compare import assert_same, duck
 
@@ -35,6 +35,17 @@ CASES = {
     "enrich_ledger": (jobs.enrich_ledger, enrich.ENRICH_LEDGER_SQL, ["seq"]),
     "positions": (jobs.positions, valuation.POSITIONS_SQL, ["security_name", "ticker", "currency"]),
     "valuation_report": (jobs.valuation_report, valuation.VALUATION_REPORT_SQL, ["security_name", "ticker", "currency"]),
+    "income_by_month": (jobs.income_by_month, reports.INCOME_BY_MONTH_SQL, ["month", "currency"]),
+    "fees_by_year": (jobs.fees_by_year, reports.FEES_BY_YEAR_SQL, ["year", "currency"]),
+    "cash_flow_calendar": (jobs.cash_flow_calendar, reports.CASH_FLOW_CALENDAR_SQL, ["month"]),
+    "realised_pnl_by_year": (jobs.realised_pnl_by_year, reports.REALISED_PNL_BY_YEAR_SQL, ["ticker", "year"]),
+    "currency_exposure": (jobs.currency_exposure, reports.CURRENCY_EXPOSURE_SQL, ["currency"]),
+    "stale_price_positions": (jobs.stale_price_positions, reports.STALE_PRICE_POSITIONS_SQL,
+                              ["security_name", "ticker", "currency"]),
+    "unrealised_fx_effect": (jobs.unrealised_fx_effect, reports.UNREALISED_FX_EFFECT_SQL,
+                             ["security_name", "ticker", "currency"]),
+    "break_even_prices": (jobs.break_even_prices, reports.BREAK_EVEN_PRICES_SQL, ["security_name", "ticker", "currency"]),
+    "top_positions": (jobs.top_positions, reports.TOP_POSITIONS_SQL, ["rank"]),
 }
 
 
