@@ -5,7 +5,8 @@ a Sell scales P by Q_after / Q_before, and a Sell that empties the book resets b
 Once the book quantity before each row is known, every row is an affine map of the
 state, `P -> a*P + b` and `F -> c*F + d`, and affine maps compose associatively. So:
 
-1. the holding before each row comes from a blocked running sum (no per-ticker window);
+1. each (ticker, month) gets its opening holding from month totals (a running sum over
+   one row per month), and the month scan adds its own rows to it;
 2. rows are hash-partitioned by (ticker, month) and sorted inside partitions; one Arrow
    scan per partition composes the maps of each month's rows from the identity, so a
    hot ticker is split into month-sized pieces spread over many tasks;
@@ -22,14 +23,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from costbook.config import BUY, EPS, SELL
 from costbook.functions.columns import signed_quantity
 from costbook.operators.cost_basis import SCAN_INPUT, CostError
-from costbook.operators.running import blocked_running, trade_day
 from costbook.session import checkpoint_dir
 
 _MAPS = ["_a_p", "_b_pqc", "_b_pgc", "_a_f", "_b_fqc", "_b_fgc"]
@@ -49,17 +49,20 @@ def _month_scan(names, empty_sell):
             blocks = batch.column("_blk").cast(pa.int32()).to_pylist()
             dates = batch.column("date").cast(pa.int64()).to_pylist()
             cols = [batch.column(c).to_pylist() for c in ("seq", "type", "quantity", "price", "fees", "to_sgd",
-                                                          "_q_before")]
-            out = {k: [] for k in _MAPS + ["_first"]}
+                                                          "_q_open")]
+            out = {k: [] for k in _MAPS + ["_first", "_q_before"]}
             starts = []
-            for ticker, blk, date, seq, typ, q, p, f, x, q_before in zip(tickers, blocks, dates, *cols):
+            for ticker, blk, date, seq, typ, q, p, f, x, q_open in zip(tickers, blocks, dates, *cols):
                 if (ticker, blk) != key:
                     key = (ticker, blk)
                     a_p, b_pqc, b_pgc, a_f, b_fqc, b_fgc = 1.0, 0.0, 0.0, 1.0, 0.0, 0.0
+                    held = q_open
                     starts.append(True)
                     last_order = None
                 else:
                     starts.append(False)
+                q_before = held
+                out["_q_before"].append(q_before)
                 if last_order is not None and (date, seq) < last_order:
                     raise CostError("average-cost scan received rows out of (date, seq) order")
                 last_order = (date, seq)
@@ -72,9 +75,11 @@ def _month_scan(names, empty_sell):
                     b_pgc += q * p * x
                     b_fqc += f
                     b_fgc += f * x
+                    held += q
                 elif typ == SELL:
                     if q is None or q < 0:
                         raise CostError(f"Sell seq={seq} of ticker {ticker!r} has invalid quantity {q!r}")
+                    held += -q
                     if q > 0:
                         if abs(q_before) <= EPS:
                             if empty_sell != "skip":
@@ -89,7 +94,7 @@ def _month_scan(names, empty_sell):
                                 a_p = b_pqc = b_pgc = a_f = b_fqc = b_fgc = 0.0
                 for k, v in zip(_MAPS, (a_p, b_pqc, b_pgc, a_f, b_fqc, b_fgc)):
                     out[k].append(v)
-            arrays = list(batch.columns) + [pa.array(out[k], pa.float64()) for k in _MAPS]
+            arrays = list(batch.columns) + [pa.array(out[k], pa.float64()) for k in _MAPS + ["_q_before"]]
             arrays.append(pa.array(starts, pa.bool_()))
             # A row is a month's last when the next row starts a month; the next batch's
             # first row decides for this batch's last row, so each batch waits one step.
@@ -152,16 +157,19 @@ def average_cost(rated: DataFrame, empty_sell: str = "fail") -> DataFrame:
     spark = rated.sparkSession
     checkpoint_dir(spark)
     passthrough = SCAN_INPUT + [c for c in rated.columns if c not in SCAN_INPUT]
-    with_q = blocked_running(
-        rated.select(*passthrough), ["ticker"], ["date", "seq"], trade_day("date"), signed_quantity(),
-        "_q_before", exclusive=True,
-    ).withColumn("_blk", F.trunc("date", "month").cast("date"))
-    extra = [StructField(k, DoubleType()) for k in _MAPS] + [
+    rows = rated.select(*passthrough).withColumn("_blk", F.trunc("date", "month").cast("date"))
+    # Opening holding of each (ticker, month): month totals are pre-aggregated map-side,
+    # and the running sum sees one row per month, a size bounded by the calendar.
+    month_qty = rows.groupBy("ticker", "_blk").agg(F.sum(signed_quantity()).alias("_dq"))
+    before = Window.partitionBy("ticker").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    opening = month_qty.select("ticker", "_blk", F.coalesce(F.sum("_dq").over(before), F.lit(0.0)).alias("_q_open"))
+    with_open = rows.join(opening, ["ticker", "_blk"])
+    extra = [StructField(k, DoubleType()) for k in _MAPS + ["_q_before"]] + [
         StructField("_first", BooleanType()), StructField("_last", BooleanType())
     ]
-    schema = StructType(with_q.schema.fields + extra)
+    schema = StructType(with_open.schema.fields + extra)
     local = (
-        with_q.repartition("ticker", "_blk")
+        with_open.repartition("ticker", "_blk")
         .sortWithinPartitions("ticker", "_blk", "date", "seq")
         .mapInArrow(_month_scan(schema.fieldNames(), empty_sell), schema)
         .checkpoint(eager=True)
