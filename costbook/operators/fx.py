@@ -238,3 +238,40 @@ SELECT fx.price_currency, fx.to_sgd, src.source_bar_date
 FROM fx LEFT JOIN src USING (price_currency)
 WHERE fx.date = DATE '2026-12-31'
 """
+
+# Per pair: spine days, days carried forward, the longest carried run and the last bar day.
+FX_GAP_REPORT_SQL = f"""
+WITH fx AS ({DAILY_FX_SQL}),
+obs AS (
+  SELECT DISTINCT metadata.symbol AS pair, bar_date FROM daily_bars
+  WHERE close IS NOT NULL AND bar_date <= DATE '2026-12-31' AND metadata.symbol IN ('USD/SGD', 'HKD/SGD')),
+d AS (
+  SELECT fx.price_currency || '/SGD' AS pair, fx.date, obs.bar_date IS NULL AS filled
+  FROM fx LEFT JOIN obs ON obs.pair = fx.price_currency || '/SGD' AND obs.bar_date = fx.date),
+g AS (SELECT *, sum(CASE WHEN filled THEN 0 ELSE 1 END) OVER (PARTITION BY pair ORDER BY date) AS grp FROM d),
+runs AS (SELECT pair, max(n) AS longest FROM (SELECT pair, grp, count(*) AS n FROM g WHERE filled GROUP BY 1, 2) x
+         GROUP BY 1),
+pairs(pair) AS (VALUES ('USD/SGD'), ('HKD/SGD'))
+SELECT p.pair, coalesce(c.spine_days, 0) AS spine_days, coalesce(c.filled_days, 0) AS filled_days,
+       coalesce(r.longest, 0) AS longest_fill_run, lb.last_bar_date
+FROM pairs p
+LEFT JOIN (SELECT pair, count(*) AS spine_days, count(*) FILTER (WHERE filled) AS filled_days FROM d GROUP BY 1) c
+  USING (pair)
+LEFT JOIN runs r USING (pair)
+LEFT JOIN (SELECT pair, max(bar_date) AS last_bar_date FROM obs GROUP BY 1) lb USING (pair)
+"""
+
+# Every security bar's close in SGD at its own day's pair rate.
+BARS_IN_BASE_CURRENCY_SQL = """
+WITH closes AS (
+  SELECT split_part(metadata.symbol, '/', 1) AS ccy, bar_date, max(close) AS rate FROM daily_bars
+  WHERE close IS NOT NULL AND metadata.symbol IN ('USD/SGD', 'HKD/SGD') GROUP BY 1, 2),
+s AS (
+  SELECT metadata.symbol AS symbol, metadata.currency AS currency, metadata.exchangeName AS exchange_name,
+         bar_date, close
+  FROM daily_bars WHERE metadata.symbol IS NULL OR metadata.symbol NOT IN ('USD/SGD', 'HKD/SGD'))
+SELECT s.symbol, s.currency, s.exchange_name, s.bar_date, s.close,
+       CASE WHEN s.currency = 'SGD' THEN 1.0 ELSE c.rate END AS rate,
+       s.close * CASE WHEN s.currency = 'SGD' THEN 1.0 ELSE c.rate END AS close_sgd
+FROM s ASOF LEFT JOIN closes c ON c.ccy = s.currency AND s.bar_date >= c.bar_date
+"""

@@ -191,3 +191,15 @@ SYMBOL_UNIVERSE_SQL = """
 SELECT DISTINCT ticker AS symbol FROM trade_ledger
 UNION SELECT 'SGD=X' UNION SELECT 'HKDSGD=X'
 """
+
+# Tickers traded in several currencies or lacking a traded currency among their bars.
+TICKER_CURRENCY_MISMATCH_SQL = """
+WITH l AS (SELECT ticker, list_sort(list(DISTINCT currency)) AS ledger_currencies FROM trade_ledger GROUP BY 1),
+b AS (SELECT metadata.symbol AS ticker, list_sort(list(DISTINCT metadata.currency)
+        FILTER (WHERE metadata.currency IS NOT NULL)) AS bar_currencies FROM daily_bars GROUP BY 1),
+j AS (SELECT l.ticker, l.ledger_currencies, coalesce(b.bar_currencies, []) AS bar_currencies
+      FROM l LEFT JOIN b USING (ticker))
+SELECT ticker, ledger_currencies, bar_currencies FROM j
+WHERE len(ledger_currencies) > 1
+   OR (len(bar_currencies) > 0 AND len(list_filter(ledger_currencies, lambda c: NOT list_contains(bar_currencies, c))) > 0)
+"""

@@ -508,3 +508,40 @@ SELECT bar_date, open, high, low, close, volume,
         'exchangeTimezoneName': tz_name}} AS metadata
 FROM w
 """
+
+# Per stored symbol: span, null closes, surplus rows per upsert key and missing weekdays.
+BAR_QUALITY_REPORT_SQL = """
+WITH s AS (
+  SELECT metadata.symbol AS symbol, count(*) AS n_rows, min(bar_date) AS first_date, max(bar_date) AS last_date,
+         count(*) FILTER (WHERE close IS NULL) AS null_close_rows,
+         count(DISTINCT (bar_date, metadata.currency, metadata.exchangeName, metadata.instrumentType)) AS keys,
+         count(DISTINCT bar_date) FILTER (WHERE isodow(bar_date) <= 5) AS weekdays_present
+  FROM daily_bars GROUP BY 1)
+SELECT symbol, n_rows, first_date, last_date, null_close_rows, n_rows - keys AS surplus_rows,
+       (SELECT count(*) FROM generate_series(first_date, last_date, INTERVAL 1 DAY) g(d) WHERE isodow(d) <= 5)
+         - weekdays_present AS missing_weekdays
+FROM s
+"""
+
+# Symbols whose bars carry two or more (currency, exchange, instrument type) variants.
+BAR_METADATA_CONFLICTS_SQL = """
+WITH v AS (
+  SELECT metadata.symbol AS symbol, metadata.currency AS currency, metadata.exchangeName AS exchange_name,
+         metadata.instrumentType AS instrument_type, count(*) AS n_rows, min(bar_date) AS first_date,
+         max(bar_date) AS last_date
+  FROM daily_bars GROUP BY ALL)
+SELECT * FROM v WHERE symbol IN (SELECT symbol FROM v GROUP BY symbol HAVING count(*) >= 2)
+   OR (symbol IS NULL AND (SELECT count(*) FROM v WHERE symbol IS NULL) >= 2)
+"""
+
+# Per traded ticker: trades, and whether it has a dimension row, bars and a usable payload.
+SECURITY_COVERAGE_SQL = f"""
+WITH ok AS (SELECT DISTINCT requested_symbol FROM ({CHART_DECODE_SQL}) d WHERE status = 'ok')
+SELECT t.ticker, t.n_trades,
+       t.ticker IN (SELECT sec_id FROM securities WHERE sec_id IS NOT NULL) AS in_securities,
+       b.last_bar_date IS NOT NULL OR t.ticker IN (SELECT metadata.symbol FROM daily_bars) AS has_bars,
+       b.last_bar_date,
+       t.ticker IN (SELECT requested_symbol FROM ok) AS has_payload
+FROM (SELECT ticker, count(*) AS n_trades FROM trade_ledger GROUP BY 1) t
+LEFT JOIN (SELECT metadata.symbol AS s, max(bar_date) AS last_bar_date FROM daily_bars GROUP BY 1) b ON b.s = t.ticker
+"""

@@ -46,6 +46,15 @@ CASES = {
                              ["security_name", "ticker", "currency"]),
     "break_even_prices": (jobs.break_even_prices, reports.BREAK_EVEN_PRICES_SQL, ["security_name", "ticker", "currency"]),
     "top_positions": (jobs.top_positions, reports.TOP_POSITIONS_SQL, ["rank"]),
+    "bar_quality_report": (jobs.bar_quality_report, market_data.BAR_QUALITY_REPORT_SQL, ["symbol"]),
+    "bar_metadata_conflicts": (jobs.bar_metadata_conflicts, market_data.BAR_METADATA_CONFLICTS_SQL,
+                               ["symbol", "currency", "exchange_name", "instrument_type"]),
+    "security_coverage": (jobs.security_coverage, market_data.SECURITY_COVERAGE_SQL, ["ticker"]),
+    "ticker_currency_mismatch": (jobs.ticker_currency_mismatch, ledger_checks.TICKER_CURRENCY_MISMATCH_SQL,
+                                 ["ticker"]),
+    "fx_gap_report": (jobs.fx_gap_report, fx.FX_GAP_REPORT_SQL, ["pair"]),
+    "bars_in_base_currency": (jobs.bars_in_base_currency, fx.BARS_IN_BASE_CURRENCY_SQL,
+                              ["symbol", "currency", "exchange_name", "bar_date", "close", "rate"]),
 }
 
 
