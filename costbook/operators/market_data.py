@@ -545,3 +545,61 @@ SELECT t.ticker, t.n_trades,
 FROM (SELECT ticker, count(*) AS n_trades FROM trade_ledger GROUP BY 1) t
 LEFT JOIN (SELECT metadata.symbol AS s, max(bar_date) AS last_bar_date FROM daily_bars GROUP BY 1) b ON b.s = t.ticker
 """
+
+_DISTINCT_DECODED = _DECODED_TEMPLATE.format(
+    source="(SELECT DISTINCT requested_symbol, fetch_range, fetched_at, body FROM chart_payloads)")
+
+
+def _clock(path: str) -> str:
+    ts = f"timezone('Asia/Singapore', to_timestamp(CAST(json_extract(r0, '{path}') AS BIGINT)))"
+    return f"CAST(hour({ts}) * 100 + minute({ts}) AS INTEGER)"
+
+
+# The rebuilt securities snapshot: latest usable payload per universe symbol, known keys kept.
+REFRESH_SECURITIES_SQL = f"""
+WITH universe AS (SELECT DISTINCT ticker AS s FROM trade_ledger UNION SELECT 'SGD=X' UNION SELECT 'HKDSGD=X'),
+ok AS (SELECT * FROM ({_DISTINCT_DECODED}) d WHERE status = 'ok' AND requested_symbol IN (SELECT s FROM universe)),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY requested_symbol
+                                            ORDER BY fetched_at DESC, fetch_range DESC, body DESC) AS rn FROM ok) x
+  WHERE rn = 1),
+rows AS (
+  SELECT fetched_at, json_extract_string(r0, '$.meta.symbol') AS sec_id,
+         json_extract_string(r0, '$.meta.currency') AS currency,
+         json_extract_string(r0, '$.meta.instrumentType') AS instrument_type,
+         json_extract_string(r0, '$.meta.exchangeName') AS exchange_name,
+         CAST(json_extract(r0, '$.meta.firstTradeDate') AS BIGINT) AS first_trade_date,
+         CAST(json_extract(r0, '$.meta.gmtoffset') AS INTEGER) AS gmtoffset,
+         json_extract_string(r0, '$.meta.timezone') AS timezone,
+         json_extract_string(r0, '$.meta.exchangeTimezoneName') AS exchange_timezone_name,
+         {_clock('$.meta.currentTradingPeriod.regular.start')} AS reg_start_time_utc8,
+         {_clock('$.meta.currentTradingPeriod.regular.end')} AS reg_end_time_utc8,
+         {_clock('$.meta.currentTradingPeriod.pre.start')} AS pre_start_time_utc8,
+         {_clock('$.meta.currentTradingPeriod.pre.end')} AS pre_end_time_utc8,
+         {_clock('$.meta.currentTradingPeriod.post.start')} AS post_start_time_utc8,
+         {_clock('$.meta.currentTradingPeriod.post.end')} AS post_end_time_utc8
+  FROM latest),
+dedup AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sec_id ORDER BY fetched_at DESC) AS rn FROM rows) x
+          WHERE rn = 1),
+keys AS (SELECT sec_id, min(sec_ik) AS old_ik FROM securities GROUP BY 1),
+j AS (SELECT d.*, k.old_ik FROM dedup d LEFT JOIN keys k USING (sec_id))
+SELECT CAST(coalesce(old_ik, (SELECT coalesce(max(sec_ik), 0) FROM securities)
+         + row_number() OVER (PARTITION BY old_ik IS NULL ORDER BY sec_id)) AS BIGINT) AS sec_ik,
+       sec_id, currency, instrument_type, exchange_name, first_trade_date, gmtoffset, timezone, exchange_timezone_name,
+       reg_start_time_utc8, reg_end_time_utc8, pre_start_time_utc8, pre_end_time_utc8, post_start_time_utc8,
+       post_end_time_utc8, 1 AS cur_ind
+FROM j
+"""
+
+# Per universe symbol and feed day: 5-day payloads landed, usable ones and the latest usable fetch.
+FEED_RUN_COVERAGE_SQL = f"""
+WITH universe AS (SELECT DISTINCT ticker AS symbol FROM trade_ledger UNION SELECT 'SGD=X' UNION SELECT 'HKDSGD=X'),
+d AS (SELECT requested_symbol, fetched_at, status, CAST(fetched_at AS DATE) AS day
+      FROM ({_DISTINCT_DECODED}) x WHERE fetch_range = '5d'),
+days AS (SELECT DISTINCT day FROM d),
+c AS (SELECT requested_symbol, day, count(*) AS n_payloads, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+             max(fetched_at) FILTER (WHERE status = 'ok') AS latest_ok_fetch FROM d GROUP BY 1, 2)
+SELECT u.symbol, days.day, coalesce(c.n_payloads, 0) AS n_payloads, coalesce(c.n_ok, 0) AS n_ok, c.latest_ok_fetch
+FROM universe u CROSS JOIN days
+LEFT JOIN c ON c.requested_symbol = u.symbol AND c.day = days.day
+"""
