@@ -53,6 +53,8 @@ def _month_scan(names, empty_sell):
             out = {k: [] for k in _MAPS + ["_first", "_q_before"]}
             starts = []
             for ticker, blk, date, seq, typ, q, p, f, x, q_open in zip(tickers, blocks, dates, *cols):
+                if key is not None and (ticker, blk) < key:
+                    raise CostError("average-cost scan received rows out of (ticker, month) order")
                 if (ticker, blk) != key:
                     key = (ticker, blk)
                     a_p, b_pqc, b_pgc, a_f, b_fqc, b_fgc = 1.0, 0.0, 0.0, 1.0, 0.0, 0.0

@@ -1,12 +1,12 @@
 """Cost of open holdings after every ledger row: FIFO, LIFO and weighted average.
 
 Cost is path dependent: each row's value depends on every earlier row of its ticker in
-`(date, seq)` order. The rows of a ticker are hash-partitioned by ticker and sorted by
-`(ticker, date, seq)` inside each partition; the grouped Arrow scan then receives each
-ticker as a stream of record batches already in ledger order (the sort satisfies the
-grouping's required ordering, so Spark adds no second sort). The scan keeps only the
-state of one ticker (book quantity, principal and fee pools, and the open-lot queue for
-FIFO and LIFO), so memory is bounded by open lots, not by the ticker's history.
+`(date, seq)` order. The ledger is hash-partitioned by ticker and sorted by
+`(ticker, date, seq)` inside each partition; one Arrow scan per partition then walks its
+tickers one after another in ledger order, as a stream of record batches. The scan keeps
+only the state of the current ticker (book quantity, principal and fee pools, and the
+open-lot queue for FIFO and LIFO), so memory is bounded by open lots, not by history.
+Average cost alone can also be split below the ticker level (see average_cost).
 
 Accounting conventions:
 
@@ -169,21 +169,21 @@ def _book(method: str, ticker, empty_sell: str = "fail"):
 
 
 def _ticker_rows(batches: Iterator[pa.RecordBatch]):
-    """Yield (batch, row tuples) per batch, checking ledger order across batches."""
+    """Yield (batch, row tuples) for partitions sorted by (ticker, date, seq); each row is
+    (ticker, date, seq, type, quantity, price, fees, to_sgd). Order is checked per ticker."""
     last = None
     for batch in batches:
+        tickers = batch.column("ticker").to_pylist()
         cols = [batch.column(c) for c in SCAN_INPUT[1:]]
         dates = cols[0].cast(pa.int64()).to_pylist()
         seqs = cols[1].to_pylist()
-        rows = zip(dates, seqs, *[c.to_pylist() for c in cols[2:]])
-        out = []
+        rows = list(zip(tickers, dates, seqs, *[c.to_pylist() for c in cols[2:]]))
         for r in rows:
-            key = (r[0], r[1])
-            if last is not None and key < last:
-                raise CostError("cost scan received rows out of (date, seq) order")
+            key = (r[0], r[1], r[2])
+            if last is not None and (key[0] < last[0] or (key[0] == last[0] and key[1:] < last[1:])):
+                raise CostError("cost scan received rows out of (ticker, date, seq) order")
             last = key
-            out.append(r)
-        yield batch, out
+        yield batch, rows
 
 
 def _check_quantity(ticker, seq, typ, q):
@@ -200,16 +200,16 @@ def _row_scan(methods, names, with_prev=False, empty_sell="fail"):
     """Per-row output: the input columns, running and lagged quantity, cost per method
     (and, with `with_prev`, each method's cost just before the row)."""
 
-    def scan(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ticker = key[0].as_py()
-        books = [_book(m, ticker, empty_sell) for m in methods]
-        cum = 0.0
-        lagged = None
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, books, cum, lagged = None, None, 0.0, None
         for batch, rows in _ticker_rows(batches):
             cums, lags = [], []
             costs = [([], []) for _ in methods]
             prevs = [([], []) for _ in methods]
-            for date, seq, typ, q, p, f, x in rows:
+            for ticker, date, seq, typ, q, p, f, x in rows:
+                if ticker != current:
+                    current, cum, lagged = ticker, 0.0, None
+                    books = [_book(m, ticker, empty_sell) for m in methods]
                 if with_prev:
                     for (pq_list, pg_list), b in zip(prevs, books):
                         pq, pg = b.cost()
@@ -246,8 +246,8 @@ def _row_scan(methods, names, with_prev=False, empty_sell="fail"):
 
 
 def _ordered_by_ticker(rated: DataFrame, columns=None) -> DataFrame:
-    # Hash-partition by ticker, then sort inside partitions by ledger order; the grouped
-    # scan's required ordering (ticker) is satisfied, so each ticker streams in order.
+    # Hash-partition by ticker, then sort inside partitions by ledger order; each Arrow
+    # scan walks a partition's tickers one after another, in (date, seq) order.
     cols = columns or SCAN_INPUT
     return rated.select(*cols).repartition("ticker").sortWithinPartitions("ticker", "date", "seq")
 
@@ -276,7 +276,7 @@ def cost_scan(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False, emp
             extra += [StructField(f"prev_cost_qc_{_SUFFIX[m]}", DoubleType()),
                       StructField(f"prev_cost_gc_{_SUFFIX[m]}", DoubleType())]
     schema = StructType(base.schema.fields + extra)
-    return _ordered_by_ticker(base, passthrough).groupBy("ticker").applyInArrow(
+    return _ordered_by_ticker(base, passthrough).mapInArrow(
         _row_scan(methods, schema.fieldNames(), with_prev, empty_sell), schema
     )
 
@@ -298,12 +298,29 @@ def cost_basis(rated: DataFrame, method: str = AVERAGE, split_tickers: bool = Tr
     )
 
 
+def _lots_batch(ticker, lots) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {
+            "buy_seq": pa.array([lot[4] for lot in lots], pa.int64()),
+            "ticker": pa.array([ticker] * len(lots), pa.string()),
+            "buy_date": pa.array([lot[5] for lot in lots], pa.int64()).cast(pa.timestamp("us")),
+            "remaining": pa.array([lot[0] for lot in lots], pa.float64()),
+            "price": pa.array([lot[1] for lot in lots], pa.float64()),
+            "fees": pa.array([lot[2] for lot in lots], pa.float64()),
+            "to_sgd": pa.array([lot[3] for lot in lots], pa.float64()),
+        }
+    )
+
+
 def _lots_scan(method):
-    def scan(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ticker = key[0].as_py()
-        book = _book(method, ticker)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, book = None, None
         for _, rows in _ticker_rows(batches):
-            for date, seq, typ, q, p, f, x in rows:
+            for ticker, date, seq, typ, q, p, f, x in rows:
+                if ticker != current:
+                    if book is not None:
+                        yield _lots_batch(current, book.open_lots())
+                    current, book = ticker, _book(method, ticker)
                 if typ == BUY:
                     _check_quantity(ticker, seq, typ, q)
                     _check_rate(ticker, seq, x)
@@ -312,18 +329,8 @@ def _lots_scan(method):
                     _check_quantity(ticker, seq, typ, q)
                     if q > 0:
                         book.sell(seq, date, q)
-        lots = book.open_lots()
-        yield pa.RecordBatch.from_pydict(
-            {
-                "buy_seq": pa.array([lot[4] for lot in lots], pa.int64()),
-                "ticker": pa.array([ticker] * len(lots), pa.string()),
-                "buy_date": pa.array([lot[5] for lot in lots], pa.int64()).cast(pa.timestamp("us")),
-                "remaining": pa.array([lot[0] for lot in lots], pa.float64()),
-                "price": pa.array([lot[1] for lot in lots], pa.float64()),
-                "fees": pa.array([lot[2] for lot in lots], pa.float64()),
-                "to_sgd": pa.array([lot[3] for lot in lots], pa.float64()),
-            }
-        )
+        if book is not None:
+            yield _lots_batch(current, book.open_lots())
 
     return scan
 
@@ -332,7 +339,7 @@ def open_lots(rated: DataFrame, method: str = FIFO) -> DataFrame:
     """Every Buy lot still open after its ticker's last row, with remaining units and cost."""
     if method not in (FIFO, LIFO):
         raise CostError(f"open lots need a lot method (FIFO or LIFO), got {method!r}")
-    lots = _ordered_by_ticker(rated).groupBy("ticker").applyInArrow(
+    lots = _ordered_by_ticker(rated).mapInArrow(
         _lots_scan(method),
         "buy_seq bigint, ticker string, buy_date timestamp_ntz, remaining double, price double, "
         "fees double, to_sgd double",
@@ -345,12 +352,14 @@ def open_lots(rated: DataFrame, method: str = FIFO) -> DataFrame:
 
 
 def _matches_scan(method):
-    def scan(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ticker = key[0].as_py()
-        book = _book(method, ticker)
-        out = {"seq": [], "date": [], "quantity": [], "mean_holding_days": [], "min_buy_date": [], "max_buy_date": []}
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, book = None, None
         for _, rows in _ticker_rows(batches):
-            for date, seq, typ, q, p, f, x in rows:
+            out = {"seq": [], "ticker": [], "date": [], "quantity": [], "mean_holding_days": [],
+                   "min_buy_date": [], "max_buy_date": []}
+            for ticker, date, seq, typ, q, p, f, x in rows:
+                if ticker != current:
+                    current, book = ticker, _book(method, ticker)
                 if typ == BUY:
                     _check_quantity(ticker, seq, typ, q)
                     _check_rate(ticker, seq, x)
@@ -362,22 +371,23 @@ def _matches_scan(method):
                         units = sum(t for t, _ in taken)
                         held = sum(t * (date - d) / 86_400_000_000 for t, d in taken)
                         out["seq"].append(seq)
+                        out["ticker"].append(ticker)
                         out["date"].append(date)
                         out["quantity"].append(q)
                         out["mean_holding_days"].append(held / units if units > 0 else None)
                         out["min_buy_date"].append(min((d for _, d in taken), default=None))
                         out["max_buy_date"].append(max((d for _, d in taken), default=None))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "seq": pa.array(out["seq"], pa.int64()),
-                "ticker": pa.array([ticker] * len(out["seq"]), pa.string()),
-                "date": pa.array(out["date"], pa.int64()).cast(pa.timestamp("us")),
-                "quantity": pa.array(out["quantity"], pa.float64()),
-                "mean_holding_days": pa.array(out["mean_holding_days"], pa.float64()),
-                "min_buy_date": pa.array(out["min_buy_date"], pa.int64()).cast(pa.timestamp("us")),
-                "max_buy_date": pa.array(out["max_buy_date"], pa.int64()).cast(pa.timestamp("us")),
-            }
-        )
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "seq": pa.array(out["seq"], pa.int64()),
+                    "ticker": pa.array(out["ticker"], pa.string()),
+                    "date": pa.array(out["date"], pa.int64()).cast(pa.timestamp("us")),
+                    "quantity": pa.array(out["quantity"], pa.float64()),
+                    "mean_holding_days": pa.array(out["mean_holding_days"], pa.float64()),
+                    "min_buy_date": pa.array(out["min_buy_date"], pa.int64()).cast(pa.timestamp("us")),
+                    "max_buy_date": pa.array(out["max_buy_date"], pa.int64()).cast(pa.timestamp("us")),
+                }
+            )
 
     return scan
 
@@ -385,7 +395,7 @@ def _matches_scan(method):
 def sale_matches(rated: DataFrame, method: str = FIFO) -> DataFrame:
     """Per Sell of positive quantity: unit-weighted mean holding days of the lots it consumes
     and the earliest and latest buy dates among them."""
-    return _ordered_by_ticker(rated).groupBy("ticker").applyInArrow(
+    return _ordered_by_ticker(rated).mapInArrow(
         _matches_scan(method),
         "seq bigint, ticker string, date timestamp_ntz, quantity double, mean_holding_days double, "
         "min_buy_date timestamp_ntz, max_buy_date timestamp_ntz",
