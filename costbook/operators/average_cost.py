@@ -33,6 +33,8 @@ from costbook.operators.cost_basis import SCAN_INPUT, CostError
 from costbook.session import checkpoint_dir
 
 _MAPS = ["_a_p", "_b_pqc", "_b_pgc", "_a_f", "_b_fqc", "_b_fgc"]
+# The same maps just before a row is applied (the identity at a month's first row).
+_PREV = ["_pa_p", "_pb_pqc", "_pb_pgc", "_pa_f", "_pb_fqc", "_pb_fgc"]
 
 
 def _month_scan(names, empty_sell):
@@ -50,7 +52,7 @@ def _month_scan(names, empty_sell):
             dates = batch.column("date").cast(pa.int64()).to_pylist()
             cols = [batch.column(c).to_pylist() for c in ("seq", "type", "quantity", "price", "fees", "to_sgd",
                                                           "_q_open")]
-            out = {k: [] for k in _MAPS + ["_first", "_q_before"]}
+            out = {k: [] for k in _MAPS + _PREV + ["_first", "_q_before"]}
             starts = []
             for ticker, blk, date, seq, typ, q, p, f, x, q_open in zip(tickers, blocks, dates, *cols):
                 if key is not None and (ticker, blk) < key:
@@ -65,6 +67,8 @@ def _month_scan(names, empty_sell):
                     starts.append(False)
                 q_before = held
                 out["_q_before"].append(q_before)
+                for k, v in zip(_PREV, (a_p, b_pqc, b_pgc, a_f, b_fqc, b_fgc)):
+                    out[k].append(v)
                 if last_order is not None and (date, seq) < last_order:
                     raise CostError("average-cost scan received rows out of (date, seq) order")
                 last_order = (date, seq)
@@ -96,7 +100,7 @@ def _month_scan(names, empty_sell):
                                 a_p = b_pqc = b_pgc = a_f = b_fqc = b_fgc = 0.0
                 for k, v in zip(_MAPS, (a_p, b_pqc, b_pgc, a_f, b_fqc, b_fgc)):
                     out[k].append(v)
-            arrays = list(batch.columns) + [pa.array(out[k], pa.float64()) for k in _MAPS + ["_q_before"]]
+            arrays = list(batch.columns) + [pa.array(out[k], pa.float64()) for k in _MAPS + _PREV + ["_q_before"]]
             arrays.append(pa.array(starts, pa.bool_()))
             # A row is a month's last when the next row starts a month; the next batch's
             # first row decides for this batch's last row, so each batch waits one step.
@@ -149,9 +153,10 @@ def _compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def average_cost(rated: DataFrame, empty_sell: str = "fail") -> DataFrame:
+def average_cost(rated: DataFrame, empty_sell: str = "fail", with_prev: bool = False) -> DataFrame:
     """Rated ledger rows with `cum_quantity`, `lagged_cum_quantity`, `cum_cost_qc` and
-    `cum_cost_gc` under weighted-average cost; every input column passes through.
+    `cum_cost_gc` under weighted-average cost; every input column passes through. With
+    `with_prev`, `prev_cost_qc` and `prev_cost_gc` hold the cost just before the row.
 
     A Buy without a rate, a negative quantity, or a Sell on an empty book (unless
     `empty_sell="skip"`) fails the job with a CostError naming the row.
@@ -166,7 +171,7 @@ def average_cost(rated: DataFrame, empty_sell: str = "fail") -> DataFrame:
     before = Window.partitionBy("ticker").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     opening = month_qty.select("ticker", "_blk", F.coalesce(F.sum("_dq").over(before), F.lit(0.0)).alias("_q_open"))
     with_open = rows.join(opening, ["ticker", "_blk"])
-    extra = [StructField(k, DoubleType()) for k in _MAPS + ["_q_before"]] + [
+    extra = [StructField(k, DoubleType()) for k in _MAPS + _PREV + ["_q_before"]] + [
         StructField("_first", BooleanType()), StructField("_last", BooleanType())
     ]
     schema = StructType(with_open.schema.fields + extra)
@@ -182,8 +187,17 @@ def average_cost(rated: DataFrame, empty_sell: str = "fail") -> DataFrame:
     )
     j = local.join(carries, ["ticker", "_blk"])
     qty = F.col("quantity") * F.when(F.col("type") == BUY, 1).when(F.col("type") == SELL, -1).otherwise(0)
+    prev = []
+    if with_prev:
+        prev = [
+            (F.col("_pa_p") * F.col("_in_pqc") + F.col("_pb_pqc") + F.col("_pa_f") * F.col("_in_fqc")
+             + F.col("_pb_fqc")).alias("prev_cost_qc"),
+            (F.col("_pa_p") * F.col("_in_pgc") + F.col("_pb_pgc") + F.col("_pa_f") * F.col("_in_fgc")
+             + F.col("_pb_fgc")).alias("prev_cost_gc"),
+        ]
     out = j.select(
         *passthrough,
+        *prev,
         (F.col("_q_before") + qty).alias("cum_quantity"),
         F.when(F.col("_first") & F.col("_first_blk"), F.lit(None).cast("double"))
         .otherwise(F.col("_q_before")).alias("lagged_cum_quantity"),

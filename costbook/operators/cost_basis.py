@@ -471,3 +471,16 @@ avg_cost AS (SELECT seq, ticker, p_qc + f_qc AS cum_cost_qc, p_gc + f_gc AS cum_
 """
 
 COST_BASIS_AVERAGE_SQL = _with_fx(AVERAGE_COST_CTES + "SELECT * FROM avg_cost", recursive=True)
+
+# Lots still open after each ticker's last row under FIFO: remaining = clamp(B_j - S, 0, q_j).
+OPEN_LOTS_FIFO_SQL = _with_fx("""
+run AS (
+  SELECT *, sum(CASE WHEN type = 'Buy' THEN quantity ELSE 0 END)
+              OVER (PARTITION BY ticker ORDER BY date, seq ROWS UNBOUNDED PRECEDING) AS b,
+            sum(CASE WHEN type = 'Sell' THEN quantity ELSE 0 END) OVER (PARTITION BY ticker) AS sold
+  FROM rated),
+lots AS (SELECT *, greatest(least(b - sold, quantity), 0) AS remaining FROM run WHERE type = 'Buy')
+SELECT seq AS buy_seq, ticker, date AS buy_date, remaining, price, fees, x AS to_sgd,
+       remaining * price + fees AS cost_qc, x * (remaining * price + fees) AS cost_gc
+FROM lots WHERE remaining > 1e-9
+""")

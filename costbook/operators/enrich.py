@@ -60,8 +60,14 @@ def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = Fa
     `cost_qc_M/cost_gc_M` columns (M in avg, fifo, lifo). Average cost alone runs as
     month-sized scans per ticker (see average_cost); lot methods scan each ticker whole.
     """
-    if tuple(methods) == (AVERAGE,) and not with_prev and split_tickers:
-        return trade_values(average_cost(rated, empty_sell))
+    if tuple(methods) == (AVERAGE,) and split_tickers:
+        split = average_cost(rated, empty_sell, with_prev)
+        if with_prev:
+            split = (
+                split.withColumn("cost_qc_avg", F.col("cum_cost_qc")).withColumn("cost_gc_avg", F.col("cum_cost_gc"))
+                .withColumnRenamed("prev_cost_qc", "prev_cost_qc_avg").withColumnRenamed("prev_cost_gc", "prev_cost_gc_avg")
+            )
+        return trade_values(split)
     scanned = cost_scan(rated, methods, with_prev, empty_sell)
     main = _SUFFIX[methods[0]]
     scanned = scanned.withColumn("cum_cost_qc", F.col(f"cost_qc_{main}")).withColumn(

@@ -292,3 +292,16 @@ SELECT CAST(row_number() OVER (ORDER BY market_value_gc DESC, ticker, security_n
             THEN market_value_gc / (SELECT sum(market_value_gc) FROM r) END AS weight
 FROM r ORDER BY rank LIMIT 20
 """)
+
+# Realised profit of every sale under average cost.
+REALISED_PNL_BY_SALE_SQL = _over_enriched("""
+, l AS (
+  SELECT *, coalesce(lag(cum_cost_qc) OVER w, 0) AS before_qc, coalesce(lag(cum_cost_gc) OVER w, 0) AS before_gc
+  FROM e WINDOW w AS (PARTITION BY ticker ORDER BY date, seq))
+SELECT seq, ticker, date, quantity,
+       clean_value_qc - fees AS proceeds_qc, clean_value_gc - fees_gc AS proceeds_gc,
+       before_qc - cum_cost_qc AS cost_released_qc, before_gc - cum_cost_gc AS cost_released_gc,
+       (clean_value_qc - fees) - (before_qc - cum_cost_qc) AS realised_qc,
+       (clean_value_gc - fees_gc) - (before_gc - cum_cost_gc) AS realised_gc
+FROM l WHERE type = 'Sell' AND quantity > 0
+""")

@@ -46,6 +46,8 @@ CASES = {
                              ["security_name", "ticker", "currency"]),
     "break_even_prices": (jobs.break_even_prices, reports.BREAK_EVEN_PRICES_SQL, ["security_name", "ticker", "currency"]),
     "top_positions": (jobs.top_positions, reports.TOP_POSITIONS_SQL, ["rank"]),
+    "realised_pnl_by_sale": (jobs.realised_pnl_by_sale, reports.REALISED_PNL_BY_SALE_SQL, ["seq"]),
+    "open_lots_fifo": (jobs.open_lots_fifo, cost_basis.OPEN_LOTS_FIFO_SQL, ["buy_seq"]),
     "refresh_securities": (jobs.refresh_securities, market_data.REFRESH_SECURITIES_SQL, ["sec_id"]),
     "feed_run_coverage": (jobs.feed_run_coverage, market_data.FEED_RUN_COVERAGE_SQL, ["symbol", "day"]),
     "bar_quality_report": (jobs.bar_quality_report, market_data.BAR_QUALITY_REPORT_SQL, ["symbol"]),
