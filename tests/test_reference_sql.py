@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from costbook.operators import cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, prices, reports
+from costbook.operators import (
+    cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, performance, prices, reports,
+)
 from costbook.plans import jobs, valuation
 from tests.compare import assert_same, duck
 
@@ -46,6 +48,7 @@ CASES = {
                              ["security_name", "ticker", "currency"]),
     "break_even_prices": (jobs.break_even_prices, reports.BREAK_EVEN_PRICES_SQL, ["security_name", "ticker", "currency"]),
     "top_positions": (jobs.top_positions, reports.TOP_POSITIONS_SQL, ["rank"]),
+    "daily_portfolio_value": (jobs.daily_portfolio_value, performance.DAILY_PORTFOLIO_VALUE_SQL, ["date"]),
     "realised_pnl_by_sale": (jobs.realised_pnl_by_sale, reports.REALISED_PNL_BY_SALE_SQL, ["seq"]),
     "open_lots_fifo": (jobs.open_lots_fifo, cost_basis.OPEN_LOTS_FIFO_SQL, ["buy_seq"]),
     "refresh_securities": (jobs.refresh_securities, market_data.REFRESH_SECURITIES_SQL, ["sec_id"]),
