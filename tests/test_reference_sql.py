@@ -49,6 +49,8 @@ CASES = {
     "break_even_prices": (jobs.break_even_prices, reports.BREAK_EVEN_PRICES_SQL, ["security_name", "ticker", "currency"]),
     "top_positions": (jobs.top_positions, reports.TOP_POSITIONS_SQL, ["rank"]),
     "daily_portfolio_value": (jobs.daily_portfolio_value, performance.DAILY_PORTFOLIO_VALUE_SQL, ["date"]),
+    "monthly_time_weighted_return": (jobs.monthly_time_weighted_return,
+                                     performance.MONTHLY_TIME_WEIGHTED_RETURN_SQL, ["month"]),
     "realised_pnl_by_sale": (jobs.realised_pnl_by_sale, reports.REALISED_PNL_BY_SALE_SQL, ["seq"]),
     "open_lots_fifo": (jobs.open_lots_fifo, cost_basis.OPEN_LOTS_FIFO_SQL, ["buy_seq"]),
     "refresh_securities": (jobs.refresh_securities, market_data.REFRESH_SECURITIES_SQL, ["sec_id"]),
