@@ -603,3 +603,16 @@ SELECT u.symbol, days.day, coalesce(c.n_payloads, 0) AS n_payloads, coalesce(c.n
 FROM universe u CROSS JOIN days
 LEFT JOIN c ON c.requested_symbol = u.symbol AND c.day = days.day
 """
+
+# Bars whose close differs between payloads, with first and final close.
+BAR_CORRECTIONS_SQL = f"""
+WITH b AS ({CHART_TO_BARS_SQL})
+SELECT symbol, currency, exchange_name, instrument_type, bar_date, count(*) AS n_bars,
+       count(DISTINCT close) AS n_closes,
+       arg_min(close, (fetched_at, fetch_range, pos)) FILTER (WHERE close IS NOT NULL) AS first_close,
+       arg_max(close, (fetched_at, fetch_range, pos)) FILTER (WHERE close IS NOT NULL) AS final_close,
+       (arg_max(close, (fetched_at, fetch_range, pos)) FILTER (WHERE close IS NOT NULL)
+        - arg_min(close, (fetched_at, fetch_range, pos)) FILTER (WHERE close IS NOT NULL))
+       / arg_min(close, (fetched_at, fetch_range, pos)) FILTER (WHERE close IS NOT NULL) AS rel_change
+FROM b GROUP BY ALL HAVING count(DISTINCT close) >= 2
+"""

@@ -87,3 +87,12 @@ SELECT symbol, currency, bar_date, close,
        lag(bar_date) OVER w AS prev_date, close / lag(close) OVER w - 1 AS ret
 FROM c WINDOW w AS (PARTITION BY symbol, currency ORDER BY bar_date)
 """
+
+# Annualised 60-return rolling volatility.
+ROLLING_VOLATILITY_SQL = f"""
+SELECT symbol, currency, bar_date, CAST(count(ret) OVER w AS INTEGER) AS n_returns,
+       CASE WHEN count(ret) OVER w >= 60 THEN stddev_samp(ret) OVER w * sqrt(252) END AS vol_60
+FROM ({DAILY_RETURNS_SQL}) d
+WHERE ret IS NOT NULL
+WINDOW w AS (PARTITION BY symbol, currency ORDER BY bar_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+"""

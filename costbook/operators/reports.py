@@ -305,3 +305,39 @@ SELECT seq, ticker, date, quantity,
        (clean_value_gc - fees_gc) - (before_gc - cum_cost_gc) AS realised_gc
 FROM l WHERE type = 'Sell' AND quantity > 0
 """)
+
+# One-line concentration summary of the open positions.
+POSITION_CONCENTRATION_SQL = _over_report("""
+, t AS (SELECT sum(market_value_gc) AS total FROM r),
+k AS (SELECT market_value_gc, row_number() OVER (ORDER BY market_value_gc DESC) AS rk FROM r)
+SELECT '2026-12-31' AS valuation_date, (SELECT count(*) FROM r) AS positions, t.total AS total_market_value_gc,
+       CASE WHEN t.total <> 0 THEN coalesce((SELECT sum(market_value_gc) FROM k WHERE rk <= 1), 0) / t.total END
+         AS top1_share,
+       CASE WHEN t.total <> 0 THEN coalesce((SELECT sum(market_value_gc) FROM k WHERE rk <= 5), 0) / t.total END
+         AS top5_share,
+       CASE WHEN t.total <> 0 THEN coalesce((SELECT sum(market_value_gc) FROM k WHERE rk <= 10), 0) / t.total END
+         AS top10_share,
+       CASE WHEN t.total <> 0 THEN (SELECT sum(market_value_gc * market_value_gc) FROM r) / (t.total * t.total) END
+         AS hhi
+FROM t
+""")
+
+
+def _trailing_yield_sql() -> str:
+    from costbook.operators.enrich import ENRICH_LEDGER_SQL
+    from costbook.plans.valuation import VALUATION_REPORT_SQL
+
+    return f"""
+WITH r AS ({VALUATION_REPORT_SQL}),
+e AS ({ENRICH_LEDGER_SQL}),
+i AS (SELECT security_name, ticker, currency, sum(income_qc) AS inc FROM e
+      WHERE CAST(date AS DATE) > DATE '2026-12-31' - INTERVAL 365 DAY AND CAST(date AS DATE) <= DATE '2026-12-31'
+      GROUP BY ALL)
+SELECT r.security_name, r.ticker, r.currency, coalesce(i.inc, 0.0) AS income_12m_qc, r.market_value_qc,
+       CASE WHEN r.market_value_qc <> 0 THEN coalesce(i.inc, 0.0) / r.market_value_qc END AS yield_12m
+FROM r LEFT JOIN i USING (security_name, ticker, currency)
+"""
+
+
+# Trailing twelve-month dividend income over market value, per open position.
+TRAILING_DIVIDEND_YIELD_SQL = _trailing_yield_sql()

@@ -51,6 +51,13 @@ CASES = {
     "daily_portfolio_value": (jobs.daily_portfolio_value, performance.DAILY_PORTFOLIO_VALUE_SQL, ["date"]),
     "monthly_time_weighted_return": (jobs.monthly_time_weighted_return,
                                      performance.MONTHLY_TIME_WEIGHTED_RETURN_SQL, ["month"]),
+    "position_concentration": (jobs.position_concentration, reports.POSITION_CONCENTRATION_SQL,
+                               ["valuation_date"]),
+    "trailing_dividend_yield": (jobs.trailing_dividend_yield, reports.TRAILING_DIVIDEND_YIELD_SQL,
+                                ["security_name", "ticker", "currency"]),
+    "rolling_volatility": (jobs.rolling_volatility, prices.ROLLING_VOLATILITY_SQL, ["symbol", "currency", "bar_date"]),
+    "bar_corrections": (jobs.bar_corrections, market_data.BAR_CORRECTIONS_SQL,
+                        ["symbol", "currency", "exchange_name", "instrument_type", "bar_date"]),
     "realised_pnl_by_sale": (jobs.realised_pnl_by_sale, reports.REALISED_PNL_BY_SALE_SQL, ["seq"]),
     "open_lots_fifo": (jobs.open_lots_fifo, cost_basis.OPEN_LOTS_FIFO_SQL, ["buy_seq"]),
     "refresh_securities": (jobs.refresh_securities, market_data.REFRESH_SECURITIES_SQL, ["sec_id"]),
