@@ -453,27 +453,32 @@ WITH du AS (
       source="(SELECT DISTINCT requested_symbol, fetch_range, fetched_at, body FROM chart_payloads)")}) d
   WHERE status = 'ok'),
 x AS (
-  SELECT requested_symbol, fetch_range, fetched_at, r0,
+  -- Meta fields are read before the unnest, so no exploded row carries the body.
+  SELECT requested_symbol, fetch_range, fetched_at,
+         CASE json_extract_string(r0, '$.meta.symbol') WHEN 'SGD=X' THEN 'USD/SGD' WHEN 'HKDSGD=X' THEN 'HKD/SGD'
+              ELSE json_extract_string(r0, '$.meta.symbol') END AS symbol,
+         json_extract_string(r0, '$.meta.currency') AS currency,
+         json_extract_string(r0, '$.meta.exchangeName') AS exchange_name,
+         json_extract_string(r0, '$.meta.instrumentType') AS instrument_type,
+         CAST(json_extract(r0, '$.meta.firstTradeDate') AS BIGINT) AS first_trade_date,
+         CAST(json_extract(r0, '$.meta.gmtoffset') AS INTEGER) AS gmtoffset,
+         json_extract_string(r0, '$.meta.timezone') AS tz_short,
+         json_extract_string(r0, '$.meta.exchangeTimezoneName') AS tz_name,
          CAST(ts AS BIGINT[]) AS t_, CAST(json_extract(q0, '$.open') AS DOUBLE[]) AS o_,
          CAST(json_extract(q0, '$.high') AS DOUBLE[]) AS h_, CAST(json_extract(q0, '$.low') AS DOUBLE[]) AS l_,
          CAST(json_extract(q0, '$.close') AS DOUBLE[]) AS c_, CAST(json_extract(q0, '$.volume') AS BIGINT[]) AS v_
   FROM du),
 b AS (
-  SELECT requested_symbol, fetch_range, fetched_at, r0, t_, o_, h_, l_, c_, v_,
-         CAST(unnest(range(len(t_))) AS INTEGER) AS pos
+  -- Unnests in one select list run in parallel, one row per array position.
+  SELECT requested_symbol, fetch_range, fetched_at, symbol, currency, exchange_name, instrument_type,
+         first_trade_date, gmtoffset, tz_short, tz_name,
+         CAST(unnest(range(len(t_))) AS INTEGER) AS pos, unnest(t_) AS ts, unnest(o_) AS open, unnest(h_) AS high,
+         unnest(l_) AS low, unnest(c_) AS close, unnest(v_) AS volume
   FROM x)
-SELECT requested_symbol, fetch_range, fetched_at, pos,
-       CASE json_extract_string(r0, '$.meta.symbol') WHEN 'SGD=X' THEN 'USD/SGD' WHEN 'HKDSGD=X' THEN 'HKD/SGD'
-            ELSE json_extract_string(r0, '$.meta.symbol') END AS symbol,
-       CAST(timezone('Asia/Singapore', to_timestamp(t_[pos + 1])) AS DATE) AS bar_date,
-       o_[pos + 1] AS open, h_[pos + 1] AS high, l_[pos + 1] AS low, c_[pos + 1] AS close, v_[pos + 1] AS volume,
-       json_extract_string(r0, '$.meta.currency') AS currency,
-       json_extract_string(r0, '$.meta.exchangeName') AS exchange_name,
-       json_extract_string(r0, '$.meta.instrumentType') AS instrument_type,
-       CAST(json_extract(r0, '$.meta.firstTradeDate') AS BIGINT) AS first_trade_date,
-       CAST(json_extract(r0, '$.meta.gmtoffset') AS INTEGER) AS gmtoffset,
-       json_extract_string(r0, '$.meta.timezone') AS tz_short,
-       json_extract_string(r0, '$.meta.exchangeTimezoneName') AS tz_name
+SELECT requested_symbol, fetch_range, fetched_at, pos, symbol,
+       CAST(timezone('Asia/Singapore', to_timestamp(ts)) AS DATE) AS bar_date,
+       open, high, low, close, volume, currency, exchange_name, instrument_type,
+       first_trade_date, gmtoffset, tz_short, tz_name
 FROM b
 """
 

@@ -14,6 +14,8 @@ TABLES = ["trade_ledger", "trade_exports", "chart_payloads", "daily_bars", "secu
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET memory_limit = '8GB'")
+    con.execute("SET preserve_insertion_order = false")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con.execute(sql).df()
