@@ -341,3 +341,28 @@ FROM r LEFT JOIN i USING (security_name, ticker, currency)
 
 # Trailing twelve-month dividend income over market value, per open position.
 TRAILING_DIVIDEND_YIELD_SQL = _trailing_yield_sql()
+
+
+def _fifo_sale_sql() -> str:
+    from costbook.operators.cost_basis import COST_BASIS_FIFO_SQL
+    from costbook.operators.enrich import ENRICH_LEDGER_SQL
+
+    return f"""
+WITH e AS ({ENRICH_LEDGER_SQL}),
+c AS ({COST_BASIS_FIFO_SQL}),
+l AS (
+  SELECT e.seq, e.ticker, e.date, e.type, e.quantity, e.clean_value_qc, e.clean_value_gc, e.fees, e.fees_gc,
+         c.cum_cost_qc AS after_qc, c.cum_cost_gc AS after_gc,
+         coalesce(lag(c.cum_cost_qc) OVER w, 0) AS before_qc, coalesce(lag(c.cum_cost_gc) OVER w, 0) AS before_gc
+  FROM e JOIN c USING (seq) WINDOW w AS (PARTITION BY e.ticker ORDER BY e.date, e.seq))
+SELECT seq, ticker, date, quantity,
+       clean_value_qc - fees AS proceeds_qc, clean_value_gc - fees_gc AS proceeds_gc,
+       before_qc - after_qc AS cost_released_qc, before_gc - after_gc AS cost_released_gc,
+       (clean_value_qc - fees) - (before_qc - after_qc) AS realised_qc,
+       (clean_value_gc - fees_gc) - (before_gc - after_gc) AS realised_gc
+FROM l WHERE type = 'Sell' AND quantity > 0
+"""
+
+
+# Realised profit of every sale with first-in-first-out lot matching.
+REALISED_PNL_BY_SALE_FIFO_SQL = _fifo_sale_sql()

@@ -58,6 +58,7 @@ CASES = {
     "rolling_volatility": (jobs.rolling_volatility, prices.ROLLING_VOLATILITY_SQL, ["symbol", "currency", "bar_date"]),
     "bar_corrections": (jobs.bar_corrections, market_data.BAR_CORRECTIONS_SQL,
                         ["symbol", "currency", "exchange_name", "instrument_type", "bar_date"]),
+    "realised_pnl_by_sale_fifo": (jobs.realised_pnl_by_sale_fifo, reports.REALISED_PNL_BY_SALE_FIFO_SQL, ["seq"]),
     "realised_pnl_by_sale": (jobs.realised_pnl_by_sale, reports.REALISED_PNL_BY_SALE_SQL, ["seq"]),
     "open_lots_fifo": (jobs.open_lots_fifo, cost_basis.OPEN_LOTS_FIFO_SQL, ["buy_seq"]),
     "refresh_securities": (jobs.refresh_securities, market_data.REFRESH_SECURITIES_SQL, ["sec_id"]),
