@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,19 +25,20 @@ def local_session(app: str = "costbook", cores: str = "*", shuffle_partitions: i
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+    """The shared folder for intermediate tables, as `spark.checkpoint.dir` names it.
 
-    Only when the session names none (local runs and tests) is a fresh local folder
-    created and registered.
+    On a cluster it must be set, because executors don't see each other's disks. A local
+    session that names none gets a temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or tempfile.mkdtemp(prefix="costbook-checkpoints-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(path or tempfile.mkdtemp(prefix="costbook-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
