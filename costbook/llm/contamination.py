@@ -3,8 +3,8 @@
 The index holds postings (term, document, position) of training tokens. A test phrase is
 looked up by its two rarest terms: their position lists, each shifted by the term's place in
 the phrase, are intersected, so only places where both terms stand in the right distance are
-left. Each posting also carries its neighbouring words, which then decide whether the whole
-phrase is there or merely most of its words are near. Terms that no phrase looks up are not
+left. Postings of the rarest terms also carry their neighbouring words, which then decide
+whether the whole phrase is there or merely most of its words are near. Terms that no phrase looks up are not
 stored, and phrases with a term that the corpus lacks are dropped at once.
 """
 
@@ -58,40 +58,44 @@ def find_phrases(spark: SparkSession, docs: DataFrame, items: DataFrame) -> Data
     nothing.
     """
     tokens = docs.select("doc_id", words(F.col("text")).alias("words"))
-    distinct = stored(spark, phrases(items).select("terms").distinct(), "phrases")
-    placed = distinct.select("terms", F.posexplode("terms").alias("place", "term"))
+    distinct = phrases(items).select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
+    distinct = stored(spark, distinct, "phrases")
+    placed = distinct.select("phrase", F.size("terms").alias("n_words"), F.posexplode("terms").alias("place", "term"))
     vocabulary = placed.select("term").distinct()
     counts = _in_parts(
         vocabulary, lambda part: tokens.select(F.explode("words").alias("term")).join(part, "term").groupBy("term").count()
     )
-    counts = stored(spark, counts, "term-counts")
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "place", "term"))), 1, 2)
-    found = F.count("count") == F.size("terms")
-    looked_up = stored(
-        spark,
-        placed.join(counts, "term", "left").groupBy("terms").agg(rarest.alias("rarest"), found.alias("found")).where("found")
-        .select("terms", F.size("rarest").alias("needed"), F.inline("rarest")).drop("count"),
-        "lookups",
+    lookups = (
+        placed.join(stored(spark, counts, "term-counts"), "term", "left")
+        .groupBy("phrase").agg(rarest.alias("rarest"), (F.count("count") == F.first("n_words")).alias("found")).where("found")
+        .select("phrase", F.size("rarest").alias("needed"), F.posexplode("rarest").alias("nth", "rare"))
+        .select("phrase", "needed", "nth", "rare.place", "rare.term")
     )
+    lookups = stored(spark, lookups, "lookups")
     first = F.greatest(F.col("position") - PHRASE + 1, F.lit(0))
 
     def postings(part: DataFrame) -> DataFrame:
         rows = tokens.select("doc_id", "words", F.posexplode("words").alias("position", "term")).join(part, "term")
-        return rows.select(
-            "term", "doc_id", "position", first.alias("from"), F.slice("words", first + 1, 2 * PHRASE - 1).alias("around")
-        )
+        around = F.when(F.col("nth") == 0, F.slice("words", first + 1, 2 * PHRASE - 1))
+        return rows.select("term", "doc_id", "position", first.alias("from"), around.alias("around"))
 
-    index = stored(spark, _in_parts(looked_up.select("term").distinct(), postings), "postings")
-    shifted = index.join(looked_up, "term").withColumn("start", F.col("position") - F.col("place")).where("start >= 0")
+    index = stored(spark, _in_parts(lookups.groupBy("term").agg(F.min("nth").alias("nth")), postings), "postings")
+    start = F.col("position") - F.col("place")
     aligned = (
-        shifted.groupBy("doc_id", "start", "terms")
-        .agg(F.count("*").alias("n"), F.first("needed").alias("needed"), F.min(F.struct("from", "around")).alias("near"))
-        .where("n = needed")
+        index.select("term", "doc_id", "position").join(lookups, "term").withColumn("start", start).where("start >= 0")
+        .groupBy("doc_id", "start", "phrase").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+        .where("n = needed").drop("n", "needed")
     )
-    there = F.slice("near.around", F.col("start") - F.col("near.from") + 1, F.size("terms"))
-    return aligned.select(
+    leads = lookups.where("nth = 0").select("phrase", "place", "term").join(distinct, "phrase")
+    near = (
+        aligned.join(leads, "phrase").withColumn("position", F.col("start") + F.col("place"))
+        .join(index.where("around is not null"), ["doc_id", "term", "position"])
+    )
+    there = F.slice("around", F.col("start") - F.col("from") + 1, F.size("terms"))
+    return near.select(
         "doc_id", "start", F.size("terms").alias("n_words"), "terms", (there == F.col("terms")).alias("exact"),
-        F.size(F.array_intersect("terms", "near.around")).alias("n_near"),
+        F.size(F.array_intersect("terms", "around")).alias("n_near"),
     )
 
 
