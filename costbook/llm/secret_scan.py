@@ -31,6 +31,8 @@ KINDS = ("assign", "access", "hex", "random")
 SAMPLE_DOCS = 4_000
 #: Log-likelihood ratio from which a token counts as random.
 MIN_RATIO = 12.0
+#: Weight of the overall character frequencies in each character's followers, in pairs.
+PRIOR_PAIRS = 30.0
 
 _SPANS = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 
@@ -72,7 +74,8 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     """Log-likelihood ratio (random against ordinary) of each character after each other.
 
-    Learns from `sample_docs` documents. A model without samples is uniform.
+    Learns from `sample_docs` documents. After a character that the samples lack, a model falls
+    back to how often each character occurs at all; without samples it is uniform.
     """
     sample = bounded_sample(docs, "doc_id", sample_docs).select(F.coalesce("text", F.lit("")).alias("text"))
     counted = sample.mapInArrow(_count_pairs, "random long, pair long, n long")
@@ -81,9 +84,9 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
         counts[row.random, row.pair] = row.n
     counts = counts.reshape(2, 128, 128)
     used = np.array([bool(WORD.fullmatch(chr(i) * 4)) for i in range(128)])
-    smoothed = (counts + 0.5) * used
-    total = smoothed.sum(2, keepdims=True)
-    chance = np.log(np.where(smoothed > 0, smoothed / total, 1.0))
+    overall = (counts.sum(1, keepdims=True) + 0.5) * used
+    smoothed = counts + PRIOR_PAIRS * overall / overall.sum(2, keepdims=True)
+    chance = np.log(np.where(smoothed > 0, smoothed / smoothed.sum(2, keepdims=True), 1.0))
     return chance[1] - chance[0]
 
 
