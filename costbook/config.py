@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 # Base (reporting) currency; `_gc` columns are in this currency.
 BASE_CURRENCY = "SGD"
@@ -17,10 +18,7 @@ FX_SYMBOL_ALIASES = {"SGD=X": "USD/SGD", "HKDSGD=X": "HKD/SGD"}
 # Quantities within this distance of zero count as zero (closed lots, flat positions).
 EPS = 1e-9
 
-# Default valuation date of every report.
-DEFAULT_AS_OF = dt.date(2026, 12, 31)
-
-# Local zone of bar days and session clock times.
+# Local zone of bar days and session clock times; reports default to its current day.
 MARKET_TZ = "Asia/Singapore"
 
 # Trade types with accounting meaning; matched exactly and case-sensitively.
@@ -32,9 +30,9 @@ COST_METHODS = (AVERAGE, FIFO, LIFO)
 
 
 def as_date(value) -> dt.date:
-    """Accept a date, a datetime or an ISO `yyyy-MM-dd` string."""
+    """Accept a date, a datetime or an ISO `yyyy-MM-dd` string; None is the day of the run."""
     if value is None:
-        return DEFAULT_AS_OF
+        return dt.datetime.now(ZoneInfo(MARKET_TZ)).date()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from costbook.config import BASE_CURRENCY, BUY, FX_SYMBOL_ALIASES, MARKET_TZ, SELL
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Month-first trade time with one- or two-digit month, day and hour.
-MONTH_FIRST_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
-
+MONTH_FIRST_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def col(c) -> Column:
@@ -103,9 +102,3 @@ def parse_month_first_time(c) -> Column:
     clock_ok = (h < 24) & (m < 60) & (sec < 60)
     ts = F.timestamp_add("SECOND", h * 3600 + m * 60 + sec, day.cast("timestamp_ntz"))
     return F.when(F.coalesce(s.rlike(MONTH_FIRST_TIME), F.lit(False)) & clock_ok, ts)
-
-
-def round_money(c, digits: int = 2) -> Column:
-    """Half-up rounding that is stable against binary representation noise."""
-    scale = 10.0**digits
-    return F.floor(col(c) * scale + 0.5 + 1e-4) / scale

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
-from costbook.config import BUY, EPS, SELL
+from costbook.config import AVERAGE, BUY, EPS, SELL
 from costbook.functions.columns import signed_quantity
-from costbook.operators.cost_basis import SCAN_INPUT, CostError
+from costbook.operators.cost_basis import SCAN_INPUT, CostError, cost_scan
 from costbook.session import checkpoint_dir
 
 _MAPS = ["_a_p", "_b_pqc", "_b_pgc", "_a_f", "_b_fqc", "_b_fgc"]
@@ -206,4 +206,13 @@ def average_cost(rated: DataFrame, empty_sell: str = "fail", with_prev: bool = F
         (F.col("_a_p") * F.col("_in_pgc") + F.col("_b_pgc") + F.col("_a_f") * F.col("_in_fgc") + F.col("_b_fgc"))
         .alias("cum_cost_gc"),
     )
-    return out
+    if empty_sell != "skip":
+        return out
+    # Units of a skipped Sell stay in no holding, so later holdings of its ticker aren't sums
+    # of the rows before. These few tickers are read row by row.
+    skips = local.where((F.col("type") == SELL) & (F.col("quantity") > 0) & (F.abs("_q_before") <= EPS))
+    skips = skips.select(F.col("ticker").alias("_skips")).distinct()
+    same = F.col("ticker").eqNullSafe(F.col("_skips"))
+    scanned = cost_scan(rated.join(skips, same, "left_semi"), (AVERAGE,), with_prev, empty_sell)
+    names = {f"{p}cost_{x}_avg": f"{p or 'cum_'}cost_{x}" for p in ("", "prev_") for x in ("qc", "gc")}
+    return out.join(skips, same, "left_anti").unionByName(scanned.withColumnsRenamed(names))

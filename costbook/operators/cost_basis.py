@@ -127,7 +127,7 @@ class LotBook:
             )
         need = q
         taken = []
-        while need > 0 and self.lots:
+        while need > EPS and self.lots:
             lot = self.lots[-1] if self.newest_first else self.lots[0]
             rem, p, f, x = lot[0], lot[1], lot[2], lot[3]
             take = rem if need >= rem else need

@@ -90,6 +90,25 @@ def latest_fx(fx_with_source: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def fx_rate_changes(bars: DataFrame, as_of=None, top: int = 20, pairs=FX_PAIRS) -> DataFrame:
+    """Each pair's stored rates with their move since the bar before; the `top` largest moves
+    of a pair, up or down, are flagged, ties going to the earlier day.
+
+    A move from a rate of 0 is null. The windows see one row per calendar day.
+    """
+    before = Window.partitionBy("pair").orderBy("bar_date")
+    largest = Window.partitionBy("pair").orderBy(F.abs("change").desc_nulls_last(), "bar_date")
+    return (
+        _pair_closes(bars, as_of, pairs)
+        .select(
+            "pair", "bar_date", F.col("close").alias("to_sgd"), F.lag("bar_date").over(before).alias("prev_date"),
+            F.lag("close").over(before).alias("prev_to_sgd"),
+        )
+        .withColumn("change", F.try_divide("to_sgd", "prev_to_sgd") - 1)
+        .withColumn("flagged", F.col("change").isNotNull() & (F.row_number().over(largest) <= top))
+    )
+
+
 def fx_gap_report(ledger: DataFrame, bars: DataFrame, as_of=None, pairs=FX_PAIRS) -> DataFrame:
     """Per pair: spine days, days carried forward, the longest carried run and the last bar day."""
     spine = fx_spine(ledger, as_of, pairs)

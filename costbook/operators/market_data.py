@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from costbook import schemas
-from costbook.config import FX_SYMBOL_ALIASES, MARKET_TZ
+from costbook.config import MARKET_TZ
 from costbook.functions.columns import clock_time, epoch_to_bar_date, fx_symbol_alias
 from costbook.operators.ledger_checks import symbol_universe
 
@@ -21,7 +20,6 @@ PAYLOAD_KEY = ["requested_symbol", "fetch_range", "fetched_at", "body"]
 QUOTE_FIELDS = ["open", "high", "low", "close", "volume"]
 UPSERT_KEY = ["bar_date", "symbol", "currency", "exchangeName", "instrumentType"]
 META_FIELDS = [f.name for f in schemas.BAR_METADATA.fields]
-_BODY_WITH_CORRUPT = StructType(schemas.CHART_BODY.fields + [StructField("_bad", StringType(), True)])
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -30,24 +28,29 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     status is the first failing check: not_json, no_result, no_timestamp, unequal_arrays;
     otherwise ok.
     """
-    # A malformed body (truncated, HTML) fills the corrupt-record field; from_json would
-    # otherwise hand back whatever prefix it parsed.
-    parsed = payloads.withColumn(
-        "_j", F.from_json("body", _BODY_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"})
-    )
+    # from_json alone would take a valid prefix for the whole body, and single quotes for
+    # double ones. So the body also has to be just one element of a strictly parsed array,
+    # with a 7 behind it that an early closing bracket would cut off.
+    strict = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",7]")))
+    one_document = F.coalesce(F.try_variant_get(strict, "$[1]", "int") == 7, F.lit(False)) & F.try_variant_get(
+        strict, "$[2]", "string"
+    ).isNull()
+    parsed = payloads.withColumn("_j", F.from_json("body", schemas.CHART_BODY)).withColumn("_one", one_document)
     r = F.get(F.col("_j.chart.result"), 0)
-    staged = parsed.withColumn("_r", r).withColumn("_q", F.get(F.col("_r.indicators.quote"), 0))
+    quote = F.get(F.col("_r.indicators.quote"), 0)
+    volume = F.transform(quote["volume"], lambda x: x.try_cast("long"))
+    staged = parsed.withColumn("_r", r).withColumn("_q", F.when(quote.isNotNull(), quote.withField("volume", volume)))
     ts_len = F.size(F.col("_r.timestamp"))
     lacks = F.greatest(*[F.col(f"_q.{c}").isNull() for c in QUOTE_FIELDS])
     unequal = F.greatest(*[F.size(F.col(f"_q.{c}")) != ts_len for c in QUOTE_FIELDS])
     status = (
-        F.when(F.col("_j").isNull() | F.col("_j._bad").isNotNull(), F.lit("not_json"))
+        F.when(~F.col("_one"), F.lit("not_json"))
         .when(F.coalesce(F.size(F.col("_j.chart.result")), F.lit(-1)) <= 0, F.lit("no_result"))
         .when(F.col("_r.timestamp").isNull() | (ts_len == 0), F.lit("no_timestamp"))
         .when(F.col("_q").isNull() | lacks | unequal, F.lit("unequal_arrays"))
         .otherwise(F.lit("ok"))
     )
-    return staged.withColumn("status", status).drop("_j")
+    return staged.withColumn("status", status).drop("_j", "_one")
 
 
 def chart_decode(payloads: DataFrame) -> DataFrame:
@@ -248,7 +251,8 @@ def refresh_securities(ledger: DataFrame, payloads: DataFrame, current: DataFram
                        legacy_hours: bool = False) -> DataFrame:
     """The new securities snapshot from the latest usable payload of every universe symbol.
 
-    Known sec_ids keep their (smallest) key; new ones get the old maximum plus their rank
+    `current` holds every key given so far, also those of symbols that the last snapshot
+    lacks. Known sec_ids keep their (smallest) key; new ones get the old maximum plus their rank
     in code-point order. Only the new symbols are ranked, one small window.
     """
     universe = symbol_universe(ledger)
@@ -310,7 +314,7 @@ def bar_corrections(payloads: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
         F.max_by(F.when(has_close, F.col("close")), F.when(has_close, order)).alias("final_close"),
     )
     return per.where(F.col("n_closes") >= 2).withColumn(
-        "rel_change", (F.col("final_close") - F.col("first_close")) / F.col("first_close")
+        "rel_change", F.try_divide(F.col("final_close") - F.col("first_close"), F.col("first_close"))
     )
 
 
@@ -397,9 +401,6 @@ def bar_symbol(sec_id_col) -> F.Column:
     return fx_symbol_alias(sec_id_col)
 
 
-FX_RAW_SYMBOLS = list(FX_SYMBOL_ALIASES)
-
-
 # Reference SQL (DuckDB) for payload decoding and bar loads.
 
 # Every payload of {source} with its first result, first quote and decode status.

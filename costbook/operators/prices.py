@@ -50,7 +50,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return closes.select(
         "symbol", "currency", "bar_date", "close",
         F.lag("bar_date").over(w).alias("prev_date"),
-        (F.col("close") / F.lag("close").over(w) - 1).alias("ret"),
+        (F.try_divide("close", F.lag("close").over(w)) - 1).alias("ret"),
     )
 
 

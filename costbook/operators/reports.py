@@ -204,6 +204,19 @@ def realised_pnl_by_sale(enriched_prev: DataFrame, method_suffix: str = "avg") -
     return out.select(*cols, *order)
 
 
+def position_history(enriched: DataFrame) -> DataFrame:
+    """Every position after each day with one of its rows: quantity and cash flows so far, and
+    the cost on its last row. Rows are first summed per day, so a window sees one row per day."""
+    sums = {"quantity": "quantity_signed", "cashflow_qc": "cashflow_qc", "cashflow_gc": "cashflow_gc"}
+    daily = enriched.groupBy(*POSITION_KEY, F.to_date("date").alias("day")).agg(
+        *[F.sum(c).alias(name) for name, c in sums.items()],
+        F.max_by(F.struct("cum_cost_qc", "cum_cost_gc"), F.struct("date", "seq")).alias("cost"),
+    )
+    run = Window.partitionBy(*POSITION_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = [F.sum(name).over(run).alias(name) for name in sums]
+    return daily.select(*POSITION_KEY, "day", so_far[0], "cost.cum_cost_qc", "cost.cum_cost_gc", *so_far[1:])
+
+
 # Reference SQL (DuckDB, as_of 2026-12-31) for the reports, over the valuation SQL.
 
 def _over_enriched(body: str) -> str:

@@ -314,22 +314,22 @@ def trailing_dividend_yield(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 def income_by_month(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Dividend income per month and currency."""
-    return rp.income_by_month(_valuation(spark, tables_dir, as_of).enriched())
+    return rp.income_by_month(_valuation(spark, tables_dir, as_of).valued())
 
 
 def fees_by_year(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Fees per calendar year and trade currency."""
-    return rp.fees_by_year(_valuation(spark, tables_dir, as_of).enriched())
+    return rp.fees_by_year(_valuation(spark, tables_dir, as_of).valued())
 
 
 def cash_flow_calendar(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Monthly money in and out of the portfolio in SGD."""
-    return rp.cash_flow_calendar(_valuation(spark, tables_dir, as_of).enriched())
+    return rp.cash_flow_calendar(_valuation(spark, tables_dir, as_of).valued())
 
 
 def trade_value_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Approximate trade-size quantiles in SGD per trade currency."""
-    return rp.trade_value_quantiles(_valuation(spark, tables_dir, as_of).enriched())
+    return rp.trade_value_quantiles(_valuation(spark, tables_dir, as_of).valued())
 
 
 def realised_pnl_by_year(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -359,6 +359,27 @@ def holding_period_fifo(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return cb.sale_matches(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
 
 
+def realised_pnl_by_sale_lifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Realised profit of every sale with last-in-first-out lot matching."""
+    enriched = _valuation(spark, tables_dir, as_of).enriched_multi((LIFO,), with_prev=True)
+    return rp.realised_pnl_by_sale(enriched, "lifo")
+
+
+def holding_period_lifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How long the units of every sale were held, last-in-first-out."""
+    return cb.sale_matches(_valuation(spark, tables_dir, as_of).rated(strict=False), LIFO)
+
+
+def position_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Quantity, cost and cash flow of every position after each day with a trade."""
+    return rp.position_history(_valuation(spark, tables_dir, as_of).enriched())
+
+
+def fx_rate_changes(spark: SparkSession, tables_dir: str, as_of=None, top: int = 20) -> DataFrame:
+    """Moves of the stored SGD rates from bar to bar, with each pair's `top` largest flagged."""
+    return fxo.fx_rate_changes(load_tables(spark, tables_dir).bars, as_of, top)
+
+
 def open_lots_fifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Purchase lots still open under first-in-first-out matching."""
     return cb.open_lots(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
@@ -379,13 +400,13 @@ def monthly_time_weighted_return(spark: SparkSession, tables_dir: str, as_of=Non
     """Monthly time-weighted return of the portfolio in SGD."""
     v = _valuation(spark, tables_dir, as_of)
     values = pf.daily_portfolio_value(v.ledger, v.bars, v.fx().drop("source_bar_date"), v.day)
-    return pf.monthly_time_weighted_return(values, v.enriched())
+    return pf.monthly_time_weighted_return(values, v.valued())
 
 
 def money_weighted_return(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Annualised internal rate of return of each position in SGD."""
     v = _valuation(spark, tables_dir, as_of)
-    return pf.money_weighted_return(v.positions(), v.enriched(), v.day)
+    return pf.money_weighted_return(v.positions(), v.valued(), v.day)
 
 
 def month_end_positions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -394,7 +415,7 @@ def month_end_positions(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return pf.month_end_positions(v.enriched(), v.bars, v.fx().drop("source_bar_date"), v.day)
 
 
-def historical_var(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def historical_var(spark: SparkSession, tables_dir: str, as_of=None, lookback_days: int | None = None) -> DataFrame:
     """One-day historical value at risk of the open portfolio in SGD."""
     v = _valuation(spark, tables_dir, as_of)
-    return pf.historical_var(v.report(), v.bars, v.fx().drop("source_bar_date"), v.day)
+    return pf.historical_var(v.report(), v.bars, v.fx().drop("source_bar_date"), v.day, lookback_days)

@@ -24,11 +24,11 @@ from costbook.sources.store import TableStore
 def market_data_feed(store: TableStore, payloads: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Refresh securities and bars from landed payloads; per-security bar counts before and after."""
     ledger = store.ledger()
-    current_sec, current_bars = store.securities(), store.bars()
-    store.write_snapshot("securities", md.refresh_securities(ledger, payloads, current_sec, tz))
+    current_bars = store.bars()
+    store.write_securities(md.refresh_securities(ledger, payloads, store.security_keys(), tz))
     store.write_snapshot("payload_rejects", md.payload_rejects(payloads))
     store.write_snapshot("security_rejects", md.security_rejects(ledger, payloads))
-    store.write_snapshot("daily_bars", md.refresh_bars_incremental(current_bars, payloads, ledger, tz))
+    store.write_bars(md.refresh_bars_incremental(current_bars, payloads, ledger, tz))
     new_sec, new_bars = store.securities(), store.bars()
     before = current_bars.groupBy(F.col("metadata.symbol").alias("_s")).agg(F.count("*").alias("bars_before"))
     after = new_bars.groupBy(F.col("metadata.symbol").alias("_s")).agg(F.count("*").alias("bars_after"))

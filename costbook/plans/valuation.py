@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from costbook.config import AVERAGE, as_date
-from costbook.operators.enrich import ENRICH_LEDGER_SQL, enrich_ledger, enrich_with_costs
+from costbook.operators.enrich import ENRICH_LEDGER_SQL, enrich_ledger, enrich_with_costs, trade_values
 from costbook.operators.fx import daily_fx, latest_fx, require_rates, trade_fx_asof
 from costbook.operators.positions import open_positions, position_rollup, value_positions
 from costbook.operators.prices import LATEST_PRICES_SQL, latest_prices
@@ -43,6 +43,10 @@ class Valuation:
         rated = trade_fx_asof(self.ledger, self.fx().drop("source_bar_date"), self.day)
         return require_rates(rated) if strict else rated
 
+    def valued(self) -> DataFrame:
+        """The rated ledger with its trade values and cash flows, without cost."""
+        return trade_values(self.rated())
+
     def enriched(self, method: str = AVERAGE) -> DataFrame:
         if method not in self._built:
             self._built[method] = enrich_ledger(self.rated(), method, self.empty_sell)

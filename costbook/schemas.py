@@ -135,7 +135,7 @@ CHART_BODY = _struct(
                                             ("high", ArrayType(DoubleType())),
                                             ("low", ArrayType(DoubleType())),
                                             ("close", ArrayType(DoubleType())),
-                                            ("volume", ArrayType(LongType())),
+                                            ("volume", ArrayType(DoubleType())),
                                         )
                                     ),
                                 ),
@@ -147,5 +147,3 @@ CHART_BODY = _struct(
         ),
     ),
 )
-
-DAILY_FX = _struct(("date", DateType()), ("price_currency", StringType()), ("to_sgd", DoubleType()))

@@ -100,6 +100,31 @@ class TableStore:
     def securities(self) -> DataFrame:
         return self.read_snapshot("securities", schemas.SECURITIES)
 
+    def security_keys(self) -> DataFrame:
+        """Every security key given so far, also of symbols that the newest snapshot lacks."""
+        current = self.securities().select("sec_id", "sec_ik")
+        fs, path = self._fs(self.path("security_keys"))
+        if not fs.exists(path):
+            return current
+        return current.unionByName(self.spark.read.schema(current.schema).parquet(self.path("security_keys"))).distinct()
+
+    def write_securities(self, snapshot: DataFrame) -> str:
+        """Write a new snapshot; the keys that it no longer holds stay in the key table."""
+        kept = self.securities().select("sec_id", "sec_ik").join(snapshot.select("sec_id"), "sec_id", "left_anti")
+        kept.write.mode("append").parquet(self.path("security_keys"))
+        return self.write_snapshot("securities", snapshot)
+
+    def write_bars(self, bars: DataFrame) -> str:
+        """Write a new snapshot in the order of symbols and days, so that filters on them skip files."""
+        return self.write_snapshot("daily_bars", bars.orderBy("metadata.symbol", "bar_date"))
+
+    def read_all(self, name: str) -> DataFrame:
+        """The distinct rows of all committed snapshots, such as the rejects of every batch."""
+        paths = [f"{self.path(name)}/version={v}" for v in self.versions(name)]
+        if not paths:
+            raise FileNotFoundError(f"no committed snapshot of {name!r} under {self.root}")
+        return self.spark.read.parquet(*paths).distinct()
+
     def bars(self) -> DataFrame:
         return self.read_snapshot("daily_bars", schemas.BARS)
 
@@ -109,7 +134,7 @@ class TableStore:
         """Start a store from existing tables (a one-off migration of the stored state)."""
         self.append_ledger(ledger)
         self.write_snapshot("securities", securities)
-        self.write_snapshot("daily_bars", bars)
+        self.write_bars(bars)
         return self
 
 

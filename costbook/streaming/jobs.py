@@ -117,12 +117,12 @@ def _bars_batch(store: TableStore, batch: DataFrame, tz: str, after=None) -> Non
         store.write_snapshot("payload_log", batch.select(*md.PAYLOAD_KEY))
         store.write_snapshot("payload_rejects", md.payload_rejects(batch))
         incoming = md.payload_bars(md.applied_daily_payloads(batch, ledger), tz)
-        store.write_snapshot("daily_bars", upsert_versioned(versioned_bars(store), incoming))
+        store.write_bars(upsert_versioned(versioned_bars(store), incoming))
         # The dimension is a snapshot of the latest usable payload of every symbol landed
         # so far, not only of this batch's symbols.
         logged = [f"{store.path('payload_log')}/version={v}" for v in store.versions("payload_log")]
         all_payloads = store.spark.read.schema(schemas.PAYLOADS).parquet(*logged)
-        store.write_snapshot("securities", md.refresh_securities(ledger, all_payloads, store.securities(), tz))
+        store.write_securities(md.refresh_securities(ledger, all_payloads, store.security_keys(), tz))
         if after is not None:
             after(store)
     finally:

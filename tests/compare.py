@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 import duckdb
 import numpy as np
@@ -11,6 +12,12 @@ import pandas as pd
 TABLES = ["trade_ledger", "trade_exports", "chart_payloads", "daily_bars", "securities"]
 
 
+def at_reference_day(job, spark, tables_dir: str):
+    """Run a job at the valuation day of the reference SQL, if it takes one."""
+    dated = "as_of" in inspect.signature(job).parameters
+    return job(spark, tables_dir, as_of="2026-12-31") if dated else job(spark, tables_dir)
+
+
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,7 +8,7 @@ from costbook.operators import (
     cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, performance, prices, reports,
 )
 from costbook.plans import jobs, valuation
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, at_reference_day, duck
 
 CASES = {
     "daily_fx": (jobs.daily_fx, fx.DAILY_FX_SQL, ["date", "price_currency"]),
@@ -87,7 +87,7 @@ def _folders(data_dir):
 def test_matches_reference_sql(spark, data_dir, name):
     job, sql, key = CASES[name]
     for folder in _folders(data_dir):
-        got = job(spark, folder).toPandas()
+        got = at_reference_day(job, spark, folder).toPandas()
         want = duck(folder, sql)
         assert_same(got, want, key)
 
