@@ -68,7 +68,10 @@ class PieceCounter(dict):
         return number
 
 
-_counter = cache(PieceCounter)
+@cache
+def _counter(pieces: bytes) -> PieceCounter:
+    """One counter for each Python worker."""
+    return PieceCounter(pieces)
 
 
 def read_pieces(tokenizer_dir: str | None = None) -> bytes:

@@ -1,6 +1,9 @@
+import os
 import random
 
-from costbook.llm.token_counts import SPACE, PieceCounter
+import pytest
+
+from costbook.llm.token_counts import SPACE, PieceCounter, count_tokens, read_pieces
 
 PIECES = {SPACE: -3.0, "a": -2.0, "b": -2.5, SPACE + "a": -3.5, "ab": -3.0, "ba": -4.5, "aba": -5.0, "bb": -5.0, SPACE + "ab": -6.0}
 
@@ -29,3 +32,13 @@ def test_unknown_characters_count_as_bytes():
     counter = PieceCounter("\n".join(f"{score} {piece}" for piece, score in PIECES.items()).encode())
     assert counter["é"] == 1 + 2
     assert counter["aéa"] == 1 + 2 + 1
+
+
+def test_whole_texts(spark, documents):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    texts = ["the house stands", None, "", "naïve  日本 words", "word " * 20_000]
+    counter = PieceCounter(read_pieces())
+    expected = {i: sum(counter.count(SPACE + x) for x in (text or "").split(" ")) if text else 0 for i, text in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in count_tokens(spark, documents(texts)).collect()} == expected
+    assert count_tokens(spark, documents([])).count() == 0
