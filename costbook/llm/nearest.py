@@ -3,8 +3,10 @@
 Every vector is hashed by many single random projections, each kept as a sorted array. A query
 opens a window around its own projection in each array, and all windows grow together (virtual
 rehashing: a wider bucket without a new table) until enough vectors lie inside a large share
-of the windows. Only those are compared exactly. For inner products, vectors get one more
-coordinate that brings them all to the same length, so the nearest has the largest product.
+of the windows. Only those are compared exactly. As the windows are wide, it is cheaper to count
+how many of them a vector misses. The projections are orthogonal, so together they keep nearly
+all of the distance. For inner products, vectors get one more coordinate that brings them all to
+the same length, so the nearest has the largest product.
 
 Vectors and queries are dealt into blocks, and every block of queries meets every block of
 vectors in a task of its own; only the best of each task go on.
@@ -17,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 80
+PROJECTIONS = 64
 #: Share of the windows that a vector must lie in to be compared.
-COLLISIONS = 0.85
-GROWTH = 1.15
+COLLISIONS = 0.95
+#: Share of a block that the first windows hold on average, and how much wider each next one is.
+FIRST_SHARE, GROWTH = 0.9, 1.08
 #: Vectors to compare for each query: this share of a block, but at least so many.
-COMPARED, AT_LEAST = 0.15, 200
-VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 8_000, 1_000
+COMPARED, AT_LEAST = 0.08, 200
+VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 8_000, 4_000
 
 
 def usable(vector: Column) -> Column:
@@ -32,37 +35,75 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, length: float, k: int):
+def _directions(dims: int) -> np.ndarray:
+    """PROJECTIONS random directions (dims, PROJECTIONS), orthogonal in groups of `dims`."""
+    rng = np.random.default_rng(dims)
+    turns = [np.linalg.qr(rng.normal(size=(dims, dims)))[0] for _ in range(-(-PROJECTIONS // dims))]
+    return np.column_stack(turns)[:, :PROJECTIONS] * np.sqrt(dims)
+
+
+def _unit(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors at length 1, and their lengths as a share of the longest."""
+    peak = np.abs(vectors).max(1, keepdims=True)
+    scaled = vectors / peak
+    norms = np.linalg.norm(scaled, axis=1, keepdims=True)
+    return scaled / norms, norms * (peak / peak.max()) / (norms * (peak / peak.max())).max()
+
+
+def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the k best vectors, ties to the smaller id."""
+    if len(ids) > k:
+        rough = vectors @ query
+        least = np.partition(rough, -k)[-k]
+        close = rough >= least - 1e-9 * np.abs(rough).max()
+        vectors, ids = vectors[close], ids[close]
+    scores = (vectors * query).sum(1)
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
+
+
+def _search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
     """The k best of one block for each query: lists of (query, vector, score)."""
-    norms = np.linalg.norm(vectors, axis=1)
-    rng = np.random.default_rng(vectors.shape[1])
-    directions = rng.normal(size=(vectors.shape[1] + 1, PROJECTIONS))
-    lifted = np.column_stack((vectors, np.sqrt(np.maximum(0, length**2 - norms**2))))
-    projected = (lifted @ directions).T / length
+    n, directions = len(ids), _directions(vectors.shape[1] + 1)
+    unit, lengths = _unit(vectors)
+    projected = (np.column_stack((unit * lengths, np.sqrt(np.maximum(0, 1 - lengths**2)))) @ directions).T
+    centres = (_unit(queries)[0] @ directions[:-1]).T
     order = np.argsort(projected, axis=1)
     arrays = np.take_along_axis(projected, order, axis=1)
-    centres = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ directions[:-1]
-    wanted = min(len(ids), max(AT_LEAST, k + 1, int(COMPARED * len(ids))))
-    found = []
-    for query, query_id, centre in zip(queries, query_ids, centres, strict=True):
-        counts = np.zeros(len(ids), np.int16)
-        low = high = np.array([a.searchsorted(c) for a, c in zip(arrays, centre, strict=True)])
-        width = 1.2
-        while True:
-            wider_low = np.array([a.searchsorted(c) for a, c in zip(arrays, centre - width, strict=True)])
-            wider_high = np.array([a.searchsorted(c, "right") for a, c in zip(arrays, centre + width, strict=True)])
-            for row, a, b, c, d in zip(order, wider_low.tolist(), low.tolist(), high.tolist(), wider_high.tolist(), strict=True):
-                counts[row[a:b]] += 1
-                counts[row[c:d]] += 1
-            low, high = wider_low, wider_high
-            near = np.flatnonzero(counts >= COLLISIONS * PROJECTIONS)
-            if len(near) >= wanted:
-                break
-            width *= GROWTH
-        near = near[ids[near] != query_id]
-        scores = (vectors[near] * query).sum(1)
-        best = np.lexsort((ids[near], -scores))[:k]
-        found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
+    # Twice in a row, each array has what lies above and below a window in one piece.
+    around = np.hstack((order, order))
+
+    some = np.linspace(0, n - 1, min(n, 64)).astype(int)
+    width = max(np.quantile(np.abs(projected[:, some, None] - centres[:, None, :64]), FIRST_SHARE), 1e-6)
+    wanted, allowed = min(n, max(AT_LEAST, k + 1, int(COMPARED * n))), int((1 - COLLISIONS) * PROJECTIONS)
+    missed = np.zeros((len(queries), n), np.uint8)
+    low, high = np.full((2, len(queries), PROJECTIONS), n)
+    open_, found, first = np.arange(len(queries)), [], True
+    while len(open_):
+        pairs = list(zip(arrays, centres[:, open_], strict=True))
+        wider_low = np.array([a.searchsorted(c - width) for a, c in pairs]).T
+        wider_high = np.array([a.searchsorted(c + width, "right") for a, c in pairs]).T
+        still = []
+        for i, query in enumerate(open_.tolist()):
+            bounds = (wider_low[i] + n).tolist(), wider_high[i].tolist()
+            if first:
+                parts = [row[b:a] for row, a, b in zip(around, *bounds, strict=True)]
+                missed[query] = np.bincount(np.concatenate(parts), minlength=n)
+            else:
+                before = (low[query] + n).tolist(), high[query].tolist()
+                parts = [row[a:b] for row, a, b in zip(around, bounds[0], before[0], strict=True)]
+                parts += [row[a:b] for row, a, b in zip(around, before[1], bounds[1], strict=True)]
+                missed[query] -= np.bincount(np.concatenate(parts), minlength=n).astype(np.uint8)
+            near = np.flatnonzero(missed[query] <= allowed)
+            if len(near) < wanted:
+                still.append(i)
+                continue
+            near = near[ids[near] != query_ids[query]]
+            best, scores = _best(vectors[near], ids[near], queries[query], k)
+            found.append((np.full(len(best), query_ids[query]), best, scores))
+        low[open_], high[open_] = wider_low, wider_high
+        open_, first = open_[still], False
+        width *= GROWTH
     return found
 
 
@@ -75,13 +116,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     of components are compared. With fewer than k candidates, all are returned.
     """
     def ready(df: DataFrame) -> DataFrame:
-        return df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(usable(F.col("vector")))
+        return df.select("vec_id", F.col("embedding").alias("vector")).where(usable(F.col("vector")))
 
     rows, asked = ready(vectors), ready(queries)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    n_rows, length = rows.agg(F.count("*"), F.max(norm)).first()
-    length = float(length or 1.0)
-    row_blocks = max(1, -(-n_rows // VECTORS_PER_BLOCK))
+    row_blocks = max(1, -(-rows.count() // VECTORS_PER_BLOCK))
     query_blocks = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int, is_query: bool) -> DataFrame:
@@ -93,11 +131,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         )
 
     def search(table: pa.Table) -> pa.Table:
-        matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        table = table.sort_by("vec_id")
+        matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).astype(np.float64)
         ids, is_query = table["vec_id"].to_numpy(), table["is_query"].to_numpy()
         found = []
         if is_query.any() and not is_query.all():
-            found = _search(matrix[~is_query], ids[~is_query], matrix[is_query], ids[is_query], length, k)
+            found = _search(matrix[~is_query], ids[~is_query], matrix[is_query], ids[is_query], k)
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["query_id", "vec_id", "score"])

@@ -44,3 +44,14 @@ def test_recall(spark):
     vectors = spark.createDataFrame(rows, SCHEMA)
     got, right = found(vectors, vectors.where("vec_id % 100 = 0"), 20), expected(rows, range(0, 4000, 100), 20)
     assert np.mean([len(set(got[q]) & set(right[q])) / 20 for q in right]) == pytest.approx(1, abs=0.1)
+
+
+def test_lengths_far_apart_and_copies_of_the_query(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(900, 6)) * 10.0 ** rng.integers(-3, 3, 900)[:, None]
+    matrix[300:600] = matrix[0]
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    got, right = found(vectors, vectors.where("vec_id % 20 = 0"), 20), expected(list(enumerate(matrix.tolist())), range(0, 900, 20), 20)
+    assert np.mean([len(set(got[q]) & set(right[q])) / 20 for q in right]) >= 0.9
+    same = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(50)], SCHEMA)
+    assert found(same, same.where("vec_id = 7"), 5) == {7: [0, 1, 2, 3, 4]}
