@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costbook.config import DIV, EPS, FX_SYMBOL_ALIASES, end_of_day
+from costbook.config import BUY, DIV, EPS, FX_SYMBOL_ALIASES, SELL, end_of_day
 from costbook.functions.columns import signed_quantity
 from costbook.operators.ledger_sync import TRADE_KEY
+from costbook.operators.prices import DAILY_RETURNS_SQL, daily_closes
 from costbook.operators.running import blocked_running, seq_block, trade_day
 
 
@@ -26,6 +27,25 @@ def repeated_trade_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
+def trade_price_check(ledger: DataFrame, bars: DataFrame, max_age_days: int = 7) -> DataFrame:
+    """Every Buy and Sell with the market close of its day and how far its price is off.
+
+    The close may be up to `max_age_days` old; without one, reference and deviation are null.
+    Each close is repeated for the days on which it is the latest, so that trades find theirs by
+    an equality join, which spreads a much-traded ticker over its days.
+    """
+    series = Window.partitionBy("symbol", "currency").orderBy("bar_date")
+    last_day = F.least(F.date_add("bar_date", max_age_days), F.date_sub(F.lead("bar_date").over(series), 1))
+    closes = daily_closes(bars).withColumn("last_day", last_day).select(
+        F.col("symbol").alias("ticker"), "currency", F.explode(F.sequence("bar_date", "last_day")).alias("day"),
+        F.col("bar_date").alias("ref_date"), F.col("close").alias("ref_close"),
+    )
+    trades = ledger.where(F.col("type").isin(BUY, SELL) & (F.col("quantity") > 0)).withColumn("day", F.to_date("date"))
+    return trades.join(closes, ["ticker", "currency", "day"], "left").select(
+        "seq", "ticker", "date", "price", "ref_date", "ref_close", (F.try_divide("price", "ref_close") - 1).alias("deviation")
+    )
+
+
 def backdated_trades(ledger: DataFrame) -> DataFrame:
     """Rows dated before a row of the same ticker that arrived earlier (smaller seq)."""
     with_prior = blocked_running(
@@ -203,3 +223,14 @@ SELECT ticker, ledger_currencies, bar_currencies FROM j
 WHERE len(ledger_currencies) > 1
    OR (len(bar_currencies) > 0 AND len(list_filter(ledger_currencies, lambda c: NOT list_contains(bar_currencies, c))) > 0)
 """
+
+# Trades against the latest close of the week before.
+TRADE_PRICE_CHECK_SQL = f"""
+WITH t AS (SELECT *, CAST(date AS DATE) AS day FROM trade_ledger WHERE type IN ('Buy', 'Sell') AND quantity > 0),
+c AS (SELECT symbol, currency, bar_date, close FROM ({DAILY_RETURNS_SQL}) r)
+SELECT t.seq, t.ticker, t.date, t.price, c.bar_date AS ref_date, c.close AS ref_close,
+       CASE WHEN c.close <> 0 THEN t.price / c.close - 1 END AS deviation
+FROM t LEFT JOIN c ON c.symbol = t.ticker AND c.currency = t.currency AND c.bar_date = (
+  SELECT max(x.bar_date) FROM c x
+  WHERE x.symbol = t.ticker AND x.currency = t.currency AND x.bar_date BETWEEN t.day - 7 AND t.day)
+"""

@@ -143,8 +143,13 @@ def sync_ledger(exports: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def ledger_load_audit(exports: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per export file: lines read, blank, invalid, valid, added and already known."""
+    return load_counts(exports, _added_lines(exports, ledger))
+
+
+def load_counts(exports: DataFrame, added: DataFrame) -> DataFrame:
+    """The load audit of `exports`, given the rows that a sync of them adds."""
     classified = classify_exports(exports)
-    added = _added_lines(exports, ledger).groupBy("export_file").agg(F.count("*").alias("added_lines"))
+    added = added.groupBy("export_file").agg(F.count("*").alias("added_lines"))
     per_file = classified.groupBy("export_file").agg(
         F.min("exported_at").alias("exported_at"),
         F.count("*").alias("lines"),

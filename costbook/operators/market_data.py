@@ -164,6 +164,13 @@ def refresh_bars_incremental(bars: DataFrame, payloads: DataFrame, ledger: DataF
     return upsert_bars(bars, incoming)
 
 
+def reload_scope(securities: DataFrame, symbols=()) -> DataFrame:
+    """The distinct symbols of a full reload: `symbols` or, when empty, every securities sec_id."""
+    if symbols:
+        return securities.sparkSession.createDataFrame([(s,) for s in set(symbols)], "symbol string")
+    return securities.select(F.col("sec_id").alias("symbol")).distinct()
+
+
 def refresh_bars_full(
     bars: DataFrame, payloads: DataFrame, securities: DataFrame, symbols=(), tz: str = MARKET_TZ
 ) -> DataFrame:
@@ -172,11 +179,7 @@ def refresh_bars_full(
     Scope is `symbols` or, when empty, every securities `sec_id`. Symbols without such a
     payload, and symbols outside the scope, keep their stored rows exactly.
     """
-    spark = bars.sparkSession
-    if symbols:
-        scope = spark.createDataFrame([(s,) for s in symbols], "symbol string")
-    else:
-        scope = securities.select(F.col("sec_id").alias("symbol")).distinct()
+    scope = reload_scope(securities, symbols)
     p = payloads.where(F.col("fetch_range") == "30y")
     p = p.join(scope, p["requested_symbol"] == scope["symbol"], "left_semi")
     usable = usable_payloads(p)
@@ -269,6 +272,34 @@ def refresh_securities(ledger: DataFrame, payloads: DataFrame, current: DataFram
     return known.unionByName(fresh).withColumn("cur_ind", F.lit(1)).select(*schemas.SECURITIES_COLUMNS)
 
 
+def securities_history(payloads: DataFrame) -> DataFrame:
+    """Every version of a security's attributes, with the time from and until which it held.
+
+    A version starts with the security's first usable payload and wherever currency, instrument
+    type, exchange or its time zone differ from the payload before (nulls are equal). The last
+    version is current and has no end. Payloads fetched at the same moment are taken in the order of
+    their text.
+    """
+    meta = F.col("_r.meta")
+    fields = {"currency": "currency", "instrument_type": "instrumentType", "exchange_name": "exchangeName",
+              "exchange_timezone_name": "exchangeTimezoneName"}
+    seen = decode_payloads(payloads).where("status = 'ok'").select(
+        meta["symbol"].alias("sec_id"), *PAYLOAD_KEY,
+        F.struct(*[meta[source].alias(name) for name, source in fields.items()]).alias("state"),
+    )
+    in_order = Window.partitionBy("sec_id").orderBy("fetched_at", "fetch_range", "requested_symbol", "body")
+    by_time = Window.partitionBy("sec_id").orderBy("nth")
+    starts = (
+        seen.withColumn("nth", F.row_number().over(in_order)).withColumn("before", F.lag("state").over(in_order))
+        .where((F.col("nth") == 1) | ~F.col("state").eqNullSafe(F.col("before")))
+    )
+    ends = F.lead("fetched_at").over(by_time)
+    return starts.select(
+        "sec_id", F.row_number().over(by_time).alias("version"), F.col("fetched_at").alias("valid_from"), ends.alias("valid_to"),
+        "state.*", F.lead("nth").over(by_time).isNull().cast("int").alias("cur_ind"),
+    )
+
+
 def security_rejects(ledger: DataFrame, payloads: DataFrame) -> DataFrame:
     """Universe symbols without any usable payload, so they drop out of the dimension."""
     universe = symbol_universe(ledger)

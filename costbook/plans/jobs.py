@@ -419,3 +419,23 @@ def historical_var(spark: SparkSession, tables_dir: str, as_of=None, lookback_da
     """One-day historical value at risk of the open portfolio in SGD."""
     v = _valuation(spark, tables_dir, as_of)
     return pf.historical_var(v.report(), v.bars, v.fx().drop("source_bar_date"), v.day, lookback_days)
+
+
+def benchmark_comparison(
+    spark: SparkSession, tables_dir: str, as_of=None, benchmark: str = "VXTR", benchmark_currency: str = "USD"
+) -> DataFrame:
+    """Each position's profit against the same cash flows put into an index fund."""
+    v = _valuation(spark, tables_dir, as_of)
+    benchmark_gc = pf.benchmark_prices(v.bars, v.fx(), v.day, benchmark, benchmark_currency)
+    return pf.benchmark_comparison(v.valued(), v.prices(), v.fx_today(), benchmark_gc, v.day)
+
+
+def trade_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade's price against the market close of its day."""
+    t = load_tables(spark, tables_dir)
+    return lc.trade_price_check(t.ledger, t.bars)
+
+
+def securities_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of every security's attributes with their periods."""
+    return md.securities_history(load_tables(spark, tables_dir).payloads)

@@ -44,11 +44,36 @@ def market_data_feed(store: TableStore, payloads: DataFrame, tz: str = MARKET_TZ
     )
 
 
+def full_history_reload(store: TableStore, payloads: DataFrame, symbols=(), tz: str = MARKET_TZ) -> DataFrame:
+    """Replace stored bars by full-history payloads; row counts before and after per symbol.
+
+    Scope and rules are those of `refresh_bars_full`. The new bars are one new snapshot, so a
+    failed run leaves the old ones readable. Counts and rejected payloads are stored beside them.
+    """
+    payloads = payloads.where("fetch_range = '30y'")
+    old, scope = store.bars(), md.reload_scope(store.securities(), symbols)
+    store.write_snapshot("reload_rejects", md.payload_rejects(payloads))
+    store.write_bars(md.refresh_bars_full(old, payloads, store.securities(), symbols, tz))
+
+    def counted(bars: DataFrame, name: str) -> DataFrame:
+        return bars.groupBy(F.col("metadata.symbol").alias("bar_symbol")).agg(F.count("*").alias(name))
+
+    applied = md.usable_payloads(payloads).select(F.col("requested_symbol").alias("symbol"), F.lit(True).alias("reloaded")).distinct()
+    counts = (
+        scope.withColumn("bar_symbol", md.bar_symbol("symbol")).join(applied, "symbol", "left")
+        .join(counted(old, "rows_before"), "bar_symbol", "left").join(counted(store.bars(), "rows_after"), "bar_symbol", "left")
+        .select("symbol", "bar_symbol", "reloaded", "rows_before", "rows_after")
+        .fillna({"reloaded": False, "rows_before": 0, "rows_after": 0})
+    )
+    return store.spark.read.parquet(store.write_snapshot("reload_counts", counts))
+
+
 def sync_into(store: TableStore, exports: DataFrame) -> DataFrame:
-    """Append the new trades of `exports` to the store's ledger; quarantine bad lines."""
+    """Append the new trades of `exports` to the store's ledger; store bad lines and counts per file."""
     current = store.ledger()
     added = ls.sync_ledger(exports, current)
     store.write_snapshot("export_quarantine", ls.export_quarantine(exports))
+    store.write_snapshot("export_counts", ls.load_counts(exports, added))
     store.append_ledger(added)
     return added
 

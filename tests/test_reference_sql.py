@@ -19,6 +19,7 @@ CASES = {
     "daily_returns": (jobs.daily_returns, prices.DAILY_RETURNS_SQL, ["symbol", "currency", "bar_date"]),
     "repeated_trade_keys": (jobs.repeated_trade_keys, ledger_checks.REPEATED_TRADE_KEYS_SQL,
                             ["date", "ticker", "type", "security_name"]),
+    "trade_price_check": (jobs.trade_price_check, ledger_checks.TRADE_PRICE_CHECK_SQL, ["seq"]),
     "backdated_trades": (jobs.backdated_trades, ledger_checks.BACKDATED_TRADES_SQL, ["seq"]),
     "oversell_check": (jobs.oversell_check, ledger_checks.OVERSELL_CHECK_SQL, ["ticker"]),
     "dividend_quantity_check": (jobs.dividend_quantity_check, ledger_checks.DIVIDEND_QUANTITY_CHECK_SQL, ["seq"]),
