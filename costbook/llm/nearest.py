@@ -6,7 +6,9 @@ rehashing: a wider bucket without a new table) until enough vectors lie inside a
 of the windows. Only those are compared exactly. As the windows are wide, it is cheaper to count
 how many of them a vector misses. The projections are orthogonal, so together they keep nearly
 all of the distance. For inner products, vectors get one more coordinate that brings them all to
-the same length, so the nearest has the largest product.
+the same length, so the nearest has the largest product. That coordinate would outweigh all others
+in vectors much shorter than the longest, so vectors are searched in groups of similar length,
+longest first, until no shorter one can have a larger product.
 
 Vectors and queries are dealt into blocks, and every block of queries meets every block of
 vectors in a task of its own; only the best of each task go on.
@@ -26,6 +28,8 @@ COLLISIONS = 0.95
 FIRST_SHARE, GROWTH = 0.9, 1.08
 #: Vectors to compare for each query: this share of a block, but at least so many.
 COMPARED, AT_LEAST = 0.08, 200
+#: Shortest length in a group, as a share of its longest.
+SHORTEST = 0.9
 VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 8_000, 4_000
 
 
@@ -43,11 +47,11 @@ def _directions(dims: int) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors at length 1, and their lengths as a share of the longest."""
+    """Vectors at length 1, and the logarithms of their lengths."""
     peak = np.abs(vectors).max(1, keepdims=True)
     scaled = vectors / peak
     norms = np.linalg.norm(scaled, axis=1, keepdims=True)
-    return scaled / norms, norms * (peak / peak.max()) / (norms * (peak / peak.max())).max()
+    return scaled / norms, np.log(norms) + np.log(peak)
 
 
 def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,10 +66,16 @@ def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tu
     return ids[best], scores[best]
 
 
-def _search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
-    """The k best of one block for each query: lists of (query, vector, score)."""
-    n, directions = len(ids), _directions(vectors.shape[1] + 1)
+def _search_group(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
+    """The k best of vectors of similar length for each query: lists of (row of the query, vector, score)."""
+    n = len(ids)
+    if n <= max(AT_LEAST, k + 1):
+        others = [ids != query_id for query_id in query_ids]
+        best = [_best(vectors[other], ids[other], query, k) for other, query in zip(others, queries, strict=True)]
+        return [(np.full(len(x), i), x, scores) for i, (x, scores) in enumerate(best)]
+    directions = _directions(vectors.shape[1] + 1)
     unit, lengths = _unit(vectors)
+    lengths = np.exp(lengths - lengths.max())
     projected = (np.column_stack((unit * lengths, np.sqrt(np.maximum(0, 1 - lengths**2)))) @ directions).T
     centres = (_unit(queries)[0] @ directions[:-1]).T
     order = np.argsort(projected, axis=1)
@@ -100,13 +110,36 @@ def _search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids
                 continue
             near = near[ids[near] != query_ids[query]]
             best, scores = _best(vectors[near], ids[near], queries[query], k)
-            found.append((np.full(len(best), query_ids[query]), best, scores))
+            found.append((np.full(len(best), query), best, scores))
         low[open_], high[open_] = wider_low, wider_high
         open_, first = open_[still], False
         width *= GROWTH
     return found
 
 
+def _search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
+    """The k best of one block for each query: arrays of queries, vectors and scores."""
+    lengths, reach = _unit(vectors)[1][:, 0], _unit(queries)[1][:, 0]
+    group = ((lengths - lengths.max()) / np.log(SHORTEST)).astype(int)
+    least = np.full(len(queries), -np.inf)
+    row, best, scores = np.empty(0, int), np.empty(0, ids.dtype), np.empty(0)
+    for g in np.unique(group):
+        own = group == g
+        # The product of both lengths is the most that a vector of this group can reach.
+        open_ = np.flatnonzero(least <= np.exp(reach + lengths[own].max()) * (1 + 1e-9))
+        if not len(open_):
+            break
+        found = _search_group(vectors[own], ids[own], queries[open_], query_ids[open_], k)
+        more = [np.concatenate(x) for x in zip(*found, strict=True)]
+        row, best, scores = (np.concatenate(x) for x in zip((row, best, scores), (open_[more[0]], *more[1:]), strict=True))
+        order = np.lexsort((best, -scores, row))
+        place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+        order, place = order[place < k], place[place < k]
+        row, best, scores = row[order], best[order], scores[order]
+        least[row[place == k - 1]] = scores[place == k - 1]
+    return query_ids[row], best, scores
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The `k` vectors with the largest inner product for each query, in double precision.
 
@@ -134,10 +167,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         table = table.sort_by("vec_id")
         matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).astype(np.float64)
         ids, is_query = table["vec_id"].to_numpy(), table["is_query"].to_numpy()
-        found = []
+        columns = [[], [], []]
         if is_query.any() and not is_query.all():
-            found = _search(matrix[~is_query], ids[~is_query], matrix[is_query], ids[is_query], k)
-        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
+            columns = _search(matrix[~is_query], ids[~is_query], matrix[is_query], ids[is_query], k)
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["query_id", "vec_id", "score"])
 

@@ -46,6 +46,18 @@ def test_recall(spark):
     assert np.mean([len(set(got[q]) & set(right[q])) / 20 for q in right]) == pytest.approx(1, abs=0.1)
 
 
+@pytest.mark.parametrize("spread", ["one long vector", "log-normal"])
+def test_recall_at_unequal_lengths(spark, spread):
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(4000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    matrix *= np.where(np.arange(4000) == 17, 5, 1)[:, None] if spread == "one long vector" else np.exp(0.3 * rng.normal(size=(4000, 1)))
+    rows = list(enumerate(matrix.tolist()))
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    got, right = found(vectors, vectors.where("vec_id % 100 = 0"), 20), expected(rows, range(0, 4000, 100), 20)
+    assert np.mean([len(set(got[q]) & set(right[q])) / 20 for q in right]) >= 0.9
+
+
 def test_lengths_far_apart_and_copies_of_the_query(spark):
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(900, 6)) * 10.0 ** rng.integers(-3, 3, 900)[:, None]
