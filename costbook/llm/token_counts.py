@@ -8,6 +8,7 @@ On equal scores the longest last piece wins, as in the tokenizer itself.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,11 +23,14 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Score of a character without a piece, below that of the worst piece.
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 800_000
+#: The first space after a word. Pieces hold spaces at their start only, so none goes across.
+WORD_END = re.compile(" (?<=[^ ] )")
 
 
 class PieceCounter(dict):
     """Numbers of pieces by word, counted when first asked for.
 
+    A word comes without the space before it; if there were more, it starts with the others.
     `pieces` are lines of score, space and piece. A character that no piece covers counts as
     its UTF-8 bytes.
     """
@@ -60,13 +64,19 @@ class PieceCounter(dict):
         return pieces[-1]
 
     def __missing__(self, word: str) -> int:
-        number = self.count(SPACE + word)
+        number = self.count(SPACE + word.replace(" ", SPACE))
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = number
         return number
 
+    def count_text(self, text: str) -> int:
+        """Pieces in the best segmentation of a whole text, with a space put before it."""
+        text = text.replace(SPACE, " ")
+        single = "  " not in text and not text.startswith(" ")
+        return sum(map(self.__getitem__, text.split(" ") if single else WORD_END.split(text)))
+
 
 @cache
 def _counter(pieces: bytes) -> PieceCounter:
@@ -89,14 +99,14 @@ def read_pieces(tokenizer_dir: str | None = None) -> bytes:
 def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """doc_id and n_tokens of every text. Null and empty texts have none.
 
-    Spaces start new words, and no piece goes beyond a word. Other columns of `docs` are ignored.
+    A run of spaces belongs to the word after it, and no piece goes beyond a word. Other columns of `docs` are ignored.
     """
     pieces = spark.sparkContext.broadcast(read_pieces(tokenizer_dir))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(pieces.value)
         for batch in batches:
-            counts = [sum(map(counter.__getitem__, x.split(" "))) if x else 0 for x in batch.column(1).to_pylist()]
+            counts = [counter.count_text(x) if x else 0 for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id long, n_tokens long")

@@ -37,8 +37,9 @@ def test_unknown_characters_count_as_bytes():
 def test_whole_texts(spark, documents):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
-    texts = ["the house stands", None, "", "naïve  日本 words", "word " * 20_000]
+    texts = ["the house stands", None, "", "naïve  日本 words", "word " * 20_000, "x" + " " * 8 + "y", "  if a:\n" + " " * 21 + "b  ", " ", "a▁ b"]
     counter = PieceCounter(read_pieces())
-    expected = {i: sum(counter.count(SPACE + x) for x in (text or "").split(" ")) if text else 0 for i, text in enumerate(texts)}
+    expected = {i: counter.count(SPACE + text.replace(" ", SPACE)) if text else 0 for i, text in enumerate(texts)}
+    assert expected[5] == 3
     assert {r.doc_id: r.n_tokens for r in count_tokens(spark, documents(texts)).collect()} == expected
     assert count_tokens(spark, documents([])).count() == 0
