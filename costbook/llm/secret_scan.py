@@ -2,7 +2,8 @@
 
 Two first-order Markov models give the probability of each character after the one before:
 one for random strings (keys, hashes), one for ordinary identifiers and words. A long token
-counts as a secret if the log-likelihood ratio of the two models exceeds a threshold. Both
+counts as a secret if the log-likelihood ratio of the two models exceeds a threshold in any long
+enough stretch of it, so a path or name joined to a key doesn't hide the key. Both
 models learn from labelled samples: values that the fixed patterns find are random strings,
 all other tokens are ordinary.
 """
@@ -24,12 +25,14 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Characters of the shortest stretch that can be a random string.
+STRETCH = 20
+TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{STRETCH},}}")
 WORD = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 KINDS = ("assign", "access", "hex", "random")
 #: Documents that the models learn from.
 SAMPLE_DOCS = 4_000
-#: Log-likelihood ratio from which a token counts as random.
+#: Log-likelihood ratio from which a stretch counts as random.
 MIN_RATIO = 12.0
 #: Weight of the overall character frequencies in each character's followers, in pairs.
 PRIOR_PAIRS = 30.0
@@ -75,7 +78,8 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     """Log-likelihood ratio (random against ordinary) of each character after each other.
 
     Learns from `sample_docs` documents. After a character that the samples lack, a model falls
-    back to how often each character occurs at all; without samples it is uniform.
+    back to how often each character occurs at all; without samples it is uniform. Separators
+    never speak for a random string, as they also join ordinary words to paths and names.
     """
     sample = bounded_sample(docs, "doc_id", sample_docs).select(F.coalesce("text", F.lit("")).alias("text"))
     counted = sample.mapInArrow(_count_pairs, "random long, pair long, n long")
@@ -87,14 +91,22 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     overall = (counts.sum(1, keepdims=True) + 0.5) * used
     smoothed = counts + PRIOR_PAIRS * overall / overall.sum(2, keepdims=True)
     chance = np.log(np.where(smoothed > 0, smoothed / smoothed.sum(2, keepdims=True), 1.0))
-    return chance[1] - chance[0]
+    ratios = chance[1] - chance[0]
+    plain = np.array([chr(i).isalnum() for i in range(128)])
+    return np.where(plain[:, None] & plain, ratios, np.minimum(ratios, 0.0))
+
+
+def best_stretch(ratios: np.ndarray) -> float:
+    """Largest sum over neighbouring pairs of a token, for stretches of at least STRETCH characters."""
+    sums = np.concatenate(([0.0], np.cumsum(ratios)))
+    return float((sums[STRETCH - 1 :] - np.minimum.accumulate(sums[: len(sums) - STRETCH + 1])).max())
 
 
 def find_secrets(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
     """The secrets of every text: doc_id and spans (kind, start, end), by start and kind.
 
     Positions count code points; ends are exclusive. Spans of the kind `random` come from the
-    Markov models and never overlap the others. Null and empty texts have none. Other columns
+    Markov models, cover the whole token and never overlap the others. Null and empty texts have none. Other columns
     of `docs` are ignored.
     """
     table = ratios.ravel()
@@ -105,7 +117,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RAT
             for text in batch.column(1).to_pylist():
                 found = _known(text)
                 for m in TOKEN.finditer(text):
-                    if table[_pairs([m[0]])].sum() > min_ratio:
+                    if best_stretch(table[_pairs([m[0]])]) > min_ratio:
                         if not any(start < m.end() and m.start() < end for start, _, end, _ in found):
                             found.append((m.start(), 3, m.end(), m.start()))
                 out.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end, _ in sorted(found)])

@@ -35,6 +35,12 @@ def test_models_tell_random_strings_from_identifiers(documents):
     hits = [any(kind == "random" for kind, _, _ in found[i]) for i in range(200)]
     assert np.mean(hits[:100]) > 0.95
     assert np.mean(hits[100:]) < 0.05
+    paths = ["/" + "/".join(rng.choice(words, 25)) + "/" for _ in range(100)]
+    joined = [path + key for path, key in zip(paths, keys[300:], strict=True)] + [f"client_credential={key}" for key in keys[300:]]
+    found = spans(documents([f"see {x} there" for x in joined + paths]), ratios)
+    hits = [found[i] == [("random", 4, 4 + len(x))] for i, x in enumerate(joined)]
+    assert np.mean(hits[:100]) > 0.95 and np.mean(hits[100:]) > 0.95
+    assert np.mean([found[i] != [] for i in range(200, 300)]) < 0.05
 
 
 def test_empty_table(documents):
