@@ -14,8 +14,14 @@ from costbook.llm.common import stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; those without any letter go. A missing lang is filled in."""
-    found = language_id.identify(docs, *language_id.train(docs.where(~language_id.held_out())))
+    """Documents in a known language; those without any letter go. A missing lang is filled in.
+
+    If no document teaches a language, a missing lang stays null.
+    """
+    languages, weights = language_id.train(docs.where(~language_id.held_out()))
+    if not languages:
+        return docs.where("text rlike '\\\\p{L}'")
+    found = language_id.identify(docs, languages, weights)
     known = found.where(F.col("lang_pred") != language_id.NO_LANGUAGE)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

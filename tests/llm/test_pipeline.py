@@ -23,3 +23,9 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert sorted(found) == [*range(30), 35, 36]
     last = byte_bpe.encode(spark, spark.createDataFrame([(0, texts[36].split("\n")[0])], "doc_id long, text string")).first()
     assert found[36] == bytes(last.ids)
+
+
+def test_documents_without_any_known_language_stay(spark, documents):
+    docs = documents(["the house stands", None, "", "12 34", "日本", "é"])
+    kept = corpus_pipeline.keep_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(0, "the house stands", None), (4, "日本", None), (5, "é", None)]
