@@ -149,16 +149,19 @@ def prepared(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[list[Classifier], float]:
-    """Learn from SAMPLE_DOCS rows of `labels` (doc_id, quality 0 or 1) and POOL_DOCS of `docs`.
+    """Learn from SAMPLE_DOCS rows of `labels` (doc_id, quality 0 or 1) and POOL_DOCS other rows of `docs`.
 
-    Without labels of both kinds there are no classifiers.
+    Without labels of both kinds there are no classifiers. If every document has a label, the
+    views learn from labels alone.
     """
-    chosen = bounded_sample(labels.where("quality is not null").select("doc_id", "quality"), "doc_id", SAMPLE_DOCS)
+    known = labels.where("quality is not null").select("doc_id", "quality")
+    chosen = bounded_sample(known, "doc_id", SAMPLE_DOCS)
     labelled, y = _collect_views(prepared(docs).join(F.broadcast(chosen), "doc_id"))
     if len(set(y)) < 2:
         return [], 0.0
-    pool, _ = _collect_views(bounded_sample(prepared(docs), "doc_id", POOL_DOCS).withColumn("quality", F.lit(0)))
-    return co_train(labelled, y, pool)
+    free = bounded_sample(docs.select("doc_id").join(known, "doc_id", "left_anti"), "doc_id", POOL_DOCS)
+    pool, none = _collect_views(prepared(docs).join(F.broadcast(free), "doc_id", "left_semi").withColumn("quality", F.lit(0)))
+    return co_train(labelled, y, pool if len(none) else [x[:0] for x in labelled])
 
 
 def score(docs: DataFrame, models: list[Classifier], prior: float) -> DataFrame:

@@ -26,6 +26,15 @@ def test_held_out_accuracy(spark, documents):
     assert np.mean([found[i].kept == bool(good) for i, good in labels if i % 2 == 0]) > 0.95
 
 
+def test_pool_has_no_labelled_documents(spark, documents, monkeypatch):
+    pools = []
+    monkeypatch.setattr(quality, "co_train", lambda labelled, y, pool: pools.append((len(y), len(pool[0]))))
+    rows, labels = pages(3, 60)
+    for known in (labels[:40], labels):
+        quality.train(documents(rows), spark.createDataFrame(known, "doc_id long, quality int"))
+    assert pools == [(40, 20), (60, 0)]
+
+
 def test_odd_rows(spark, documents):
     rows, labels = pages(2, 100)
     docs = documents([*rows, None, "", (None, None, "a"), "word " * 100_000])
