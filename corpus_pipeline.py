@@ -14,9 +14,9 @@ from costbook.llm.common import stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; those without any letter go. A missing lang is filled in.
+    """Documents with at least one letter. A missing lang becomes the likeliest learnt language.
 
-    If no document teaches a language, a missing lang stays null.
+    Text in a language that was not learnt stays, under the likeliest one too. If no document teaches a language, a missing lang stays null.
     """
     languages, weights = language_id.train(docs.where(~language_id.held_out()))
     if not languages:
