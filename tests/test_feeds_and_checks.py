@@ -85,3 +85,12 @@ def test_cash_flows_in_a_benchmark(spark):
     assert tuple(row)[3:] == pytest.approx((-40 + 5 * 14, 120, 80, -50))
     with pytest.raises(ValueError, match="no close"):
         performance.benchmark_prices(bars, v.fx(), v.day, "NONE", "SGD")
+
+
+def test_worksheet_with_too_many_columns_is_an_error(spark, tmp_path):
+    for columns in (40, 41):
+        (tmp_path / str(columns)).mkdir()
+        (tmp_path / str(columns) / "a.csv").write_text("," * (columns - 1) + "price\n" + "," * (columns - 1) + "7\n")
+    assert [r.price for r in read_sheets(spark, str(tmp_path / "40"), ["price"]).collect()] == ["7"]
+    with pytest.raises(Exception, match="(?i)malformed|column"):
+        read_sheets(spark, str(tmp_path / "41"), ["price"]).collect()
