@@ -15,7 +15,7 @@ import base64
 import os
 import struct
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -27,17 +27,22 @@ from pyspark.sql import functions as F
 #: How the vocabulary's authors split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 800_000
-CACHED_PAIRS = 1_000_000
+#: Answers that one Python worker keeps; it starts anew when they are full.
+CACHED_PIECES = 100_000
+CACHED_PAIRS = 100_000
+
+
+def _ranks(rank_lines: bytes) -> dict[bytes, int]:
+    """Ranks of all tokens in the lines of a rank file."""
+    pairs = (line.split() for line in rank_lines.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 class Encoder:
     """Encodes pieces of bytes with the ranks in the lines of a rank file."""
 
     def __init__(self, rank_lines: bytes):
-        pairs = (line.split() for line in rank_lines.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = _ranks(rank_lines)
         self.trie = ahocorasick.Automaton()
         for token in self.ranks:
             self.trie.add_word(token.decode("latin-1"), len(token))
@@ -116,12 +121,18 @@ class _Pieces(dict):
         return packed
 
 
-@cache
+@lru_cache(maxsize=1)
 def _pieces(rank_lines: bytes) -> _Pieces:
-    """One encoder and cache for each Python worker."""
+    """The encoder and cache of a Python worker."""
     return _Pieces(Encoder(rank_lines))
 
 
+@lru_cache(maxsize=1)
+def _tokens(rank_lines: bytes) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    return {rank: token for token, rank in _ranks(rank_lines).items()}
+
+
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
     """The lines of the rank file in `tokenizer_dir`, by default the folder in TOKENIZER_DIR."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
@@ -153,7 +164,7 @@ def decode(spark: SparkSession, encoded: DataFrame, tokenizer_dir: str | None =
     ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_dir))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _pieces(ranks.value).encoder.tokens
+        tokens = _tokens(ranks.value)
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist())) for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
