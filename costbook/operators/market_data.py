@@ -50,7 +50,9 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.col("_q").isNull() | lacks | unequal, F.lit("unequal_arrays"))
         .otherwise(F.lit("ok"))
     )
-    return staged.withColumn("status", status).drop("_j", "_one")
+    decoded = staged.withColumn("status", status).drop("_j", "_one")
+    # A filter on the result would repeat the parse below itself; it can't pass a generator.
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 def chart_decode(payloads: DataFrame) -> DataFrame:
