@@ -172,30 +172,40 @@ def _tag_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["symbol", "tag", "doc_id", "at", "n"])
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Compressed texts by document; two joins of one job share this shuffle."""
+    return packed(_texts(docs)).where("doc_id is not null")
+
+
 def single_windows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Rows (doc_id, at) for all windows of WINDOW words that occur once among all texts.
 
     `docs` has doc_id and text. `at` is the first word of the first window times 64, plus a
     number of consecutive windows. Null and short texts have no windows.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = texts.mapInArrow(_find_stretches, "symbol long, stretch long, doc_id long, at long")
-    found = stored(spark, found, "window-stretches")
-    symbols = found.groupBy("symbol").agg(
-        F.count("*").alias("n"), *(F.min(x).alias(x) for x in ("stretch", "doc_id", "at")), F.max("stretch").alias("last")
+    found = _texts(docs).mapInArrow(_find_stretches, "symbol long, stretch long, doc_id long, at long")
+    kinds = found.groupBy("symbol", "stretch").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at")
     )
-    mixed = found.join(symbols.where("stretch < last").select("symbol"), "symbol", "left_semi")
-    kinds = mixed.groupBy("symbol", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("place"))
-    wanted = kinds.groupBy("place.doc_id").agg(F.collect_list(F.struct("symbol", "place.at", "n")).alias("stretches"))
+    kinds = stored(spark, kinds.drop("stretch"), "window-stretches")
+    several = kinds.groupBy("symbol").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    kinds = kinds.join(several, "symbol", "left")
+    mixed = kinds.where("kinds is not null").groupBy("doc_id")
+    wanted = mixed.agg(F.collect_list(F.struct("symbol", "at", "n")).alias("stretches"))
     windows = (
-        packed(texts)
+        _packed(docs)
         .join(wanted, "doc_id")
         .select("doc_id", "packed", "stretches")
         .mapInArrow(_tag_windows, "symbol long, tag long, doc_id long, at long, n long")
         .groupBy("symbol", "tag")
         .agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
     )
-    return symbols.where("n = 1").select("doc_id", "at").unionAll(windows.where("n = 1").select("doc_id", "at"))
+    alone = kinds.where("n = 1 and kinds is null")
+    return alone.select("doc_id", "at").unionAll(windows.where("n = 1").select("doc_id", "at"))
 
 
 def _drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,9 +242,8 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     columns of `docs` are ignored.
     """
     single = single_windows(spark, docs).groupBy("doc_id").agg(F.collect_list("at").alias("single"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return (
-        packed(texts)
+        _packed(docs)
         .join(single, "doc_id", "left")
         .select("doc_id", "packed", "single")
         .mapInArrow(_drop_repeats, "doc_id long, n_words long, n_removed long, kept string")
