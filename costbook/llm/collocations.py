@@ -36,7 +36,7 @@ COVERED = 80
 TOP_PHRASES = 2000
 #: Bits of the map of frequent pairs (16 MB).
 PAIR_BITS = 1 << 27
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Phrases that a task counts before it passes them on.
 COUNTED_PHRASES = 200_000
 
@@ -87,7 +87,10 @@ def frequent_pairs(texts: DataFrame) -> np.ndarray:
 
 
 def _edges(texts: DataFrame, frequent) -> DataFrame:
-    """Occurrences of the longest phrase that starts at each word: lang, phrase, size and n."""
+    """Occurrences of the longest phrase that starts at each word: lang, phrase, size and n.
+
+    The empty phrase of size 0 stands for all words. A phrase may have several rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = frequent.value
@@ -109,6 +112,7 @@ def _edges(texts: DataFrame, frequent) -> DataFrame:
             for i in range(LONGEST - 1):
                 on = on & joined[i : i + len(words)]
                 size += on
+            counts[lang, 0][b""] += int((size > 0).sum())
             for n in range(1, LONGEST + 1):
                 at = np.flatnonzero(size == n).tolist()
                 counts[lang, n].update([words[i] for i in at] if n == 1 else [b" ".join(words[i : i + n]) for i in at])
@@ -116,8 +120,7 @@ def _edges(texts: DataFrame, frequent) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    counted = texts.mapInArrow(run, "lang string, phrase string, size int, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "lang string, phrase string, size int, n long")
 
 
 def collocations(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -129,12 +132,12 @@ def collocations(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts have no words. Repeated rows count each time; an empty table gives no rows.
     """
     texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    edges = stored(spark, _edges(texts, spark.sparkContext.broadcast(frequent_pairs(texts))), "phrase-edges")
-    words = edges.groupBy("lang").agg(F.sum("n").alias("words"))
-    flow = edges.select("lang", F.explode(F.sequence(F.lit(1), "size")).alias("size"), "phrase", "n")
+    edges = _edges(texts, spark.sparkContext.broadcast(frequent_pairs(texts)))
+    flow = edges.select("lang", F.explode(F.sequence(F.least(F.lit(1), "size"), "size")).alias("size"), "phrase", "n")
     flow = flow.withColumn("phrase", F.expr("substring_index(phrase, ' ', size)"))
     nodes = flow.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
     nodes = stored(spark, nodes, "phrase-nodes")
+    words = nodes.where("size = 0").select("lang", F.col("n").alias("words"))
 
     longer = nodes.where("size > 2")
     ends = F.explode(F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)")))
