@@ -1,12 +1,13 @@
 """Cost of open holdings after every ledger row: FIFO, LIFO and weighted average.
 
 Cost is path dependent: each row's value depends on every earlier row of its ticker in
-`(date, seq)` order. The ledger is hash-partitioned by ticker and sorted by
-`(ticker, date, seq)` inside each partition; one Arrow scan per partition then walks its
-tickers one after another in ledger order, as a stream of record batches. The scan keeps
-only the state of the current ticker (book quantity, principal and fee pools, and the
-open-lot queue for FIFO and LIFO), so memory is bounded by open lots, not by history.
-Average cost alone can also be split below the ticker level (see average_cost).
+`(date, seq)` order. The books below hold that state: quantity, principal and fee pools for
+average cost, open lots for FIFO and LIFO. Jobs split each ticker into months (see average_cost
+and lot_months), so that no task holds a whole ticker.
+
+`cost_scan` is the plain form: the ledger is hash-partitioned by ticker and sorted by
+`(ticker, date, seq)`, and one Arrow scan per partition walks its tickers one after another.
+It serves the few tickers whose books cannot be split.
 
 Accounting conventions:
 
@@ -284,10 +285,14 @@ def cost_scan(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False, emp
 def cost_basis(rated: DataFrame, method: str = AVERAGE, split_tickers: bool = True) -> DataFrame:
     """`seq, ticker, cum_cost_qc, cum_cost_gc` after every row under one method.
 
-    Average cost runs as month-sized scans per ticker (average_cost.average_cost);
-    FIFO and LIFO scan each ticker in one ordered stream.
+    All methods run as month-sized scans per ticker (average_cost.average_cost and lot_months.lot_cost);
+    without `split_tickers` each ticker is scanned in one ordered stream.
     """
     _book(method, None)
+    if method != AVERAGE and split_tickers:
+        from costbook.operators.lot_months import lot_cost
+
+        return lot_cost(rated.select(*SCAN_INPUT), method).select("seq", "ticker", "cum_cost_qc", "cum_cost_gc")
     if method == AVERAGE and split_tickers:
         from costbook.operators.average_cost import average_cost
 
@@ -298,110 +303,6 @@ def cost_basis(rated: DataFrame, method: str = AVERAGE, split_tickers: bool = Tr
     )
 
 
-def _lots_batch(ticker, lots) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(
-        {
-            "buy_seq": pa.array([lot[4] for lot in lots], pa.int64()),
-            "ticker": pa.array([ticker] * len(lots), pa.string()),
-            "buy_date": pa.array([lot[5] for lot in lots], pa.int64()).cast(pa.timestamp("us")),
-            "remaining": pa.array([lot[0] for lot in lots], pa.float64()),
-            "price": pa.array([lot[1] for lot in lots], pa.float64()),
-            "fees": pa.array([lot[2] for lot in lots], pa.float64()),
-            "to_sgd": pa.array([lot[3] for lot in lots], pa.float64()),
-        }
-    )
-
-
-def _lots_scan(method):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, book = None, None
-        for _, rows in _ticker_rows(batches):
-            for ticker, date, seq, typ, q, p, f, x in rows:
-                if ticker != current:
-                    if book is not None:
-                        yield _lots_batch(current, book.open_lots())
-                    current, book = ticker, _book(method, ticker)
-                if typ == BUY:
-                    _check_quantity(ticker, seq, typ, q)
-                    _check_rate(ticker, seq, x)
-                    book.buy(seq, date, q, p, f, x)
-                elif typ == SELL:
-                    _check_quantity(ticker, seq, typ, q)
-                    if q > 0:
-                        book.sell(seq, date, q)
-        if book is not None:
-            yield _lots_batch(current, book.open_lots())
-
-    return scan
-
-
-def open_lots(rated: DataFrame, method: str = FIFO) -> DataFrame:
-    """Every Buy lot still open after its ticker's last row, with remaining units and cost."""
-    if method not in (FIFO, LIFO):
-        raise CostError(f"open lots need a lot method (FIFO or LIFO), got {method!r}")
-    lots = _ordered_by_ticker(rated).mapInArrow(
-        _lots_scan(method),
-        "buy_seq bigint, ticker string, buy_date timestamp_ntz, remaining double, price double, "
-        "fees double, to_sgd double",
-    )
-    cost_qc = F.col("remaining") * F.col("price") + F.col("fees")
-    return lots.select(
-        "buy_seq", "ticker", "buy_date", "remaining", "price", "fees", "to_sgd",
-        cost_qc.alias("cost_qc"), (F.col("to_sgd") * cost_qc).alias("cost_gc"),
-    )
-
-
-def _matches_scan(method):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, book = None, None
-        for _, rows in _ticker_rows(batches):
-            out = {"seq": [], "ticker": [], "date": [], "quantity": [], "mean_holding_days": [],
-                   "min_buy_date": [], "max_buy_date": []}
-            for ticker, date, seq, typ, q, p, f, x in rows:
-                if ticker != current:
-                    current, book = ticker, _book(method, ticker)
-                if typ == BUY:
-                    _check_quantity(ticker, seq, typ, q)
-                    _check_rate(ticker, seq, x)
-                    book.buy(seq, date, q, p, f, x)
-                elif typ == SELL:
-                    _check_quantity(ticker, seq, typ, q)
-                    if q > 0:
-                        taken = book.sell(seq, date, q)
-                        units = sum(t for t, _ in taken)
-                        held = sum(t * (date - d) / 86_400_000_000 for t, d in taken)
-                        out["seq"].append(seq)
-                        out["ticker"].append(ticker)
-                        out["date"].append(date)
-                        out["quantity"].append(q)
-                        out["mean_holding_days"].append(held / units if units > 0 else None)
-                        out["min_buy_date"].append(min((d for _, d in taken), default=None))
-                        out["max_buy_date"].append(max((d for _, d in taken), default=None))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "seq": pa.array(out["seq"], pa.int64()),
-                    "ticker": pa.array(out["ticker"], pa.string()),
-                    "date": pa.array(out["date"], pa.int64()).cast(pa.timestamp("us")),
-                    "quantity": pa.array(out["quantity"], pa.float64()),
-                    "mean_holding_days": pa.array(out["mean_holding_days"], pa.float64()),
-                    "min_buy_date": pa.array(out["min_buy_date"], pa.int64()).cast(pa.timestamp("us")),
-                    "max_buy_date": pa.array(out["max_buy_date"], pa.int64()).cast(pa.timestamp("us")),
-                }
-            )
-
-    return scan
-
-
-def sale_matches(rated: DataFrame, method: str = FIFO) -> DataFrame:
-    """Per Sell of positive quantity: unit-weighted mean holding days of the lots it consumes
-    and the earliest and latest buy dates among them."""
-    return _ordered_by_ticker(rated).mapInArrow(
-        _matches_scan(method),
-        "seq bigint, ticker string, date timestamp_ntz, quantity double, mean_holding_days double, "
-        "min_buy_date timestamp_ntz, max_buy_date timestamp_ntz",
-    )
-
-
 # Reference SQL (DuckDB, as_of 2026-12-31) for the cost methods, built on the trade rates.
 
 _RATED_ROWS = """

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from costbook.config import AVERAGE, BUY, DIV, SELL
 from costbook.functions.columns import sign
 from costbook.operators.average_cost import average_cost
-from costbook.operators.cost_basis import _SUFFIX, AVERAGE_COST_CTES, _with_fx, cost_scan
+from costbook.operators.cost_basis import _SUFFIX, AVERAGE_COST_CTES, _with_fx
+from costbook.operators.lot_months import lot_cost
 
 ENRICHED_COLUMNS = [
     "seq", "date", "type", "security_name", "ticker", "currency", "quantity", "price", "fees",
@@ -52,36 +53,25 @@ def trade_values(df: DataFrame) -> DataFrame:
     return out
 
 
-def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False,
-                      empty_sell: str = "fail", split_tickers: bool = True) -> DataFrame:
+def enrich_with_costs(rated: DataFrame, methods=(AVERAGE,), with_prev: bool = False, empty_sell: str = "fail") -> DataFrame:
     """Rated ledger rows with trade values, running quantities and the cost of each method.
 
-    The main method's cost is `cum_cost_qc/gc`; further methods keep their
-    `cost_qc_M/cost_gc_M` columns (M in avg, fifo, lifo). Average cost alone runs as
-    month-sized scans per ticker (see average_cost); lot methods scan each ticker whole.
+    The first method's cost is `cum_cost_qc/gc`; every method also has its own
+    `cost_qc_M/cost_gc_M` columns (M in avg, fifo, lifo) and, with `with_prev`, the cost before the row in `prev_cost_qc_M/gc_M`.
     """
-    if tuple(methods) == (AVERAGE,) and split_tickers:
-        split = average_cost(rated, empty_sell, with_prev)
-        if with_prev:
-            split = (
-                split.withColumn("cost_qc_avg", F.col("cum_cost_qc")).withColumn("cost_gc_avg", F.col("cum_cost_gc"))
-                .withColumnRenamed("prev_cost_qc", "prev_cost_qc_avg").withColumnRenamed("prev_cost_gc", "prev_cost_gc_avg")
-            )
-        return trade_values(split)
-    scanned = cost_scan(rated, methods, with_prev, empty_sell)
-    main = _SUFFIX[methods[0]]
-    scanned = scanned.withColumn("cum_cost_qc", F.col(f"cost_qc_{main}")).withColumn(
-        "cum_cost_gc", F.col(f"cost_gc_{main}")
-    )
-    return trade_values(scanned)
+    costed = rated
+    for method in methods:
+        costed = costed.drop("cum_quantity", "lagged_cum_quantity")
+        costed = average_cost(costed, empty_sell, with_prev) if method == AVERAGE else lot_cost(costed, method)
+        names = {f"{p or 'cum_'}cost_{c}": f"{p}cost_{c}_{_SUFFIX[method]}" for p in ("", "prev_") for c in ("qc", "gc")}
+        costed = costed.withColumnsRenamed(names)
+    main = {f"cum_cost_{c}": F.col(f"cost_{c}_{_SUFFIX[methods[0]]}") for c in ("qc", "gc")}
+    return trade_values(costed.withColumns(main))
 
 
-def enrich_ledger(rated: DataFrame, method: str = AVERAGE, empty_sell: str = "fail",
-                  split_tickers: bool = True) -> DataFrame:
+def enrich_ledger(rated: DataFrame, method: str = AVERAGE, empty_sell: str = "fail") -> DataFrame:
     """The enriched ledger (one row per rated ledger row) with cost under `method`."""
-    return enrich_with_costs(rated, (method,), empty_sell=empty_sell, split_tickers=split_tickers).select(
-        *ENRICHED_COLUMNS
-    )
+    return enrich_with_costs(rated, (method,), empty_sell=empty_sell).select(*ENRICHED_COLUMNS)
 
 
 # Reference SQL (DuckDB, as_of 2026-12-31): the enriched ledger with average cost.

@@ -12,6 +12,7 @@ from costbook.config import AVERAGE, FIFO, LIFO
 from costbook.operators import cost_basis as cb
 from costbook.operators import ledger_checks as lc
 from costbook.operators import ledger_sync as ls
+from costbook.operators import lot_months as lm
 from costbook.operators import market_data as md
 from costbook.operators import performance as pf
 from costbook.operators import reports as rp
@@ -356,7 +357,7 @@ def realised_pnl_by_sale_fifo(spark: SparkSession, tables_dir: str, as_of=None)
 
 def holding_period_fifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """How long the units of every sale were held, first-in-first-out."""
-    return cb.sale_matches(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
+    return lm.sale_matches(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
 
 
 def realised_pnl_by_sale_lifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -367,7 +368,7 @@ def realised_pnl_by_sale_lifo(spark: SparkSession, tables_dir: str, as_of=None)
 
 def holding_period_lifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """How long the units of every sale were held, last-in-first-out."""
-    return cb.sale_matches(_valuation(spark, tables_dir, as_of).rated(strict=False), LIFO)
+    return lm.sale_matches(_valuation(spark, tables_dir, as_of).rated(strict=False), LIFO)
 
 
 def position_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -382,12 +383,12 @@ def fx_rate_changes(spark: SparkSession, tables_dir: str, as_of=None, top: int =
 
 def open_lots_fifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Purchase lots still open under first-in-first-out matching."""
-    return cb.open_lots(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
+    return lm.open_lots(_valuation(spark, tables_dir, as_of).rated(strict=False), FIFO)
 
 
 def open_lots_lifo(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Purchase lots still open under last-in-first-out matching."""
-    return cb.open_lots(_valuation(spark, tables_dir, as_of).rated(strict=False), LIFO)
+    return lm.open_lots(_valuation(spark, tables_dir, as_of).rated(strict=False), LIFO)
 
 
 def daily_portfolio_value(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

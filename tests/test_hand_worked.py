@@ -8,7 +8,7 @@ import pytest
 from costbook import schemas
 from costbook.config import as_date
 from costbook.functions.columns import is_plain_number, parse_month_first_time
-from costbook.operators import cost_basis, fx, market_data, performance, prices, reports
+from costbook.operators import cost_basis, fx, lot_months, market_data, performance, prices, reports
 from costbook.operators.average_cost import average_cost
 from costbook.plans.valuation import Valuation
 from costbook.sources.store import TableStore
@@ -42,7 +42,7 @@ def test_every_trade_is_a_flow_of_its_own(spark):
 
 def test_float_residue_takes_nothing_from_the_next_lot(spark):
     v = valuation(spark, [(2, "Buy", "A", 0.1, 10, 0), (3, "Buy", "A", 0.2, 10, 0), (4, "Buy", "A", 5, 10, 0), (5, "Sell", "A", 0.1 + 0.2, 10, 0)])
-    row = cost_basis.sale_matches(v.rated(), "FIFO").first()
+    row = lot_months.sale_matches(v.rated(), "FIFO").first()
     assert (row.min_buy_date, row.max_buy_date) == (day(2), day(3))
 
 
@@ -58,7 +58,7 @@ def test_newest_lots_go_first(spark):
     v = valuation(spark, [(2, "Buy", "A", 10, 100, 2), (3, "Buy", "A", 10, 120, 4), (5, "Sell", "A", 5, 130, 1)])
     sale = reports.realised_pnl_by_sale(v.enriched_multi(("LIFO",), with_prev=True), "lifo").first()
     assert (sale.proceeds_gc, sale.cost_released_gc, sale.realised_gc) == (649.0, 600.0, 49.0)
-    held = cost_basis.sale_matches(v.rated(), "LIFO").first()
+    held = lot_months.sale_matches(v.rated(), "LIFO").first()
     assert (held.mean_holding_days, held.min_buy_date, held.max_buy_date) == (2.0, day(3), day(3))
 
 

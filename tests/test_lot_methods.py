@@ -6,8 +6,9 @@ import random
 import pytest
 
 from costbook.config import FIFO, LIFO
-from costbook.operators.cost_basis import cost_basis, open_lots, sale_matches
+from costbook.operators.cost_basis import cost_basis
 from costbook.operators.fx import daily_fx, trade_fx_asof
+from costbook.operators.lot_months import open_lots, sale_matches
 from tests.conftest import bars_df, ledger_df
 
 EPS = 1e-9
@@ -107,3 +108,27 @@ def test_fifo_holding_period_of_a_sale(spark):
     # 10 units held 4 days and 5 units held 2 days.
     assert m.mean_holding_days == pytest.approx((10 * 4 + 5 * 2) / 15)
     assert (m.min_buy_date, m.max_buy_date) == (rows[0][1], rows[1][1])
+
+
+@pytest.mark.parametrize("method", [FIFO, LIFO])
+def test_months_equal_one_ordered_scan(spark, method):
+    """Fractional trades over three years, where a month's sales reach many months back."""
+    rnd = random.Random(7)
+    rows, held, when = [], 0, dt.datetime(2021, 3, 1)
+    for i in range(1500):
+        when += dt.timedelta(hours=rnd.choice([0, 3, 30]))
+        if held and (i // 150) % 2 and rnd.random() < 0.8:
+            units = held if rnd.random() < 0.02 else rnd.randint(0, min(held, 900))
+            rows.append((i, when, "Sell", "L", rnd.choice(["LOT"]), "HKD", units / 1000, 3.0, 0.5))
+            held -= units
+        else:
+            units = rnd.choice([0, 1, 7, rnd.randint(1, 3000)])
+            rows.append((i, when, rnd.choice(["Buy", "Buy", "Div"]), "L", "LOT", "HKD", units / 1000, 2.5, 0.25))
+            held += units if rows[-1][2] == "Buy" else 0
+    rows = [r for r in rows if not (r[2] == "Buy" and r[6] == 0)]
+    rated = _rated(spark, rows)
+    result = lambda split: {r.seq: (r.cum_cost_qc, r.cum_cost_gc) for r in cost_basis(rated, method, split).collect()}
+    months, whole = result(True), result(False)
+    assert len(months) == len(rows)
+    for seq, cost in whole.items():
+        assert months[seq] == pytest.approx(cost, rel=1e-9, abs=1e-6), seq
