@@ -39,26 +39,28 @@ _SCANNED = StructType(
 
 
 def _with_levels(rows: DataFrame, method: str) -> DataFrame:
-    """Rows with `_level`, the place of their last unit in the month's count or height of units."""
-    is_buy = F.col("type") == BUY
-    move = F.when(is_buy, F.col("quantity")).otherwise(0.0) if method == FIFO else signed_quantity()
-    in_order = Window.partitionBy(*MONTH).orderBy("date", "seq")
-    return rows.withColumn("_level", F.sum(move).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    """Rows with `_holding`, the change of the holding since the month's start, and `_level`, the place of their last
+    unit in the month's count or height of units."""
+    so_far = Window.partitionBy(*MONTH).orderBy("date", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    bought = F.sum(F.when(F.col("type") == BUY, F.col("quantity")).otherwise(0.0)).over(so_far)
+    held = rows.withColumn("_holding", F.sum(signed_quantity()).over(so_far))
+    return held.withColumn("_level", bought if method == FIFO else F.col("_holding"))
 
 
 def _month_rows(levels: DataFrame, method: str) -> DataFrame:
-    """Per month: units taken from earlier months or its own start, and the stretch of units it adds."""
+    """Per month: units taken from earlier months or its own start, the stretch of units it adds, and the lowest holding."""
+    dip = F.min("_holding").alias("dip")
     if method == FIFO:
         sold = F.sum(F.when(F.col("type") == SELL, F.col("quantity")).otherwise(0.0))
-        return levels.groupBy(*MONTH).agg(sold.alias("taken"), F.lit(0.0).alias("low"), F.max("_level").alias("high"))
+        return levels.groupBy(*MONTH).agg(sold.alias("taken"), F.lit(0.0).alias("low"), F.max("_level").alias("high"), dip)
     low = F.least(F.min("_level"), F.lit(0.0))
-    return levels.groupBy(*MONTH).agg((-low).alias("taken"), low.alias("low"), F.sum(signed_quantity()).alias("high"))
+    return levels.groupBy(*MONTH).agg((-low).alias("taken"), low.alias("low"), F.sum(signed_quantity()).alias("high"), dip)
 
 
-def _take(newest_first: bool):
+def _take(newest_first: bool, strict: bool):
     """Scan months sorted by ticker and month; one row for each stretch that a month takes from an earlier one.
 
-    What is open after a ticker's last month comes with a null `_taker`.
+    What is open after a ticker's last month comes with a null `_taker`. With `strict`, selling more than is held fails.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +70,12 @@ def _take(newest_first: bool):
             out.extend((current, month, None, low, high) for month, low, high in stretches)
 
         for batch in batches:
-            for ticker, month, taken, low, high in zip(*(c.to_pylist() for c in batch.columns)):
+            for ticker, month, taken, low, high, dip in zip(*(c.to_pylist() for c in batch.columns)):
                 if ticker != current:
                     rest()
                     current, stretches = ticker, deque()
+                if strict and dip + sum(end - start for _, start, end in stretches) < -EPS:
+                    raise CostError(f"a Sell of ticker {ticker!r} in {month:%Y-%m} exceeds the units held in open lots")
                 while taken > EPS and stretches:
                     owner, start, end = stretches.pop() if newest_first else stretches.popleft()
                     part = min(taken, end - start)
@@ -101,14 +105,14 @@ def _stretch_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*MONTH, "_taker", "_from", "_to"])
 
 
-def taken_lots(levels: DataFrame, method: str) -> DataFrame:
+def taken_lots(levels: DataFrame, method: str, strict: bool = False) -> DataFrame:
     """The lots that each month takes units from, as they are before it: `_taker`, `remaining` and the Buy's columns.
 
     A null `_taker` marks what is open after the last month.
     """
     months = _month_rows(levels, method)
     taken = months.repartition("ticker").sortWithinPartitions(*MONTH).mapInArrow(
-        _take(method == LIFO), "ticker string, _month date, _taker date, _from double, _to double"
+        _take(method == LIFO, strict), "ticker string, _month date, _taker date, _from double, _to double"
     )
     top = F.col("_level")
     if method == LIFO:
@@ -211,12 +215,22 @@ def lot_cost(rated: DataFrame, method: str) -> DataFrame:
 
 
 def open_lots(rated: DataFrame, method: str) -> DataFrame:
-    """Every Buy lot still open after its ticker's last row, with remaining units and cost."""
+    """Every Buy lot still open after its ticker's last row, with remaining units and cost.
+
+    Fails as `lot_cost` does.
+    """
     if method not in (FIFO, LIFO):
         raise CostError(f"open lots need a lot method (FIFO or LIFO), got {method!r}")
     rows = rated.select(*SCAN_INPUT).withColumn("_month", F.trunc("date", "month").cast("date"))
+    named = lambda text: F.raise_error(F.concat(F.lit(text), F.col("seq").cast("string"), F.lit(" of ticker "), "ticker"))
+    traded, units = F.col("type").isin(BUY, SELL), F.col("quantity")
+    quantity = (
+        F.when(traded & (units.isNull() | (units < 0)), named("invalid quantity of seq="))
+        .when((F.col("type") == BUY) & F.col("to_sgd").isNull(), named("no SGD rate for Buy seq=")).otherwise(units)
+    )
+    rows = rows.withColumn("quantity", quantity)
     cost_qc = F.col("remaining") * F.col("price") + F.col("fees")
-    return taken_lots(_with_levels(rows, method), method).where("_taker is null").select(
+    return taken_lots(_with_levels(rows, method), method, strict=True).where("_taker is null").select(
         F.col("seq").alias("buy_seq"), "ticker", F.col("date").alias("buy_date"), "remaining", "price", "fees", "to_sgd",
         cost_qc.alias("cost_qc"), (F.col("to_sgd") * cost_qc).alias("cost_gc"),
     )

@@ -172,21 +172,22 @@ def realised_pnl_by_year(enriched: DataFrame) -> DataFrame:
     )
 
 
-def cost_method_comparison(enriched_all: DataFrame) -> DataFrame:
-    """Per ticker: final cost and realised SGD profit under average, FIFO and LIFO."""
-    last = F.max_by(
-        F.struct("cum_quantity", *[f"cost_{x}_{m}" for m in ("avg", "fifo", "lifo") for x in ("qc", "gc")]),
-        F.struct("date", "seq"),
+def cost_method_comparison(enriched: DataFrame, fifo_lots: DataFrame, lifo_lots: DataFrame) -> DataFrame:
+    """Per ticker: final cost and realised SGD profit under average, FIFO and LIFO.
+
+    `enriched` has average cost; the final cost of the lot methods is that of their open lots.
+    """
+    last = F.max_by(F.struct("cum_quantity", "cum_cost_qc", "cum_cost_gc"), F.struct("date", "seq"))
+    per = enriched.groupBy("ticker").agg(last.alias("_l"), (F.sum("cashflow_gc") - F.sum("income_gc")).alias("_flow"))
+    for method, lots in (("fifo", fifo_lots), ("lifo", lifo_lots)):
+        costs = lots.groupBy("ticker").agg(*(F.sum(f"cost_{x}").alias(f"cost_{method}_{x}") for x in ("qc", "gc")))
+        per = per.join(costs, "ticker", "left").fillna(0.0, [f"cost_{method}_qc", f"cost_{method}_gc"])
+    per = per.withColumns({f"cost_avg_{x}": F.col(f"_l.cum_cost_{x}") for x in ("qc", "gc")})
+    methods = ("avg", "fifo", "lifo")
+    return per.select(
+        "ticker", F.col("_l.cum_quantity").alias("quantity"), *(f"cost_{m}_{x}" for x in ("qc", "gc") for m in methods),
+        *((F.col("_flow") + F.col(f"cost_{m}_gc")).alias(f"realised_{m}_gc") for m in methods),
     )
-    per = enriched_all.groupBy("ticker").agg(
-        last.alias("_l"), F.sum("cashflow_gc").alias("_cf"), F.sum("income_gc").alias("_inc")
-    )
-    cols = [F.col("_l.cum_quantity").alias("quantity")]
-    for x in ("qc", "gc"):
-        cols += [F.col(f"_l.cost_{x}_{m}").alias(f"cost_{m}_{x}") for m in ("avg", "fifo", "lifo")]
-    cols += [(F.col("_cf") + F.col(f"_l.cost_gc_{m}") - F.col("_inc")).alias(f"realised_{m}_gc")
-             for m in ("avg", "fifo", "lifo")]
-    return per.select("ticker", *cols)
 
 
 def realised_pnl_by_sale(enriched_prev: DataFrame, method_suffix: str = "avg") -> DataFrame:

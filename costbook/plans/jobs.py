@@ -340,7 +340,8 @@ def realised_pnl_by_year(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
 def cost_method_comparison(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per ticker, final cost and realised profit under all three methods."""
-    return rp.cost_method_comparison(_valuation(spark, tables_dir, as_of).enriched_multi((AVERAGE, FIFO, LIFO)))
+    v = _valuation(spark, tables_dir, as_of)
+    return rp.cost_method_comparison(v.enriched(), lm.open_lots(v.rated(), FIFO), lm.open_lots(v.rated(), LIFO))
 
 
 def realised_pnl_by_sale(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
