@@ -76,22 +76,23 @@ def export_quarantine(exports: DataFrame) -> DataFrame:
     )
 
 
-def stored_keys(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Trade keys of the ledger within the period of the given lines.
+def stored_keys(exports: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Trade keys of the ledger within the period that the export lines cover.
 
     The period is known before the ledger is read, so a day's sync skips the files of other
     years and shuffles only the keys that can match.
     """
-    period = lines.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    dates = exports.select(parse_month_first_time("date").alias("date"))
+    period = dates.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     within = F.col("date").between(period.select("first").scalar(), period.select("last").scalar())
     return ledger.where(within).select(*TRADE_KEY)
 
 
 def ledger_delta(exports: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per file on its own: valid lines whose trade key is not in the stored ledger."""
-    lines = ledger_normalize(exports)
     return (
-        lines.join(stored_keys(lines, ledger), TRADE_KEY, "left_anti")
+        ledger_normalize(exports)
+        .join(stored_keys(exports, ledger), TRADE_KEY, "left_anti")
         .select("export_file", "line_no", "date", "type", "security_name", "ticker", "currency", *NUMBER_FIELDS)
     )
 
@@ -111,9 +112,9 @@ def _added_lines(exports: DataFrame, ledger: DataFrame) -> DataFrame:
     # Lines whose key is not stored yet, checkpointed to the shared folder: the first-file
     # aggregate, the join back and the numbering all read them, and classifying every
     # export line once is the expensive part of a sync.
-    lines = ledger_normalize(exports)
     fresh = (
-        lines.join(stored_keys(lines, ledger), TRADE_KEY, "left_anti")
+        ledger_normalize(exports)
+        .join(stored_keys(exports, ledger), TRADE_KEY, "left_anti")
         .join(file_ranks(exports), FILE_ORDER)
         .checkpoint(eager=True)
     )

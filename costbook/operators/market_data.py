@@ -18,6 +18,8 @@ from costbook.operators.ledger_checks import symbol_universe
 
 PAYLOAD_KEY = ["requested_symbol", "fetch_range", "fetched_at", "body"]
 QUOTE_FIELDS = ["open", "high", "low", "close", "volume"]
+#: The fetch time and array position of the payload bar that a stored bar came from; null if it came otherwise.
+BAR_VERSION = ["_fetched_at", "_pos"]
 UPSERT_KEY = ["bar_date", "symbol", "currency", "exchangeName", "instrumentType"]
 META_FIELDS = [f.name for f in schemas.BAR_METADATA.fields]
 
@@ -130,14 +132,15 @@ def _null_safe(left: DataFrame, right: DataFrame):
 
 
 def latest_bar_per_key(bars_with_order: DataFrame) -> DataFrame:
-    """The bar of the latest (fetched_at, pos) per upsert key (nulls equal), map-side combined."""
-    winner = F.max_by(F.struct(*schemas.BAR_COLUMNS), F.struct("fetched_at", "pos"))
+    """The bar of the latest (fetched_at, pos) per upsert key (nulls equal) with its version, map-side combined."""
+    version = (F.col("fetched_at").alias("_fetched_at"), F.col("pos").cast("long").alias("_pos"))
+    winner = F.max_by(F.struct(*schemas.BAR_COLUMNS, *version), F.struct("fetched_at", "pos"))
     keyed = bars_with_order.select(
         "fetched_at", "pos", *schemas.BAR_COLUMNS,
         *[c.alias(f"_r{i}") for i, c in enumerate(_key_cols(bars_with_order))],
     )
     return keyed.groupBy(*[f"_r{i}" for i in range(len(UPSERT_KEY))]).agg(winner.alias("_w")).select(
-        *[f"_r{i}" for i in range(len(UPSERT_KEY))], *[F.col(f"_w.{c}").alias(c) for c in schemas.BAR_COLUMNS]
+        *[f"_r{i}" for i in range(len(UPSERT_KEY))], "_w.*"
     )
 
 
@@ -152,6 +155,23 @@ def upsert_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep.select(*schemas.BAR_COLUMNS).unionByName(winners.select(*schemas.BAR_COLUMNS))
 
 
+def upsert_newer_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert bars with versions, keeping per key the bar of the newest (fetched_at, pos) seen so far.
+
+    The incoming winner of a key is applied only when no stored row of the key has an equal
+    or newer version; stored rows without a version lose to any payload bar. Applied winners
+    replace every stored row of their key.
+    """
+    winners = latest_bar_per_key(incoming)
+    columns = [*schemas.BAR_COLUMNS, *BAR_VERSION]
+    keyed = stored.select(*columns, *[c.alias(f"_k{i}") for i, c in enumerate(_key_cols(stored))])
+    versioned = keyed.where(F.col("_fetched_at").isNotNull())
+    not_older = F.struct(*[versioned[c] for c in BAR_VERSION]) >= F.struct(*[winners[c] for c in BAR_VERSION])
+    applied = winners.join(versioned, _null_safe(versioned, winners) & not_older, "left_anti")
+    keep = keyed.join(applied, _null_safe(keyed, applied), "left_anti")
+    return keep.select(*columns).unionByName(applied.select(*columns))
+
+
 def applied_daily_payloads(payloads: DataFrame, ledger: DataFrame) -> DataFrame:
     """Usable 5-day payloads of traded symbols and FX pairs (exact repeats once)."""
     universe = symbol_universe(ledger)
@@ -179,7 +199,8 @@ def refresh_bars_full(
     """Replace the whole history of each scope symbol with its latest usable 30-year payload.
 
     Scope is `symbols` or, when empty, every securities `sec_id`. Symbols without such a
-    payload, and symbols outside the scope, keep their stored rows exactly.
+    payload, and symbols outside the scope, keep their stored rows exactly. If `bars` has
+    versions, the new rows have theirs.
     """
     scope = reload_scope(securities, symbols)
     p = payloads.where(F.col("fetch_range") == "30y")
@@ -192,7 +213,8 @@ def refresh_bars_full(
     winners = latest_bar_per_key(new_bars)
     replaced = winners.select(F.col("metadata.symbol").alias("_sym")).distinct()
     keep = bars.join(replaced, bars["metadata.symbol"] == replaced["_sym"], "left_anti")
-    return keep.select(*schemas.BAR_COLUMNS).unionByName(winners.select(*schemas.BAR_COLUMNS))
+    columns = [*schemas.BAR_COLUMNS, *(c for c in BAR_VERSION if c in bars.columns)]
+    return keep.select(*columns).unionByName(winners.select(*columns))
 
 
 def bar_load_audit(bars: DataFrame, payloads: DataFrame, ledger: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
@@ -221,6 +243,13 @@ def bar_load_audit(bars: DataFrame, payloads: DataFrame, ledger: DataFrame, tz:
     )
 
 
+def latest_payloads(payloads: DataFrame) -> DataFrame:
+    """The latest usable payload of each requested symbol, as landed (ties: later range, then later text)."""
+    last = F.max(F.struct("fetched_at", "fetch_range", "body"))
+    per = usable_payloads(payloads).groupBy("requested_symbol").agg(last.alias("p"))
+    return per.select("requested_symbol", "p.fetch_range", "p.fetched_at", "p.body")
+
+
 def _latest_usable_per_symbol(usable: DataFrame) -> DataFrame:
     """The latest usable payload of each requested symbol (ties: later fetch_range text)."""
     pick = F.max_by(F.struct("_r", "fetched_at"), F.struct("fetched_at", "fetch_range", "body"))

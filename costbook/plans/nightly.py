@@ -6,7 +6,8 @@
 
 Each step writes a new snapshot (or appends to the ledger) in one job commit, so a run
 that fails leaves every table readable at its previous state, and a rerun with no new
-input reproduces the same contents.
+input reproduces the same contents. Bars keep the version of the payload they came from, as the
+streams do, so that on one table the newest fetch wins whichever way it arrived.
 """
 
 from __future__ import annotations
@@ -14,21 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costbook import schemas
 from costbook.config import AVERAGE, MARKET_TZ
 from costbook.operators import ledger_sync as ls
 from costbook.operators import market_data as md
 from costbook.plans.valuation import Valuation
-from costbook.sources.store import TableStore
+from costbook.sources.store import TableStore, versioned_bars
+
+
+def refresh_dimension(store: TableStore, payloads: DataFrame, tz: str = MARKET_TZ) -> None:
+    """Rebuild the securities snapshot from new payloads and the latest one known of every symbol.
+
+    That one payload per symbol is kept as a table of its own, so earlier payloads are never read again.
+    """
+    payloads = payloads.select(*md.PAYLOAD_KEY)
+    if store.has("latest_payloads"):
+        payloads = payloads.unionByName(store.read_snapshot("latest_payloads", schemas.PAYLOADS))
+    store.write_snapshot("latest_payloads", md.latest_payloads(payloads))
+    latest = store.read_snapshot("latest_payloads", schemas.PAYLOADS)
+    store.write_securities(md.refresh_securities(store.ledger(), latest, store.security_keys(), tz))
 
 
 def market_data_feed(store: TableStore, payloads: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Refresh securities and bars from landed payloads; per-security bar counts before and after."""
     ledger = store.ledger()
     current_bars = store.bars()
-    store.write_securities(md.refresh_securities(ledger, payloads, store.security_keys(), tz))
+    refresh_dimension(store, payloads, tz)
     store.write_snapshot("payload_rejects", md.payload_rejects(payloads))
     store.write_snapshot("security_rejects", md.security_rejects(ledger, payloads))
-    store.write_bars(md.refresh_bars_incremental(current_bars, payloads, ledger, tz))
+    incoming = md.payload_bars(md.applied_daily_payloads(payloads, ledger), tz)
+    store.write_bars(md.upsert_newer_bars(versioned_bars(store), incoming))
     new_sec, new_bars = store.securities(), store.bars()
     before = current_bars.groupBy(F.col("metadata.symbol").alias("_s")).agg(F.count("*").alias("bars_before"))
     after = new_bars.groupBy(F.col("metadata.symbol").alias("_s")).agg(F.count("*").alias("bars_after"))
@@ -53,7 +69,7 @@ def full_history_reload(store: TableStore, payloads: DataFrame, symbols=(), tz:
     payloads = payloads.where("fetch_range = '30y'")
     old, scope = store.bars(), md.reload_scope(store.securities(), symbols)
     store.write_snapshot("reload_rejects", md.payload_rejects(payloads))
-    store.write_bars(md.refresh_bars_full(old, payloads, store.securities(), symbols, tz))
+    store.write_bars(md.refresh_bars_full(versioned_bars(store), payloads, store.securities(), symbols, tz))
 
     def counted(bars: DataFrame, name: str) -> DataFrame:
         return bars.groupBy(F.col("metadata.symbol").alias("bar_symbol")).agg(F.count("*").alias(name))

@@ -115,8 +115,9 @@ class TableStore:
         return self.write_snapshot("securities", snapshot)
 
     def write_bars(self, bars: DataFrame) -> str:
-        """Write a new snapshot in the order of symbols and days, so that filters on them skip files."""
-        return self.write_snapshot("daily_bars", bars.orderBy("metadata.symbol", "bar_date"))
+        """Write a new snapshot, each symbol in one file and sorted, so that filters on symbols and days skip row groups."""
+        placed = bars.repartition(F.col("metadata.symbol")).sortWithinPartitions("metadata.symbol", "bar_date")
+        return self.write_snapshot("daily_bars", placed)
 
     def read_all(self, name: str) -> DataFrame:
         """The distinct rows of all committed snapshots, such as the rejects of every batch."""

@@ -23,8 +23,9 @@ from costbook.config import AVERAGE, MARKET_TZ
 from costbook.operators import ledger_sync as ls
 from costbook.operators import market_data as md
 from costbook.operators.prices import latest_prices
+from costbook.plans.nightly import refresh_dimension
 from costbook.plans.valuation import Valuation
-from costbook.sources.store import VERSIONED_BARS, TableStore, versioned_bars
+from costbook.sources.store import TableStore, versioned_bars
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -84,45 +85,14 @@ def stream_positions(spark: SparkSession, store: TableStore, landing_dir: str, c
     return _run(q, checkpoint, available_now)
 
 
-def upsert_versioned(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert bars, keeping per key the bar of the newest (fetched_at, pos) seen so far.
-
-    A batch's winner per key is applied only when no stored row of the key holds an equal
-    or newer version; stored rows without a version (loaded before any payload) lose to
-    any payload bar. Applied winners replace every stored row of their key.
-    """
-    n = len(md.UPSERT_KEY)
-    version = F.struct(F.col("fetched_at"), F.col("pos"))
-    w = incoming.select(
-        *schemas.BAR_COLUMNS, "fetched_at", F.col("pos").cast("long").alias("pos"),
-        *[c.alias(f"_r{i}") for i, c in enumerate(md._key_cols(incoming))],
-    ).groupBy(*[f"_r{i}" for i in range(n)]).agg(
-        F.max_by(F.struct(*schemas.BAR_COLUMNS, "fetched_at", "pos"), version).alias("_w")
-    ).select(*[f"_r{i}" for i in range(n)], "_w.*")
-    keyed = stored.select(*[f.name for f in VERSIONED_BARS.fields],
-                          *[c.alias(f"_k{i}") for i, c in enumerate(md._key_cols(stored))])
-    versioned = keyed.where(F.col("_fetched_at").isNotNull())
-    not_older = F.struct(versioned["_fetched_at"], versioned["_pos"]) >= F.struct(w["fetched_at"], w["pos"])
-    applied = w.join(versioned, md._null_safe(versioned, w) & not_older, "left_anti")
-    keep = keyed.join(applied, md._null_safe(keyed, applied), "left_anti")
-    return keep.select(*[f.name for f in VERSIONED_BARS.fields]).unionByName(
-        applied.select(*schemas.BAR_COLUMNS, F.col("fetched_at").alias("_fetched_at"), F.col("pos").alias("_pos"))
-    )
-
-
 def _bars_batch(store: TableStore, batch: DataFrame, tz: str, after=None) -> None:
     batch = batch.persist()
     try:
         ledger = store.ledger()
-        store.write_snapshot("payload_log", batch.select(*md.PAYLOAD_KEY))
         store.write_snapshot("payload_rejects", md.payload_rejects(batch))
         incoming = md.payload_bars(md.applied_daily_payloads(batch, ledger), tz)
-        store.write_bars(upsert_versioned(versioned_bars(store), incoming))
-        # The dimension is a snapshot of the latest usable payload of every symbol landed
-        # so far, not only of this batch's symbols.
-        logged = [f"{store.path('payload_log')}/version={v}" for v in store.versions("payload_log")]
-        all_payloads = store.spark.read.schema(schemas.PAYLOADS).parquet(*logged)
-        store.write_securities(md.refresh_securities(ledger, all_payloads, store.security_keys(), tz))
+        store.write_bars(md.upsert_newer_bars(versioned_bars(store), incoming))
+        refresh_dimension(store, batch, tz)
         if after is not None:
             after(store)
     finally:

@@ -11,6 +11,7 @@ from costbook.plans import nightly
 from costbook.plans.valuation import Valuation
 from costbook.sources.sheets import read_sheets
 from costbook.sources.store import TableStore
+from costbook.streaming import jobs
 from tests.conftest import bars_df, day, ledger_df
 
 
@@ -53,6 +54,34 @@ def test_full_reload_replaces_only_symbols_with_usable_history(spark, tmp_path):
     assert [r.status for r in store.read_latest("reload_rejects").collect()] == ["not_json"]
 
 
+def test_newest_fetch_wins_however_it_arrives(spark, tmp_path):
+    """A batch feed and a full reload, then a stream of older and newer payloads, on one table."""
+    bars = bars_df(spark, [("AAA", "SGD", dt.date(2023, 1, 1), 9.0)])
+    known = spark.createDataFrame([], schemas.SECURITIES)
+    trades = [(i, day(1), "Buy", s, s, "SGD", 1.0, 1.0, 0.0) for i, s in enumerate(("AAA", "BBB"))]
+    store = TableStore(spark, f"{tmp_path}/tables").initialise(ledger_df(spark, trades), known, bars)
+    landed = lambda *rows: spark.createDataFrame(rows, schemas.PAYLOADS)
+    priced = lambda symbol, days, close: body(symbol, days).replace('"close": [2.0', f'"close": [{close}')
+
+    counts = nightly.market_data_feed(store, landed(("AAA", "5d", day(10), priced("AAA", [2, 3], 20.0)))).collect()
+    assert [(r.sec_id, r.bars_before, r.bars_after) for r in counts] == [("AAA", 1, 3)]
+    full = nightly.full_history_reload(store, landed(("BBB", "30y", day(10), priced("BBB", [2], 30.0)))
+                                       .unionByName(landed(("AAA", "5d", day(11), "unused"))), ["BBB"]).collect()
+    assert [(r.symbol, r.rows_after) for r in full] == [("BBB", 1)]
+
+    def stream(*rows):
+        landed(*rows).write.mode("append").parquet(f"{tmp_path}/landing")
+        jobs.stream_bars_upsert(spark, store, f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
+        rows = store.bars().where("bar_date = '2024-01-02'").collect()
+        return {r.metadata.symbol: r.close for r in rows}
+
+    older = stream(*[(s, "5d", day(9), priced(s, [2], 1.0)) for s in ("AAA", "BBB")])
+    assert older == {"AAA": 20.0, "BBB": 30.0}
+    assert stream(("BBB", "5d", day(12), priced("BBB", [2], 31.0))) == {"AAA": 20.0, "BBB": 31.0}
+    assert sorted(r.sec_id for r in store.securities().collect()) == ["AAA", "BBB"]
+    assert store.read_latest("latest_payloads").count() == 2
+
+
 def test_security_versions(spark):
     seen = [(1, "X"), (2, "X"), (3, "Y"), (3, "Y"), (4, "X")]
     rows = spark.createDataFrame([("AAA", "5d", day(d), body("AAA", [d], exchange=x)) for d, x in seen], schemas.PAYLOADS)
