@@ -11,6 +11,7 @@ all other tokens are ordinary.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,6 +103,18 @@ def best_stretch(ratios: np.ndarray) -> float:
     return float((sums[STRETCH - 1 :] - np.minimum.accumulate(sums[: len(sums) - STRETCH + 1])).max())
 
 
+def _covered(spans: list[tuple[int, int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that sorted spans cover together."""
+    starts, ends = [], []
+    for start, _, end, _ in spans:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_secrets(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
     """The secrets of every text: doc_id and spans (kind, start, end), by start and kind.
 
@@ -115,11 +128,13 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RAT
         for batch in batches:
             out = []
             for text in batch.column(1).to_pylist():
-                found = _known(text)
+                found = sorted(_known(text))
+                starts, ends = _covered(found)
                 for m in TOKEN.finditer(text):
-                    if best_stretch(table[_pairs([m[0]])]) > min_ratio:
-                        if not any(start < m.end() and m.start() < end for start, _, end, _ in found):
-                            found.append((m.start(), 3, m.end(), m.start()))
+                    after = bisect_right(ends, m.start())
+                    free = after == len(ends) or starts[after] >= m.end()
+                    if free and best_stretch(table[_pairs([m[0]])]) > min_ratio:
+                        found.append((m.start(), 3, m.end(), m.start()))
                 out.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end, _ in sorted(found)])
             spans = pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), spans], ["doc_id", "spans"])

@@ -1,5 +1,7 @@
 """All keys and passwords here are made up for the tests."""
 
+import time
+
 import numpy as np
 
 from costbook.llm import secret_scan
@@ -43,5 +45,13 @@ def test_models_tell_random_strings_from_identifiers(documents):
     assert np.mean([found[i] != [] for i in range(200, 300)]) < 0.05
 
 
+def test_a_long_list_of_hashes_and_keys_takes_seconds(documents):
+    text = f"{'0123456789abcdef' * 2} secret={'ab12' * 8} {KEY}{KEY}\n" * 60_000
+    started = time.monotonic()
+    found = spans(documents([text]), np.ones((128, 128)))[0]
+    assert time.monotonic() - started < 60
+    assert [kind for kind, _, _ in found[:4]] == ["hex", "assign", "hex", "random"] and len(found) == 4 * 60_000
+
+
 def test_empty_table(documents):
     assert spans(documents([]), secret_scan.train(documents([]))) == {}
