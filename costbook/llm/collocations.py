@@ -3,9 +3,9 @@
 Nodes are phrases, edges are phrases of one more word that join two overlapping nodes, and an edge's weight is how
 often it occurs. Only the longest phrase that starts at each word is counted, so every word adds one:
 
-1. Spark counts neighbouring words by hash. Pairs rarer than LEAST cannot be part of a result, so the text is cut
-   there into paths. The frequent pairs are kept as a bitmap of fixed size; what it lets through by mistake costs
-   time only.
+1. Spark counts pairs of neighbouring words by hash, then triples of frequent pairs. What is rarer than LEAST cannot
+   be part of a result, so the text is cut there into paths. Frequent ones are kept as bitmaps of fixed size; what
+   these let through by mistake costs time only.
 2. Each word of a path adds one to the edge of LONGEST words that starts there, or near the path's end to the
    shorter phrase that is left.
 3. The count of a shorter phrase is the flow through its node: the weights of all edges that leave it,
@@ -34,8 +34,8 @@ LEAST = 30
 #: A phrase is dropped if a longer one holds this share (in percent) of its occurrences.
 COVERED = 80
 TOP_PHRASES = 2000
-#: Bits of the map of frequent pairs (16 MB).
-PAIR_BITS = 1 << 27
+#: Bits of each map of frequent neighbours (16 MB).
+MAP_BITS = 1 << 27
 BLOCK_BYTES = 1 << 20
 #: Phrases that a task counts before it passes them on.
 COUNTED_PHRASES = 200_000
@@ -51,8 +51,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """Rows (lang, text) to blocks of one language: its name, words with piece ends between them, and hashes of all
-    pairs of neighbours (0 where a piece ends)."""
+    """Rows (lang, text) to blocks of one language: its name, words with piece ends between them, and the words' hashes
+    (0 where a piece ends)."""
     for batch in batches:
         langs = batch.column(0).to_pylist()
         _, bounds = text_bytes(batch.column(1))
@@ -63,37 +63,65 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
             for lang, own in texts.items():
                 words = _END.join(own).translate(_PIECES).replace(_END, b" . ").split()
                 names = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-                inside = names != np.uint64(xxhash.xxh64_intdigest(_END))
-                pairs = _mix(_mix(names[:-1] + np.uint64(xxhash.xxh64_intdigest(lang))) + names[1:]) | np.uint64(1)
-                yield lang, words, np.where(inside[:-1] & inside[1:], pairs, np.uint64(0))
+                ends = names == np.uint64(xxhash.xxh64_intdigest(_END))
+                names = _mix(names + np.uint64(xxhash.xxh64_intdigest(lang))) | np.uint64(1)
+                names[ends] = 0
+                yield lang, words, names
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, pairs in _blocks(batches):
-        found, n = np.unique(pairs[pairs != 0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
+def _hashed(names: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of `size` neighbouring words from each word; 0 where a piece ends before."""
+    total, inside = names, names != 0
+    for i in range(1, size):
+        total = _mix(total[:-1]) + names[i:]
+        inside = inside[:-1] & (names[i:] != 0)
+    return np.where(inside, _mix(total) | np.uint64(1), np.uint64(0))
 
 
-def frequent_pairs(texts: DataFrame) -> np.ndarray:
-    """A bitmap of PAIR_BITS bits with every pair of neighbours that occurs LEAST times in its language."""
-    counted = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("pair", 1).bitwiseAND(F.lit(PAIR_BITS - 1))
+def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each hash."""
+    bit = (hashes >> np.uint64(1)) & np.uint64(64 * len(bitmap) - 1)
+    return ((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1) & (hashes != 0)
+
+
+def _count(size: int, shorter):
+    """Count `size` neighbouring words by hash, where those without the first or the last one are frequent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, names in _blocks(batches):
+            hashes = _hashed(names, size)
+            wanted = hashes != 0
+            if shorter is not None:
+                inner = _known(shorter.value, _hashed(names, size - 1))
+                wanted &= inner[:-1] & inner[1:]
+            found, n = np.unique(hashes[wanted], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    return run
+
+
+def frequent_neighbours(texts: DataFrame, size: int, shorter=None) -> np.ndarray:
+    """A bitmap of MAP_BITS bits with all `size` neighbouring words that occur LEAST times in their language.
+
+    `shorter` is the broadcast bitmap of one word less, if there is one.
+    """
+    counted = texts.mapInArrow(_count(size, shorter), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    bit = F.shiftrightunsigned("hash", 1).bitwiseAND(F.lit(MAP_BITS - 1))
     value = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
     cells = counted.where(F.col("n") >= LEAST).groupBy(F.shiftright(bit, 6).alias("cell"))
     table = cells.agg(F.bit_or(value).alias("bits")).toArrow()
-    bitmap = np.zeros(PAIR_BITS // 64, np.uint64)
+    bitmap = np.zeros(MAP_BITS // 64, np.uint64)
     bitmap[table["cell"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def _edges(texts: DataFrame, frequent) -> DataFrame:
+def _edges(texts: DataFrame, pairs, triples) -> DataFrame:
     """Occurrences of the longest phrase that starts at each word: lang, phrase, size and n.
 
     The empty phrase of size 0 stands for all words. A phrase may have several rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = frequent.value
         counts: dict[tuple[str, int], Counter] = defaultdict(Counter)
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -103,14 +131,15 @@ def _edges(texts: DataFrame, frequent) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
             counts.clear()
 
-        for lang, words, pairs in _blocks(batches):
-            bit = (pairs >> np.uint64(1)) & np.uint64(64 * len(bitmap) - 1)
-            joined = (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-            joined = np.append(joined & (pairs != 0), [False] * LONGEST)
-            size = np.array([x != _END for x in words], np.int64)
-            on = size == 1
-            for i in range(LONGEST - 1):
-                on = on & joined[i : i + len(words)]
+        for lang, words, names in _blocks(batches):
+            pair, triple = (
+                np.append(_known(x.value, _hashed(names, n)), [False] * LONGEST) for n, x in ((2, pairs), (3, triples))
+            )
+            size = (names != 0).astype(np.int64)
+            on = pair[: len(words)]
+            size += on
+            for i in range(LONGEST - 2):
+                on = on & triple[i : i + len(words)]
                 size += on
             counts[lang, 0][b""] += int((size > 0).sum())
             for n in range(1, LONGEST + 1):
@@ -132,7 +161,9 @@ def collocations(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts have no words. Repeated rows count each time; an empty table gives no rows.
     """
     texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    edges = _edges(texts, spark.sparkContext.broadcast(frequent_pairs(texts)))
+    pairs = spark.sparkContext.broadcast(frequent_neighbours(texts, 2))
+    triples = spark.sparkContext.broadcast(frequent_neighbours(texts, 3, pairs))
+    edges = _edges(texts, pairs, triples)
     flow = edges.select("lang", F.explode(F.sequence(F.least(F.lit(1), "size"), "size")).alias("size"), "phrase", "n")
     flow = flow.withColumn("phrase", F.expr("substring_index(phrase, ' ', size)"))
     nodes = flow.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)

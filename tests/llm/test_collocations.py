@@ -36,7 +36,7 @@ def test_pairs_let_through_by_mistake_change_nothing(spark, documents, monkeypat
     rng = random.Random(10)
     docs = documents([(" ".join(rng.choices("abcdefghijklmnopqrstuvw", k=40)), "en", None) for _ in range(400)])
     exact = found(spark, docs)
-    monkeypatch.setattr(collocations, "PAIR_BITS", 64)
+    monkeypatch.setattr(collocations, "MAP_BITS", 64)
     assert exact and found(spark, docs) == exact
 
 
@@ -46,7 +46,7 @@ def test_blocks_do_not_change_the_pairs(monkeypatch):
 
     def counted():
         total = Counter()
-        for part in collocations._count_pairs(iter([batch])):
+        for part in collocations._count(2, None)(iter([batch])):
             total.update(dict(zip(*(x.to_pylist() for x in part.columns), strict=True)))
         return total
 
