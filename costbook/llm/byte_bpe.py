@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 #: How the vocabulary's authors split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Answers that one Python worker keeps; it starts anew when they are full.
+#: Pieces that one Python worker keeps; it starts anew when they are full.
 CACHED_PIECES = 100_000
-CACHED_PAIRS = 100_000
+#: Answers on pairs of tokens that it keeps, 8 bytes each; a new one takes the place of one with the same slot.
+PAIR_SLOTS = 1 << 20
 
 
 def _ranks(rank_lines: bytes) -> dict[bytes, int]:
@@ -47,7 +49,7 @@ class Encoder:
         for token in self.ranks:
             self.trie.add_word(token.decode("latin-1"), len(token))
         self.trie.make_automaton()
-        self.compatible: dict[tuple[bytes, bytes], bool] = {}
+        self.compatible = array("q", [-1]) * PAIR_SLOTS
 
     def merge(self, data: bytes) -> list[bytes]:
         """The plain merges: joins the pair of lowest rank until none is left. For short data."""
@@ -61,17 +63,20 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def fits(self, before: bytes, token: bytes) -> bool:
+    def fits(self, before: bytes, token: bytes, rank: int) -> bool:
         """Whether `token` can follow `before` (empty: at the start); remembers the answer."""
-        if len(self.compatible) >= CACHED_PAIRS:
-            self.compatible.clear()
+        pair = (self.ranks[before] + 1 if before else 0) << 32 | rank
+        slot = pair * 0x9E3779B1 % 0xFFFFFFFB & (PAIR_SLOTS - 1)
+        known = self.compatible[slot]
+        if known >> 1 == pair:
+            return bool(known & 1)
         answer = self.merge(before + token) == [x for x in (before, token) if x]
-        self.compatible[before, token] = answer
+        self.compatible[slot] = pair << 1 | answer
         return answer
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
-        ranks, known = self.ranks, self.compatible.get
+        ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
         size = len(piece)
@@ -84,10 +89,9 @@ class Encoder:
         while at < size:
             while length:
                 token = piece[at : at + length]
-                if token in ranks and at + length not in failed:
-                    fits = known((before, token))
-                    if fits or fits is None and self.fits(before, token):
-                        break
+                rank = ranks.get(token)
+                if rank is not None and at + length not in failed and self.fits(before, token, rank):
+                    break
                 length -= 1
             if length:
                 chosen.append(token)
