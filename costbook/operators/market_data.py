@@ -24,8 +24,13 @@ UPSERT_KEY = ["bar_date", "symbol", "currency", "exchangeName", "instrumentType"
 META_FIELDS = [f.name for f in schemas.BAR_METADATA.fields]
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Every payload row with `status`, the first result `_r` and the first quote `_q`.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, through which the optimiser copies no expression."""
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def decode_payloads(payloads: DataFrame, body=schemas.CHART_BODY) -> DataFrame:
+    """Every payload row with `status`, the first result `_r` and the first quote `_q`, read by the schema `body`.
 
     status is the first failing check: not_json, no_result, no_timestamp, unequal_arrays;
     otherwise ok.
@@ -37,7 +42,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     one_document = F.coalesce(F.try_variant_get(strict, "$[1]", "int") == 7, F.lit(False)) & F.try_variant_get(
         strict, "$[2]", "string"
     ).isNull()
-    parsed = payloads.withColumn("_j", F.from_json("body", schemas.CHART_BODY)).withColumn("_one", one_document)
+    parsed = payloads.withColumn("_j", F.from_json("body", body)).withColumn("_one", one_document)
     r = F.get(F.col("_j.chart.result"), 0)
     quote = F.get(F.col("_r.indicators.quote"), 0)
     volume = F.transform(quote["volume"], lambda x: x.try_cast("long"))
@@ -52,9 +57,8 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.col("_q").isNull() | lacks | unequal, F.lit("unequal_arrays"))
         .otherwise(F.lit("ok"))
     )
-    decoded = staged.withColumn("status", status).drop("_j", "_one")
-    # A filter on the result would repeat the parse below itself; it can't pass a generator.
-    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
+    # A filter on the result would otherwise repeat the parse below itself.
+    return computed_once(staged.withColumn("status", status).drop("_j", "_one"))
 
 
 def chart_decode(payloads: DataFrame) -> DataFrame:
@@ -466,7 +470,7 @@ def bar_symbol(sec_id_col) -> F.Column:
 # Reference SQL (DuckDB) for payload decoding and bar loads.
 
 # Every payload of {source} with its first result, first quote and decode status.
-_DECODED_TEMPLATE = """
+DECODED_PAYLOADS_TEMPLATE = """
 WITH p AS (
   SELECT requested_symbol, fetch_range, fetched_at, body,
          CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_json
@@ -499,7 +503,7 @@ s AS (
 SELECT * FROM s
 """
 
-DECODED_PAYLOADS_SQL = _DECODED_TEMPLATE.format(source="chart_payloads")
+DECODED_PAYLOADS_SQL = DECODED_PAYLOADS_TEMPLATE.format(source="chart_payloads")
 
 # Every payload classified.
 CHART_DECODE_SQL = f"""
@@ -512,7 +516,7 @@ FROM ({DECODED_PAYLOADS_SQL}) d
 # One row per array position of each usable payload (exact repeats once).
 _PAYLOAD_BARS = f"""
 WITH du AS (
-  SELECT * FROM ({_DECODED_TEMPLATE.format(
+  SELECT * FROM ({DECODED_PAYLOADS_TEMPLATE.format(
       source="(SELECT DISTINCT requested_symbol, fetch_range, fetched_at, body FROM chart_payloads)")}) d
   WHERE status = 'ok'),
 x AS (
@@ -614,7 +618,7 @@ FROM (SELECT ticker, count(*) AS n_trades FROM trade_ledger GROUP BY 1) t
 LEFT JOIN (SELECT metadata.symbol AS s, max(bar_date) AS last_bar_date FROM daily_bars GROUP BY 1) b ON b.s = t.ticker
 """
 
-_DISTINCT_DECODED = _DECODED_TEMPLATE.format(
+_DISTINCT_DECODED = DECODED_PAYLOADS_TEMPLATE.format(
     source="(SELECT DISTINCT requested_symbol, fetch_range, fetched_at, body FROM chart_payloads)")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costbook.config import AVERAGE, FIFO, LIFO
+from costbook.operators import attribution
+from costbook.operators import corporate_actions as ca
 from costbook.operators import cost_basis as cb
 from costbook.operators import ledger_checks as lc
 from costbook.operators import ledger_sync as ls
@@ -441,3 +443,36 @@ def trade_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def securities_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of every security's attributes with their periods."""
     return md.securities_history(load_tables(spark, tables_dir).payloads)
+
+
+def monthly_profit_attribution(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """SGD profit of every position in every month."""
+    v = _valuation(spark, tables_dir, as_of)
+    return attribution.monthly_profit_attribution(v.valued(), v.bars, v.fx(), v.day)
+
+
+# Corporate actions ---------------------------------------------------------------------
+
+
+def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily closes restated for later splits and dividends."""
+    return ca.split_adjusted_prices(load_tables(spark, tables_dir).actions)
+
+
+def dividend_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Declared dividends on the units held beside the dividends booked."""
+    t = load_tables(spark, tables_dir)
+    return ca.dividend_reconciliation(t.actions, t.ledger, as_of)
+
+
+def dividend_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The next year's dividends on the open positions."""
+    v = _valuation(spark, tables_dir, as_of)
+    return ca.dividend_forecast(load_tables(spark, tables_dir).actions, v.report(), v.day)
+
+
+def bars_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without a stored close that the corporate-action quotes can fill."""
+    t = load_tables(spark, tables_dir)
+    return ca.missing_bars(t.actions, t.bars).select(
+        "metadata.symbol", "bar_date", "metadata.currency", "open", "high", "low", "close", "reason")

@@ -3,6 +3,7 @@
 * `market_data_feed`: rebuild the securities snapshot, then upsert the daily bars.
 * `nightly_valuation`: sync new trades, run the market-data feed on the synced ledger,
   then value the open positions on the updated tables.
+* `backfill_bars`: fill days without a close from corporate-action quotes.
 
 Each step writes a new snapshot (or appends to the ledger) in one job commit, so a run
 that fails leaves every table readable at its previous state, and a rerun with no new
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from costbook import schemas
 from costbook.config import AVERAGE, MARKET_TZ
+from costbook.operators import corporate_actions as ca
 from costbook.operators import ledger_sync as ls
 from costbook.operators import market_data as md
 from costbook.plans.valuation import Valuation
@@ -84,6 +86,20 @@ def full_history_reload(store: TableStore, payloads: DataFrame, symbols=(), tz:
     return store.spark.read.parquet(store.write_snapshot("reload_counts", counts))
 
 
+def backfill_bars(store: TableStore, responses: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+    """Fill days without a stored close from corporate-action responses; the filled bars with their reasons.
+
+    The filled bars and the rejected responses are stored beside the bars, which are one new snapshot. So a failed run leaves
+    the old bars readable, and a second run finds nothing to fill. Any later payload replaces a filled bar.
+    """
+    rejects = md.decode_payloads(responses, schemas.ACTION_BODY).where("status <> 'ok'")
+    store.write_snapshot("action_rejects", rejects.select("requested_symbol", "fetched_at", "status"))
+    path = store.write_snapshot("filled_bars", ca.missing_bars(responses, store.bars(), tz))
+    filled = store.spark.read.parquet(path)
+    store.write_bars(ca.fill_bars(versioned_bars(store), filled))
+    return filled.select("metadata.symbol", "bar_date", "metadata.currency", "open", "high", "low", "close", "reason")
+
+
 def sync_into(store: TableStore, exports: DataFrame) -> DataFrame:
     """Append the new trades of `exports` to the store's ledger; store bad lines and counts per file."""
     current = store.ledger()

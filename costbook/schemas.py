@@ -104,46 +104,31 @@ SECURITIES_COLUMNS = [f.name for f in SECURITIES.fields]
 
 _PERIOD = _struct(("start", LongType()), ("end", LongType()))
 
+_QUOTE = _struct(*[(c, ArrayType(DoubleType())) for c in ("open", "high", "low", "close", "volume")])
+_CHART_META = _struct(
+    *[(f.name, f.dataType) for f in BAR_METADATA.fields],
+    ("currentTradingPeriod", _struct(("pre", _PERIOD), ("regular", _PERIOD), ("post", _PERIOD))),
+)
+
+
+def _chart_body(*more_fields):
+    """A chart response body; `more_fields` stand beside the quotes of a result."""
+    result = _struct(
+        ("meta", _CHART_META), ("timestamp", ArrayType(LongType())), ("indicators", _struct(("quote", ArrayType(_QUOTE)))), *more_fields
+    )
+    return _struct(("chart", _struct(("result", ArrayType(result)))))
+
+
 # The fields of a chart response body that any job reads; other fields are ignored.
-CHART_BODY = _struct(
-    (
-        "chart",
-        _struct(
-            (
-                "result",
-                ArrayType(
-                    _struct(
-                        (
-                            "meta",
-                            _struct(
-                                *[(f.name, f.dataType) for f in BAR_METADATA.fields],
-                                (
-                                    "currentTradingPeriod",
-                                    _struct(("pre", _PERIOD), ("regular", _PERIOD), ("post", _PERIOD)),
-                                ),
-                            ),
-                        ),
-                        ("timestamp", ArrayType(LongType())),
-                        (
-                            "indicators",
-                            _struct(
-                                (
-                                    "quote",
-                                    ArrayType(
-                                        _struct(
-                                            ("open", ArrayType(DoubleType())),
-                                            ("high", ArrayType(DoubleType())),
-                                            ("low", ArrayType(DoubleType())),
-                                            ("close", ArrayType(DoubleType())),
-                                            ("volume", ArrayType(DoubleType())),
-                                        )
-                                    ),
-                                ),
-                            ),
-                        ),
-                    )
-                ),
-            ),
-        ),
+CHART_BODY = _chart_body()
+
+ACTION_PAYLOADS = _struct(("requested_symbol", StringType()), ("fetched_at", TimestampNTZType()), ("body", StringType()))
+
+# A chart response that also lists the dividends and splits of its period.
+ACTION_BODY = _chart_body((
+    "events",
+    _struct(
+        ("dividends", ArrayType(_struct(("date", LongType()), ("amount", DoubleType())))),
+        ("splits", ArrayType(_struct(("date", LongType()), ("numerator", DoubleType()), ("denominator", DoubleType())))),
     ),
-)
+))

@@ -37,6 +37,11 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chart_payloads", schemas.PAYLOADS)
 
 
+def read_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Landed corporate-action responses `(requested_symbol, fetched_at, body)`."""
+    return read_table(spark, root, "action_payloads", schemas.ACTION_PAYLOADS)
+
+
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
     """Stored end-of-day bars with their metadata struct; FX pairs included."""
     return read_table(spark, root, "daily_bars", schemas.BARS)
@@ -56,6 +61,7 @@ class Tables:
     payloads: DataFrame
     bars: DataFrame
     securities: DataFrame
+    actions: DataFrame
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
@@ -65,4 +71,5 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
         payloads=read_payloads(spark, root),
         bars=read_bars(spark, root),
         securities=read_securities(spark, root),
+        actions=read_actions(spark, root),
     )

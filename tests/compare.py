@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["trade_ledger", "trade_exports", "chart_payloads", "daily_bars", "securities"]
+TABLES = ["trade_ledger", "trade_exports", "chart_payloads", "daily_bars", "securities", "action_payloads"]
 
 
 def at_reference_day(job, spark, tables_dir: str):

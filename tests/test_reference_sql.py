@@ -5,12 +5,17 @@ import os
 import pytest
 
 from costbook.operators import (
-    cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, performance, prices, reports,
+    attribution, corporate_actions, cost_basis, enrich, fx, ledger_checks, ledger_sync, market_data, performance, prices, reports,
 )
 from costbook.plans import jobs, valuation
 from tests.compare import assert_same, at_reference_day, duck
 
 CASES = {
+    "split_adjusted_prices": (jobs.split_adjusted_prices, corporate_actions.SPLIT_ADJUSTED_PRICES_SQL, ["symbol", "bar_date"]),
+    "dividend_reconciliation": (jobs.dividend_reconciliation, corporate_actions.DIVIDEND_RECONCILIATION_SQL, ["ticker", "ex_date"]),
+    "bars_backfill": (jobs.bars_backfill, corporate_actions.BARS_BACKFILL_SQL, ["symbol", "bar_date"]),
+    "monthly_profit_attribution": (jobs.monthly_profit_attribution, attribution.MONTHLY_PROFIT_ATTRIBUTION_SQL,
+                                   ["month", "security_name", "ticker", "currency"]),
     "daily_fx": (jobs.daily_fx, fx.DAILY_FX_SQL, ["date", "price_currency"]),
     "trade_fx_asof": (jobs.trade_fx_asof, fx.TRADE_FX_ASOF_SQL, ["seq"]),
     "unrated_trades": (jobs.unrated_trades, fx.UNRATED_TRADES_SQL, ["seq"]),
