@@ -24,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: How the vocabulary's authors split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -143,11 +144,11 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Token ids of every text: doc_id, n_tokens and ids (little-endian 32-bit integers).
 
     Null texts count as empty and have no tokens. Strings of special tokens are ordinary text.
-    Other columns of `docs` are ignored.
+    Columns of `docs` named in `keep` follow unchanged; all others are ignored.
     """
     ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_dir))
     split = regex.compile(SPLIT)
@@ -157,10 +158,12 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = Non
         for batch in batches:
             ids = [b"".join(map(pieces.__getitem__, split.findall(x.as_py()))) for x in batch.column(1)]
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+            columns = [batch.column(0), counts, pa.array(ids, pa.binary()), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", *keep])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *keep)
+    schema = StructType.fromDDL("doc_id long, n_tokens long, ids binary")
+    return texts.mapInArrow(run, StructType(schema.fields + texts.schema.fields[2:]))
 
 
 def decode(spark: SparkSession, encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

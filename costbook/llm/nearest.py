@@ -69,10 +69,6 @@ def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tu
 def _search_group(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
     """The k best of vectors of similar length for each query: lists of (row of the query, vector, score)."""
     n = len(ids)
-    if n <= max(AT_LEAST, k + 1):
-        others = [ids != query_id for query_id in query_ids]
-        best = [_best(vectors[other], ids[other], query, k) for other, query in zip(others, queries, strict=True)]
-        return [(np.full(len(x), i), x, scores) for i, (x, scores) in enumerate(best)]
     directions = _directions(vectors.shape[1] + 1)
     unit, lengths = _unit(vectors)
     lengths = np.exp(lengths - lengths.max())

@@ -2,7 +2,7 @@
 
 One classifier sees the text's content: its hashed byte trigrams and how they and its words
 repeat. The other sees the page's metadata: source, language, length and layout. Over several
-rounds, each labels the documents of an unlabelled pool that it is surest about, and the other
+rounds, each labels the unlabelled documents of the whole corpus that it is surest about, and the other
 learns from them. Both are then calibrated on labelled documents that neither has seen, and
 their log-odds are added.
 """
@@ -15,16 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costbook.llm.common import bounded_sample, row_blocks, text_bytes
 
-#: Labelled documents and unlabelled pool that the classifiers learn from.
-SAMPLE_DOCS, POOL_DOCS = 6_000, 6_000
+#: Labelled documents that the classifiers learn from.
+SAMPLE_DOCS = 6_000
 ROUNDS = 4
-#: Share of the pool that each view labels in a round, if it is at least so sure.
-SHARE, SURE = 0.05, 0.95
+#: Documents of each quality that a view labels for the other in a round, if it is at least so sure.
+TAUGHT_DOCS, SURE = 150, 0.95
 BUCKETS = 256
 BLOCK_BYTES = 1 << 20
 KEPT_FROM = 0.5
@@ -100,26 +100,23 @@ def fit(x: np.ndarray, y: np.ndarray, steps: int = 200, decay: float = 1e-3) ->
     return Classifier(mean, scale, w[:-1], float(w[-1]))
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) -> tuple[list[Classifier], float]:
+def co_train(labelled: list[np.ndarray], y: np.ndarray, teach) -> tuple[list[Classifier], float]:
     """Both classifiers, calibrated, and the log-odds of good quality among the labelled rows.
 
-    `labelled` and `pool` hold the same rows in both views. Every fifth labelled row is kept
-    for calibration.
+    `labelled` holds the same rows in both views. `teach(models, taught)` gives what each view learns from the
+    other: doc_ids, features and labels. Every fifth labelled row is kept for calibration.
     """
     held = np.arange(len(y)) % 5 == 4
     seen = [[x[~held]] for x in labelled]
     known = [[y[~held]], [y[~held]]]
-    free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
+    taught = [np.zeros(0, np.int64)] * 2
     for _ in range(ROUNDS):
         models = [fit(np.concatenate(x), np.concatenate(t)) for x, t in zip(seen, known, strict=True)]
-        for view, other in ((0, 1), (1, 0)):
-            chance = _chance(models[view].log_odds(pool[view]))
-            sure = np.maximum(chance, 1 - chance)
-            order = np.argsort(-sure)
-            taken = order[(sure[order] >= SURE) & free[other][order]][: int(SHARE * len(sure))]
-            free[other][taken] = False
-            seen[other].append(pool[other][taken])
-            known[other].append((chance[taken] > 0.5).astype(float))
+        for view, (ids, features, labels) in enumerate(teach(models, taught)):
+            if len(ids):
+                taught[view] = np.append(taught[view], ids)
+                seen[view].append(features)
+                known[view].append(labels)
     models = [fit(np.concatenate(x), np.concatenate(t)) for x, t in zip(seen, known, strict=True)]
     for model, x in zip(models, labelled, strict=True):
         if 0 < y[held].sum() < held.sum():
@@ -131,9 +128,34 @@ def co_train(labelled: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray])
     return models, float(np.log(good / (1 - good)))
 
 
+def surest(docs: DataFrame, labels: DataFrame, models: list[Classifier], taught: list[np.ndarray]) -> DataFrame:
+    """The documents without a label that each view teaches the other: doc_id, pupil (the other view) and quality.
+
+    All documents are scored. Of exact copies one is taken; documents in `taught[pupil]` are not taken again.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, copies = batch.column("doc_id").to_numpy(), batch.column("copy").to_numpy()
+            for i, j, views in _views(batch.select(["source", "lang", "text"])):
+                for pupil, teacher in ((0, 1), (1, 0)):
+                    odds = models[teacher].log_odds(views[teacher])
+                    sure = (np.abs(odds) >= np.log(SURE / (1 - SURE))) & ~np.isin(ids[i:j], taught[pupil])
+                    columns = ids[i:j][sure], copies[i:j][sure], np.full(sure.sum(), pupil), odds[sure]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "copy", "pupil", "odds"])
+
+    scored = prepared(docs).withColumn("copy", F.xxhash64("text")).mapInArrow(run, "doc_id long, copy long, pupil long, odds double")
+    order = Window.partitionBy("pupil", "quality").orderBy(F.desc(F.abs("odds")), "doc_id")
+    return (
+        scored.join(labels.select("doc_id"), "doc_id", "left_anti")
+        .groupBy("pupil", "copy").agg(F.min_by("odds", "doc_id").alias("odds"), F.min("doc_id").alias("doc_id")).withColumn("quality", (F.col("odds") > 0).cast("int"))
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TAUGHT_DOCS).select("doc_id", "pupil", "quality")
+    )
+
+
 def _collect_views(docs: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
     """Both views and the labels of a bounded sample with source, lang, text, quality."""
-    table = docs.select("source", "lang", "text", "quality", "doc_id").orderBy("doc_id").toArrow().combine_chunks()
+    table = docs.select("source", "lang", "text", "quality", "doc_id").orderBy("doc_id", "quality").toArrow().combine_chunks()
     parts, labels = [], []
     for batch in table.to_batches():
         parts += [views for _, _, views in _views(batch)]
@@ -149,19 +171,28 @@ def prepared(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[list[Classifier], float]:
-    """Learn from SAMPLE_DOCS rows of `labels` (doc_id, quality 0 or 1) and POOL_DOCS other rows of `docs`.
+    """Learn from SAMPLE_DOCS rows of `labels` (doc_id, quality 0 or 1) and from the surest of all other rows of `docs`.
 
     Without labels of both kinds there are no classifiers. If every document has a label, the
-    views learn from labels alone.
+    views learn from labels alone. A document with several labels counts once for each.
     """
     known = labels.where("quality is not null").select("doc_id", "quality")
     chosen = bounded_sample(known, "doc_id", SAMPLE_DOCS)
     labelled, y = _collect_views(prepared(docs).join(F.broadcast(chosen), "doc_id"))
     if len(set(y)) < 2:
         return [], 0.0
-    free = bounded_sample(docs.select("doc_id").join(known, "doc_id", "left_anti"), "doc_id", POOL_DOCS)
-    pool, none = _collect_views(prepared(docs).join(F.broadcast(free), "doc_id", "left_semi").withColumn("quality", F.lit(0)))
-    return co_train(labelled, y, pool if len(none) else [x[:0] for x in labelled])
+
+    def teach(models: list[Classifier], taught: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        # At most TAUGHT_DOCS rows for each view and quality.
+        rows = surest(docs, known, models, taught).toPandas()
+        lessons = docs.sparkSession.createDataFrame(
+            [(int(i), n) for n, i in enumerate(rows["doc_id"])], "doc_id long, quality long")
+        views, place = _collect_views(prepared(docs).join(F.broadcast(lessons), "doc_id"))
+        rows = rows.iloc[place.astype(int)]
+        own = [(rows["pupil"] == pupil).to_numpy() for pupil in (0, 1)]
+        return [(rows["doc_id"].to_numpy()[mine], views[pupil][mine], rows["quality"].to_numpy(float)[mine]) for pupil, mine in enumerate(own)]
+
+    return co_train(labelled, y, teach)
 
 
 def score(docs: DataFrame, models: list[Classifier], prior: float) -> DataFrame:

@@ -59,6 +59,18 @@ def test_proximity_matches(spark, documents, benchmark):
     assert all(not r.exact and r.n_near == 9 for r in rows)
 
 
+def test_items_with_a_replaced_word_are_near(spark, documents, benchmark):
+    item = "one two three four five six seven eight nine ten"
+    items = benchmark([(1, item), (2, "ten nine eight seven six five four three two one")])
+    docs = documents([item.replace("five", "fifth"), item, "one two", item.replace("one two three", "a b c")])
+    rows = contamination.contamination(spark, docs, items).where("doc_id <> 1").orderBy("doc_id").collect()
+    # Without the original, the corpus lacks the replaced word.
+    alone = contamination.contamination(spark, docs.where("doc_id = 0"), items).first()
+    assert (alone.n_hit, alone.item_ids, alone.near_item_ids) == (0, [], ["1"])
+    assert [(r.n_hit, r.item_ids) for r in rows] == [(0, [])] * 3
+    assert [r.near_item_ids for r in rows][1:] == [[], []]
+
+
 def test_empty_tables(spark, documents, benchmark):
     assert found(spark, documents([]), benchmark([(1, "a b")])) == {}
     assert found(spark, documents(["a b"]), benchmark([])) == {0: (2, 0, [])}

@@ -26,13 +26,22 @@ def test_held_out_accuracy(spark, documents):
     assert np.mean([found[i].kept == bool(good) for i, good in labels if i % 2 == 0]) > 0.95
 
 
-def test_pool_has_no_labelled_documents(spark, documents, monkeypatch):
-    pools = []
-    monkeypatch.setattr(quality, "co_train", lambda labelled, y, pool: pools.append((len(y), len(pool[0]))))
+def test_every_document_without_a_label_can_teach(spark, documents, monkeypatch):
     rows, labels = pages(3, 60)
-    for known in (labels[:40], labels):
-        quality.train(documents(rows), spark.createDataFrame(known, "doc_id long, quality int"))
-    assert pools == [(40, 20), (60, 0)]
+    docs = documents([*rows, *rows[:20]])
+    known = spark.createDataFrame(labels[20:40], "doc_id long, quality int")
+    models, _ = quality.train(docs, known)
+    monkeypatch.setattr(quality, "SURE", 0.5)
+    taught = [np.array([45]), np.array([], int)]
+    found = {0: set(), 1: set()}
+    for r in quality.surest(docs, known, models, taught).collect():
+        found[r.pupil].add(r.doc_id)
+    # Rows from 60 on are copies of the first 20.
+    assert found[1] == {*range(20), *range(40, 60)}
+    assert found[0] == found[1] - {45}
+    every = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int")
+    assert quality.surest(docs, every, models, taught).count() == 0
+    assert len(quality.train(docs, every)[0]) == 2
 
 
 def test_odd_rows(spark, documents):
