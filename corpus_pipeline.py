@@ -46,8 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return byte_bpe.encode(spark, docs)
+    """Token ids of every document, with its language."""
+    return byte_bpe.encode(spark, docs, keep=("lang",))
 
 
 STAGES = [
@@ -60,7 +60,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids of all `documents` that pass every stage."""
+    """The token ids and language of all `documents` that pass every stage.
+
+    Null texts and texts without a letter go in the first stage. An empty table gives an empty one. doc_id must be unique.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = stored(spark, stage(spark, docs, sf_dir), name)
