@@ -145,12 +145,18 @@ def surest(docs: DataFrame, labels: DataFrame, models: list[Classifier], taught:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "copy", "pupil", "odds"])
 
     scored = prepared(docs).withColumn("copy", F.xxhash64("text")).mapInArrow(run, "doc_id long, copy long, pupil long, odds double")
-    order = Window.partitionBy("pupil", "quality").orderBy(F.desc(F.abs("odds")), "doc_id")
-    return (
+
+    def first(rows: DataFrame, *groups: str) -> DataFrame:
+        order = Window.partitionBy("pupil", "quality", *groups).orderBy(F.desc(F.abs("odds")), "doc_id")
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TAUGHT_DOCS).drop("place")
+
+    found = (
         scored.join(labels.select("doc_id"), "doc_id", "left_anti")
         .groupBy("pupil", "copy").agg(F.min_by("odds", "doc_id").alias("odds"), F.min("doc_id").alias("doc_id")).withColumn("quality", (F.col("odds") > 0).cast("int"))
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TAUGHT_DOCS).select("doc_id", "pupil", "quality")
+        .withColumn("part", F.pmod("copy", F.lit(16)))
     )
+    # Ranking within parts first leaves the last ranking a fixed number of rows.
+    return first(first(found, "part")).select("doc_id", "pupil", "quality")
 
 
 def _collect_views(docs: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
