@@ -23,7 +23,7 @@ from costbook.operators.prices import daily_returns as _daily_returns
 from costbook.operators.prices import latest_prices as _latest_prices
 from costbook.operators.prices import rolling_volatility as _rolling_volatility
 from costbook.plans.valuation import Valuation
-from costbook.sources.tables import load_tables
+from costbook.sources.tables import load_tables, read_actions
 
 
 def _valuation(spark: SparkSession, tables_dir: str, as_of=None) -> Valuation:
@@ -456,23 +456,21 @@ def monthly_profit_attribution(spark: SparkSession, tables_dir: str, as_of=None)
 
 def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily closes restated for later splits and dividends."""
-    return ca.split_adjusted_prices(load_tables(spark, tables_dir).actions)
+    return ca.split_adjusted_prices(read_actions(spark, tables_dir))
 
 
 def dividend_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Declared dividends on the units held beside the dividends booked."""
-    t = load_tables(spark, tables_dir)
-    return ca.dividend_reconciliation(t.actions, t.ledger, as_of)
+    return ca.dividend_reconciliation(read_actions(spark, tables_dir), load_tables(spark, tables_dir).ledger, as_of)
 
 
 def dividend_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The next year's dividends on the open positions."""
     v = _valuation(spark, tables_dir, as_of)
-    return ca.dividend_forecast(load_tables(spark, tables_dir).actions, v.report(), v.day)
+    return ca.dividend_forecast(read_actions(spark, tables_dir), v.report(), v.day)
 
 
 def bars_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days without a stored close that the corporate-action quotes can fill."""
-    t = load_tables(spark, tables_dir)
-    return ca.missing_bars(t.actions, t.bars).select(
+    return ca.missing_bars(read_actions(spark, tables_dir), load_tables(spark, tables_dir).bars).select(
         "metadata.symbol", "bar_date", "metadata.currency", "open", "high", "low", "close", "reason")

@@ -61,7 +61,6 @@ class Tables:
     payloads: DataFrame
     bars: DataFrame
     securities: DataFrame
-    actions: DataFrame
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
@@ -71,5 +70,4 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
         payloads=read_payloads(spark, root),
         bars=read_bars(spark, root),
         securities=read_securities(spark, root),
-        actions=read_actions(spark, root),
     )
