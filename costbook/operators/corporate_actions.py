@@ -69,8 +69,9 @@ def _adjusted_bars(actions: DataFrame) -> DataFrame:
         share = 1 - dividend["amount"] * _product(F.col("splits"), before["day"]) / before["close"]
         return F.named_struct(F.lit("day"), dividend["day"], F.lit("factor"), share)
 
-    rows = actions.select("symbol", "meta", "splits", F.transform("dividends", kept_share).alias("shares"), F.explode("bars").alias("b"))
-    return rows.select(
+    # Beside `explode`, the shares would be worked out from all bars again for every single bar.
+    shared = computed_once(actions.select("symbol", "meta", "splits", "bars", F.transform("dividends", kept_share).alias("shares")))
+    return shared.select("symbol", "meta", "splits", "shares", F.explode("bars").alias("b")).select(
         "symbol", "meta", "b.*", _product(F.col("splits"), F.col("b.day")).alias("split_factor"),
         _product(F.col("shares"), F.col("b.day")).alias("dividend_factor"),
     )

@@ -42,6 +42,14 @@ def test_closes_are_restated_for_later_splits_and_dividends(spark):
     assert [x.total_return_close for x in rows] == pytest.approx([45.0, 45.0, 48.0])
 
 
+def test_dividend_shares_are_worked_out_before_bars_become_rows(spark):
+    """Work on all bars of a response in a step behind `explode` would be repeated for every bar."""
+    r = response("AAA", [(2, 100.0), (3, 50.0)], dividends=[(3, 2.0)])
+    plan = ca.split_adjusted_prices(responses(spark, r))._jdf.queryExecution().optimizedPlan().toString()
+    behind_explode, _, before = plan.partition("Generate explode(bars")
+    assert "array_max" in before and "array_max" not in behind_explode
+
+
 def test_odd_responses(spark):
     good = response("AAA", [(2, 10.0), (2, 11.0), (3, None), (4, 0.0)], events=False)
     broken = ("AAA", day(25), '{"chart":')
