@@ -132,3 +132,11 @@ def test_months_equal_one_ordered_scan(spark, method):
     assert len(months) == len(rows)
     for seq, cost in whole.items():
         assert months[seq] == pytest.approx(cost, rel=1e-9, abs=1e-6), seq
+
+
+@pytest.mark.parametrize("method", [FIFO, LIFO])
+def test_no_window_reads_to_the_end_of_a_month_for_every_row(spark, method):
+    """Such a frame takes time with the square of the rows that a ticker has in a month."""
+    rated = _rated(spark, _ledger(4, 50))
+    for rows in (open_lots(rated, method), sale_matches(rated, method)):
+        assert "unboundedfollowing" not in rows._jdf.queryExecution().optimizedPlan().toString().lower()
