@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding in linear time.
 
-The usual encoder merges the best-ranked pair again and again. This one reads each piece of
-text once: an Aho-Corasick automaton over the vocabulary (bytes mapped to Latin-1
-characters) gives the longest token at every position, and the encoder takes it if it is
-compatible with the token before. Two tokens are compatible if merging their joint bytes
-gives just these two back; that answer is memoised. Where no token fits, the encoder goes
-back to a shorter one. Positions that failed are marked, so none is tried twice. The result is
-exactly that of the merges.
+The usual encoder merges the best-ranked pair again and again. That is fastest for words and other
+short pieces of text, but its time grows with the square of the length. So a long piece is read
+once: an Aho-Corasick automaton over the vocabulary (bytes mapped to Latin-1 characters) gives the
+longest token at every position, and the encoder takes it if it is compatible with the token
+before. Two tokens are compatible if merging their joint bytes gives just these two back; that
+answer is memoised. Where no token fits, the encoder goes back to a shorter one. Positions that
+failed are marked, so none is tried twice. The result is exactly that of the merges.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces that one Python worker keeps; it starts anew when they are full.
 CACHED_PIECES = 100_000
+#: Up to this many bytes the plain merges take less time than the search for compatible tokens.
+SHORT_PIECE = 48
 #: Answers on pairs of tokens that it keeps, 8 bytes each; a new one takes the place of one with the same slot.
 PAIR_SLOTS = 1 << 20
 
@@ -54,14 +56,21 @@ class Encoder:
 
     def merge(self, data: bytes) -> list[bytes]:
         """The plain merges: joins the pair of lowest rank until none is left. For short data."""
+        rank, none = self.ranks.get, len(self.ranks)
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:], strict=False)]
-            best = min(ranks)
-            if best == len(self.ranks):
+        pairs = [rank(data[i : i + 2], none) for i in range(len(data) - 1)]
+        while pairs:
+            best = min(pairs)
+            if best == none:
                 break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            at = pairs.index(best)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            # Only the pairs with the joined part have changed.
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], none)
         return parts
 
     def fits(self, before: bytes, token: bytes, rank: int) -> bool:
@@ -81,6 +90,8 @@ class Encoder:
         if piece in ranks:
             return [ranks[piece]]
         size = len(piece)
+        if size <= SHORT_PIECE:
+            return [ranks[token] for token in self.merge(piece)]
         longest = [0] * (size + 1)
         for end, length in self.trie.iter(piece.decode("latin-1")):
             longest[end + 1 - length] = length

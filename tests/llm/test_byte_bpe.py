@@ -51,5 +51,16 @@ def test_equals_the_library_on_a_public_vocabulary(spark, documents):
     check(spark, documents, [*texts, "It's 2024: naïve   users' data\t\n\nend ", "=" * 3000, "unbelievable" * 200], folder)
 
 
+def test_words_are_merged_and_long_pieces_searched(ranks, monkeypatch):
+    encoder, rng = byte_bpe.Encoder(byte_bpe.read_ranks(str(ranks))), random.Random(6)
+    known = library(ranks)
+    for size in (2, 20, byte_bpe.SHORT_PIECE, byte_bpe.SHORT_PIECE + 1, 100, 300):
+        for _ in range(20):
+            piece = "".join(rng.choices("abc", k=size))
+            assert encoder.encode(piece.encode()) == known.encode_ordinary(piece)
+    monkeypatch.setattr(encoder, "fits", None)
+    assert encoder.encode(b"cabbacab") == known.encode_ordinary("cabbacab")
+
+
 def test_empty_table(spark, documents, ranks):
     check(spark, documents, [], ranks)
