@@ -8,6 +8,8 @@ import pytest
 from costbook.config import LIFO
 from costbook.operators import average_cost, lot_months
 from costbook.operators.cost_basis import CostError, LotBook
+from costbook.plans.valuation import Valuation
+from tests.conftest import bars_df, day, ledger_df
 
 TRADES = [("A", 1, "Buy", 10.0), ("A", 1, "Sell", 4.0), ("A", 1, "Div", 6.0), ("A", 2, "Sell", 6.0), ("A", 2, "Buy", 5.0), ("B", 2, "Buy", 1.0)]
 OPENING = {("A", 1): 0.0, ("A", 2): 6.0, ("B", 2): 0.0}
@@ -52,3 +54,26 @@ def test_lot_scan_reads_the_cost_once_a_row(monkeypatch):
     assert len(calls) == 3 + 4
     assert found["_qc"].to_pylist() == pytest.approx([21, 13, 13, -10, 3])
     assert found["_prev_qc"].to_pylist() == pytest.approx([0, 21, 13, 0, 0])
+
+
+def made_up_valuation(spark):
+    """Three months of two tickers; B begins with a Sell of units that it never held."""
+    trades = [("A", 1, "Buy", 10.0), ("A", 1, "Sell", 4.0), ("A", 2, "Div", 1.0), ("A", 2, "Buy", 3.0), ("A", 3, "Sell", 9.0), ("A", 3, "Buy", 2.0),
+              ("B", 1, "Sell", 5.0), ("B", 2, "Buy", 10.0), ("B", 3, "Sell", 2.0)]
+    rows = [(i, day(1 + i, month=m), kind, t, t, "SGD", q, 2.0 + i, 1.0) for i, (t, m, kind, q) in enumerate(trades)]
+    rates = [(pair, "SGD", dt.date(2024, 1, 1), 1.0) for pair in ("USD/SGD", "HKD/SGD")]
+    return Valuation(ledger_df(spark, rows), bars_df(spark, rates), dt.date(2024, 12, 31))
+
+
+def test_large_tickers_cost_the_same_in_months(spark, monkeypatch):
+    rated = made_up_valuation(spark).rated()
+    run = lambda: [tuple(r) for r in average_cost.average_cost(rated, "skip", True).orderBy("seq").drop("date").collect()]
+    whole = run()
+    monkeypatch.setattr(average_cost, "SPLIT_ROWS", 0)
+    for found, expected in zip(run(), whole, strict=True):
+        assert found == pytest.approx(expected)
+
+
+def test_rates_used_twice_are_one_plan(spark):
+    v = made_up_valuation(spark)
+    assert v.rated().sameSemantics(v.rated())
