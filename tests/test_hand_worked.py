@@ -134,3 +134,8 @@ def test_security_keys_are_never_reused(spark, tmp_path):
     assert seen[1] == {"A": first["A"]}
     assert seen[2]["C"] > max(first.values())
     assert seen[3] == {**first, "C": seen[2]["C"]}
+
+
+def test_trade_time_text_is_read_twice_at_most(spark):
+    # Filters evaluate the whole expression again, so every further use of the text costs time on each export line.
+    assert str(parse_month_first_time("sold_at")).count("sold_at") == 2
